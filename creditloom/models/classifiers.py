@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added
+from creditloom.models.forest import Forest
 from creditloom.models.logistic import LogisticProblem
 from creditloom.models.network import Network
 from creditloom.models.training_set import TrainingSet
@@ -47,13 +48,9 @@ class MllibScorer:
         return self.model.transform(featured).select(*rows.columns, self.output.alias(name))
 
 
-def _fitted(estimator: Estimator, rows: DataFrame) -> Model:
-    return estimator.fit(rows.select("label", array_to_vector(VECTOR).alias("features")))
-
-
 def fit_mllib(classifier: Estimator, training: TrainingSet) -> MllibScorer:
     """Fit any MLlib classifier that gives probabilities. Bind the first argument to get a ``Trainer``."""
-    return MllibScorer(_fitted(classifier, training.rows), vector_to_array("probability")[1])
+    return MllibScorer(classifier.fit(training.features()), vector_to_array("probability")[1])
 
 
 def fit_logistic(training: TrainingSet) -> Network:
@@ -77,13 +74,12 @@ def fit_linear_svm(training: TrainingSet) -> MllibScorer:
     """Least summed hinge loss plus half the squared coefficients. The score is a signed margin."""
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     machine = LinearSVC(regParam=1 / training.counts.total, standardization=False)
-    return MllibScorer(_fitted(machine, training.rows), vector_to_array("rawPrediction")[1], cutoff=0.0)
+    return MllibScorer(machine.fit(training.features()), vector_to_array("rawPrediction")[1], cutoff=0.0)
 
 
-def fit_random_forest(training: TrainingSet, trees: int = 1_000, depth: int = 10) -> MllibScorer:
+def fit_random_forest(training: TrainingSet, trees: int = 1_000, depth: int = 10) -> Forest:
     """Bagged trees whose splits each choose among the square root of the inputs."""
-    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", seed=0)
-    return fit_mllib(forest, training)
+    return Forest.fit(training, trees, depth, seed=0)
 
 
 def fit_gradient_boosting(training: TrainingSet, trees: int = 100) -> MllibScorer:
@@ -95,7 +91,7 @@ def fit_subsampled_boosting(training: TrainingSet) -> MllibScorer:
     """Ten trees of depth 5, boosted on squared error at rate 0.1, each split seeing 30% of the inputs."""
     booster = GBTRegressor(maxIter=10, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.3", seed=0)
     clipped = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return MllibScorer(_fitted(booster, training.rows), clipped)
+    return MllibScorer(booster.fit(training.features()), clipped)
 
 
 def predict(scorer: Scorer, rows: DataFrame, name: str = "default_prob") -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,10 @@ class TrainingSet:
     def width(self) -> int:
         return len(self.preparation.inputs)
 
+    def features(self) -> DataFrame:
+        """The rows as MLlib takes them."""
+        return self.rows.select("label", array_to_vector(VECTOR).alias("features"))
+
     def narrowed_to(self, names: Collection[str]) -> "TrainingSet":
         """The same rows with only the named inputs."""
         kept = {at: entry for at, entry in enumerate(self.preparation.inputs) if entry.name in names}

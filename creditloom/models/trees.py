@@ -1,47 +1,56 @@
-"""Tree ensembles as tables of nodes that can be queried like any other."""
+"""Tree ensembles as tables of nodes that can be queried like any other.
+
+A tree's root is ``node_no`` 1, and node n has the children 2n and 2n + 1. Rows at or below an inner
+node's ``threshold`` go to 2n. A leaf's ``leaf_value`` is what it adds to the ensemble's output.
+"""
 
 from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.models.forest import Forest
 from creditloom.operators.preparation import VECTOR
-from creditloom.runtime import new_shared_path
-from creditloom.sources.tables import small_table
+from creditloom.runtime import new_shared_path, run_together
 
 
-def tree_nodes(spark: SparkSession, ensemble: Model, names: Sequence[str]) -> DataFrame:
-    """One row per node. The root is ``node_no`` 1 and node n has the children 2n and 2n + 1.
+def booster_nodes(spark: SparkSession, booster: Model, names: Sequence[str]) -> DataFrame:
+    """The nodes of an MLlib boosted ensemble whose inputs have the given names."""
+    output = F.col("prediction") * F.lit(booster.treeWeights)[F.col("treeID")]
+    return _with_node_numbers(_saved_nodes(spark, booster, names, output, first_tree=0))
 
-    Rows at or below an inner node's ``threshold`` go to 2n. A leaf's ``leaf_value`` is what it adds to
-    the ensemble's output. MLlib shows nodes only in its saved form, so they are read from there.
-    """
+
+def forest_nodes(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
+    """The nodes of all groves of a forest, with the trees numbered through."""
+    class_weights = F.col("impurityStats")
+    output = class_weights[1] / (class_weights[0] + class_weights[1]) / forest.trees
+    firsts = accumulate((grove.getNumTrees for grove in forest.groves), initial=0)
+    reads = [partial(_saved_nodes, spark, grove, names, output, first) for grove, first in zip(forest.groves, firsts)]
+    return _with_node_numbers(reduce(DataFrame.union, run_together(spark, reads)))
+
+
+def _saved_nodes(spark: SparkSession, ensemble: Model, names: Sequence[str], output: Column, first_tree: int) -> DataFrame:
+    """MLlib shows Python its nodes only in the saved form of a model, so they are read from there."""
     saved = new_shared_path(spark, "ensemble")
     ensemble.save(saved)
-    if isinstance(ensemble, RandomForestClassificationModel):
-        class_weights = F.col("impurityStats")
-        output = class_weights[1] / (class_weights[0] + class_weights[1]) / ensemble.getNumTrees
-    else:
-        output = F.col("prediction")
     inner = F.col("leftChild") >= 0
-    weights = small_table(spark, enumerate(ensemble.treeWeights), "treeID int, weight double")
-    nodes = (
-        spark.read.parquet(f"{saved}/data")
-        .select("treeID", "nodeData.*")
-        .join(F.broadcast(weights), "treeID")
-        .select(
-            F.col("treeID").alias("tree_idx"),
-            "id",
-            "leftChild",
-            "rightChild",
-            F.when(inner, F.lit(list(names))[F.col("split.featureIndex")]).alias("feature"),
-            F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-            F.when(~inner, output * F.col("weight")).alias("leaf_value"),
-        )
+    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+    return nodes.select(
+        (F.col("treeID") + first_tree).alias("tree_idx"),
+        "id",
+        "leftChild",
+        "rightChild",
+        F.when(inner, F.lit(list(names))[F.col("split.featureIndex")]).alias("feature"),
+        F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        F.when(~inner, output).alias("leaf_value"),
     )
+
+
+def _with_node_numbers(nodes: DataFrame) -> DataFrame:
     numbered = nodes.groupBy("tree_idx").applyInArrow(_numbered, nodes.schema.toNullable().add("node_no", "integer"))
     return numbered.select("tree_idx", "node_no", "feature", "threshold", "leaf_value")
 
