@@ -40,27 +40,27 @@ class TrainingSet:
         return TrainingSet(Preparation(tuple(kept.values())), rows, self.counts)
 
 
-def plain_training_set(labelled: DataFrame, preparation: Preparation, key: str = "row_id") -> TrainingSet:
+def plain_training_set(labelled: DataFrame, preparation: Preparation) -> TrainingSet:
     """The labelled rows as they are, prepared but not balanced."""
     counts = ClassCounts.of(labelled)
-    prepared = preparation.apply(labelled).select(key, "label", VECTOR)
-    return TrainingSet(preparation, laid_out_for_fitting(prepared, counts.total, [key]), counts)
+    prepared = preparation.apply(labelled).select("row_id", "label", VECTOR)
+    return TrainingSet(preparation, laid_out_for_fitting(prepared, counts.total, ["row_id"]), counts)
 
 
 def balanced_training_set(
     train: DataFrame,
-    key: str = "row_id",
     numeric: Sequence[str] = NUMERIC_FEATURES,
     nominal: Sequence[str] = NOMINAL_FEATURES,
     indicators: tuple[ModelInput, ...] | None = None,
 ) -> TrainingSet:
-    """Learn the preparation from labelled ``train`` rows, apply it and balance the result by k-means SMOTE.
+    """Learn the preparation from ``train`` rows, apply it and balance the result by k-means SMOTE.
 
-    ``indicators`` fixes the nominal levels in advance, for studies of a given list of candidates.
+    The rows have a unique ``row_id`` and a ``label``. ``indicators`` fixes the nominal levels in
+    advance, for a given list of candidates or of selected inputs.
     """
     real = ClassCounts.of(train).require_both()
     levels = learn_levels(train, nominal) if indicators is None else indicators
     preparation = Preparation(learn_bounds(train, numeric) + levels)
-    balanced = kmeans_smote(preparation.apply(train), key, real).select(*SAMPLE_KEY, "label", VECTOR)
+    balanced = kmeans_smote(preparation.apply(train), "row_id", real).select(*SAMPLE_KEY, "label", VECTOR)
     counts = ClassCounts(real.goods, real.bads + rows_to_add(real))
     return TrainingSet(preparation, laid_out_for_fitting(balanced, counts.total, SAMPLE_KEY), counts)

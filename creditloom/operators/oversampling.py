@@ -47,20 +47,21 @@ class BySparsity:
     """Favour clusters whose defaulters lie far apart, among those where defaulters are common enough.
 
     A cluster qualifies if ``(goods + 1) / (bads + 1)`` is below ``max_imbalance``, and weighs
-    ``spread ** exponent / bads``. The paper takes a limit of 1 and the number of inputs as exponent.
-    With rare defaults and many inputs that puts nearly all new rows into one or two clusters.
+    ``spread ** exponent / bads``. The paper takes a limit of 1 and, as here by default, the number of
+    inputs as exponent. With many inputs that puts nearly all new rows into one or two clusters.
     """
 
-    exponent: float
+    exponent: float | None = None
     max_imbalance: float = math.inf
 
+    def _log_weight(self, cluster: Row) -> float:
+        if cluster.spread == 0 or (cluster.goods + 1) / (cluster.bads + 1) >= self.max_imbalance:
+            return -math.inf
+        exponent = cluster.inputs if self.exponent is None else self.exponent
+        return exponent * math.log(cluster.spread) - math.log(cluster.bads)
+
     def __call__(self, clusters: Sequence[Row]) -> list[float]:
-        logs = [
-            self.exponent * math.log(cluster.spread) - math.log(cluster.bads)
-            if cluster.spread > 0 and (cluster.goods + 1) / (cluster.bads + 1) < self.max_imbalance
-            else -math.inf
-            for cluster in clusters
-        ]
+        logs = [self._log_weight(cluster) for cluster in clusters]
         if max(logs) == -math.inf:
             log.warning("No cluster qualifies by sparsity; sharing the new rows by defaulters instead.")
             return by_defaulters(clusters)
@@ -100,10 +101,10 @@ def kmeans_smote(
     real, missing = _real(clustered, key, "cluster_id"), rows_to_add(counts)
     if not missing:
         return real
-    usable = sorted(cluster_statistics(real).where(F.col("bads") >= 2).collect())
-    if usable:
-        quotas = apportion(missing, sharing(usable))
-        plan = {cluster.cluster_id: (cluster.bads, quota) for cluster, quota in zip(usable, quotas) if quota}
+    statistics = cluster_statistics(real).collect()
+    quotas = cluster_quotas(statistics, missing, sharing)
+    if quotas:
+        plan = {row.cluster_id: (row.bads, quotas[row.cluster_id]) for row in sorted(statistics) if row.cluster_id in quotas}
         group, cluster_of_new = F.col("cluster_id"), F.col("group_id")
     else:
         log.warning("No cluster holds two defaulters; oversampling all defaulters as one cluster.")
@@ -114,9 +115,10 @@ def kmeans_smote(
 
 
 def cluster_statistics(clustered: DataFrame) -> DataFrame:
-    """Per cluster: ``goods``, ``bads`` and ``spread``, the root mean square distance between its defaulters.
+    """Per cluster: its ``goods`` and ``bads``, the defaulters' ``spread`` and the number of ``inputs``.
 
-    The spread follows from their variance, so no pairs are formed.
+    The spread is the root mean square distance between defaulters. It follows from their variance,
+    so no pairs are formed.
     """
     is_bad = F.col("label") == 1
     variances = vector_to_array(Summarizer.variance(array_to_vector(VECTOR)))
@@ -126,9 +128,17 @@ def cluster_statistics(clustered: DataFrame) -> DataFrame:
         F.sum(F.when(is_bad, 0).otherwise(F.col("rows"))).alias("goods"),
         F.sum(F.when(is_bad, F.col("rows")).otherwise(0)).alias("bads"),
         F.max(F.when(is_bad, F.sqrt(2 * variance))).alias("spread"),
+        F.max(F.size("variances")).alias("inputs"),
     )
 
 
+def cluster_quotas(statistics: Sequence[Row], new_rows: int, sharing: Sharing) -> dict[int, int]:
+    """The clusters that get new rows, and how many. Only those with two or more defaulters can."""
+    usable = sorted(cluster for cluster in statistics if cluster.bads >= 2)
+    quotas = apportion(new_rows, sharing(usable)) if usable else []
+    return {cluster.cluster_id: quota for cluster, quota in zip(usable, quotas) if quota}
+
+
 def apportion(total: int, weights: Sequence[float]) -> list[int]:
     """Whole shares of ``total`` in proportion to the weights, by largest remainder."""
     whole = sum(map(Fraction, weights))

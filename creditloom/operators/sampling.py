@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import uniform
@@ -49,7 +49,7 @@ class ClassCounts(NamedTuple):
         return self
 
 
-def with_subset(rows: DataFrame, key: str, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
+def with_subset(rows: DataFrame, key: Column | str, test_share: float = TEST_SHARE, seed: int = 0) -> DataFrame:
     """Add ``subset``, ``train`` or ``test``, drawn once per ``key`` so that its rows stay together."""
     return rows.withColumn("subset", F.when(uniform(seed, "split", key) < test_share, "test").otherwise("train"))
 

@@ -38,7 +38,7 @@ SELECT account_num,
        list_avg([avg_bal_month1, avg_bal_month2, avg_bal_month3, avg_bal_month4, avg_bal_month5]) AS avg_bal_5m,
        avg(balance) FILTER (month < DATE '2024-07-01') AS avg_deposit_bal
 FROM (
-    SELECT account_num, date_trunc('month', month_deposit) AS month, nullif(avg_bal, 'NaN'::DOUBLE) AS balance
+    SELECT account_num, date_trunc('month', month_deposit) AS month, if(isnan(avg_bal), NULL, avg_bal) AS balance
     FROM customer_deposits WHERE account_num IS NOT NULL
 )
 GROUP BY account_num

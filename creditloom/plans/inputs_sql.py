@@ -10,7 +10,7 @@ def each(template: str, names: Iterable[str], separator: str = ", ") -> str:
     return separator.join(template.format(name) for name in names)
 
 
-PRESENT = "nullif({0}::DOUBLE, 'NaN'::DOUBLE)"
+PRESENT = "if(isnan({0}::DOUBLE), NULL, {0}::DOUBLE)"
 FILLED = f"coalesce({PRESENT}, 0)"
 
 CARDS = "(SELECT *, replace(cnic, '-', '') AS person_id FROM card_portfolio WHERE replace(cnic, '-', '') <> '')"

@@ -12,6 +12,7 @@ from creditloom.operators.sampling import FOLDS, ClassCounts, with_folds, with_s
 from creditloom.plans.inputs import baseline_rows, labelled_customers, modelling_rows
 from creditloom.runtime import checkpointed
 from creditloom.sources.outputs import Outputs
+from creditloom.sources.tables import small_table
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +68,25 @@ def training_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
     return clustering.with_centre_distance(clustered, summary).select("row_id", "label", "cluster_id", "sq_distance")
 
 
+def cluster_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many synthetic defaulters each cluster would get, shared by defaulters and by sparsity.
+
+    This is the table to look at before choosing a sharing rule for k-means SMOTE.
+    """
+    customers = _customer_vectors(spark, data_dir)
+    counts = ClassCounts.of(customers)
+    clustered = clustering.with_clusters(customers, "row_id", counts.total)
+    statistics = oversampling.cluster_statistics(clustered).collect()
+    rules = (oversampling.by_defaulters, oversampling.BySparsity())
+    plans = [oversampling.cluster_quotas(statistics, oversampling.rows_to_add(counts), rule) for rule in rules]
+    return small_table(
+        spark,
+        [(c.cluster_id, c.goods, c.bads, c.spread, *[plan.get(c.cluster_id, 0) for plan in plans]) for c in statistics],
+        "cluster_id int, non_defaulters bigint, defaulters bigint, defaulter_spread double, "
+        "rows_by_defaulters bigint, rows_by_sparsity bigint",
+    )
+
+
 def kmeans_smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Balance labelled customers with defaulters made inside clusters, and report the classes."""
     customers = _customer_vectors(spark, data_dir)

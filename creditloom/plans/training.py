@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import BASELINE_FEATURES
+from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
 from creditloom.functions.codes import label_code
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.models import classifiers, comparison, logistic
@@ -70,21 +70,35 @@ def _release(name: str, training: TrainingSet, labelled: DataFrame, outputs: Out
     return model, predictions
 
 
-def _train_on_extract(spark: SparkSession, data_dir: str, name: str, outputs: Outputs) -> tuple[SavedModel, DataFrame]:
+def _train_on_extract(
+    spark: SparkSession, data_dir: str, name: str, outputs: Outputs, selected_features: str | None
+) -> tuple[SavedModel, DataFrame]:
     salary_bracket_export(spark, data_dir, outputs.folder)
-    labelled = modelling_rows(spark, data_dir)
-    return _release(name, balanced_training_set(train_rows(labelled)), labelled, outputs)
+    numeric, indicators = NUMERIC_FEATURES, None
+    if selected_features:
+        selection = Preparation.from_table(spark.read.parquet(selected_features)).inputs
+        numeric = [entry.source_column for entry in selection if entry.level_value is None]
+        indicators = tuple(entry for entry in selection if entry.level_value is not None)
+    labelled = modelling_rows(spark, data_dir, [*NOMINAL_FEATURES, *numeric])
+    training = balanced_training_set(train_rows(labelled), numeric, indicators=indicators)
+    return _release(name, training, labelled, outputs)
 
 
 def train_default_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_name: str = NEW_MODEL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_name: str = NEW_MODEL,
+    selected_features: str | None = None,
 ) -> DataFrame:
     """Train, save, reload and evaluate the default model, from the card sheets and the customer extract.
 
     Rows are split before anything is fitted, so the hold-out reports show real customers at the real
-    default rate. Returns the reloaded model's prediction for every labelled row.
+    default rate. ``selected_features`` is the path of a feature study's list, to use in place of the
+    standard features. Returns the reloaded model's prediction for every labelled row.
     """
-    _, predictions = _train_on_extract(spark, data_dir, model_name, Outputs(spark, output_dir))
+    _, predictions = _train_on_extract(spark, data_dir, model_name, Outputs(spark, output_dir), selected_features)
     return predictions
 
 
@@ -94,12 +108,13 @@ def train_score_and_limit(
     output_dir: str | None = None,
     *,
     model_name: str = NEW_MODEL,
+    selected_features: str | None = None,
     as_of: date = REPORTING_DATE,
     policy: DataFrame | None = None,
 ) -> DataFrame:
     """The whole lending job: train a model, score every account with its saved copy, and export limits."""
     outputs = Outputs(spark, output_dir)
-    model, _ = _train_on_extract(spark, data_dir, model_name, outputs)
+    model, _ = _train_on_extract(spark, data_dir, model_name, outputs, selected_features)
     scores = customer_scores(read_table(spark, data_dir, "customer_extract"), model)
     decided = checkpointed(limits.set_limits(scores, proxy_income(spark, data_dir, as_of=as_of), policy))
     outputs.text("limits", decided, TAB)

@@ -9,6 +9,10 @@ TAB = "\t"
 # Quoted values may span lines, so a file is read by one task. This keeps each file of a fitting size.
 ROWS_PER_FILE = 1_000_000
 
+# Null is written as nothing and empty text as a pair of quotes. Spark reads both as null unless null
+# also goes by another name, so it is given one made of code points that Unicode keeps out of text.
+_NULL_NAME = "\ufdd0\ufdd1"
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -28,10 +32,10 @@ def read_delimited(
 ) -> DataFrame:
     """Read text against a declared schema, so ids stay text. A wrong header or value fails the read.
 
-    Pass ``line_breaks=False`` for files whose values hold none: one large file is then split over
-    many tasks, and its lines may end in either convention.
+    Pass ``line_breaks=False`` for delivered files whose values hold none: one large file is then split
+    over many tasks, its lines may end in either convention, and empty text is null.
     """
     reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
     if line_breaks:
-        reader = reader.options(multiLine=True, lineSep="\n")
+        reader = reader.options(multiLine=True, lineSep="\n", nullValue=_NULL_NAME)
     return reader.csv(path, schema=schema, sep=separator)

@@ -1,5 +1,7 @@
 """Read-only questions about paths on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -14,7 +16,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order."""
-    file_system, location = _locate(spark, pattern)
+def literally(path: str) -> str:
+    """Spark writes to paths but reads patterns. This is the pattern that matches only the given path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, in order."""
+    file_system, location = _locate(spark, f"{literally(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())

@@ -4,10 +4,12 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from creditloom.functions.dates import date_literal
 from creditloom.runtime import new_shared_path, run_together
 from creditloom.sources.delimited import read_delimited, write_delimited
+from creditloom.sources.files import literally
 
 
 class Outputs:
@@ -24,10 +26,14 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """A Parquet table that was written under this name."""
+        return self.spark.read.schema(schema).parquet(literally(self.path(name)))
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table."""
         rows.write.parquet(self.path(name), mode="overwrite")
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return self.read(name, rows.schema)
 
     def tables(self, **named: DataFrame) -> dict[str, DataFrame]:
         """Write several independent Parquet tables side by side."""
@@ -39,10 +45,10 @@ class Outputs:
         dated = rows.withColumn("as_of", date_literal(as_of))
         writer = dated.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(name), mode="overwrite", partitionBy="as_of")
-        stored = self.spark.read.schema(dated.schema).parquet(self.path(name))
+        stored = self.read(name, dated.schema)
         return stored.where(stored.as_of == date_literal(as_of)).drop("as_of")
 
     def text(self, name: str, rows: DataFrame, separator: str) -> DataFrame:
         """Write delimited text with a header."""
         write_delimited(rows, self.path(name), separator)
-        return read_delimited(self.spark, self.path(name), rows.schema, separator)
+        return read_delimited(self.spark, literally(self.path(name)), rows.schema, separator)

@@ -54,7 +54,7 @@ def append_to_tables(outputs: Outputs, **streams: DataFrame) -> dict[str, DataFr
     """Append each stream to a Parquet table of its name. The file sink's log admits every batch once."""
     writers = {name: rows.writeStream.format("parquet") for name, rows in streams.items()}
     _finish([_start(writer, outputs, name, path=outputs.path(name)) for name, writer in writers.items()])
-    return {name: outputs.spark.read.schema(rows.schema).parquet(outputs.path(name)) for name, rows in streams.items()}
+    return {name: outputs.read(name, rows.schema) for name, rows in streams.items()}
 
 
 def merge_into_table(

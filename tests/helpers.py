@@ -1,7 +1,7 @@
 """Comparisons and small independent calculations that several tests share."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -11,6 +11,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.columns import NOMINAL_FEATURES, NUMERIC_FEATURES
+from creditloom.plans.inputs_sql import LABELLED
 from tests.datasets import REQUIRED
 
 
@@ -24,6 +26,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def labelled_inputs(data_dir: str, numeric: Sequence[str] = NUMERIC_FEATURES, labelled_only: bool = True) -> pd.DataFrame:
+    """Scaled numbers, flags in name order and the ``label`` by ``row_id``, prepared with pandas."""
+    customers = run_sql("SELECT * FROM customer_extract ORDER BY row_id", data_dir).to_pandas().set_index("row_id")
+    labels = run_sql(f"SELECT row_id, label FROM {LABELLED} ORDER BY 1", data_dir).to_pandas().set_index("row_id")
+    numbers = customers[list(numeric)].astype(float).fillna(0)
+    lo, hi = numbers.loc[labels.index].min(), numbers.loc[labels.index].max()
+    flags = pd.get_dummies(customers[list(NOMINAL_FEATURES)], dtype=float)
+    seen = sorted(flags.columns[flags.loc[labels.index].any()])
+    inputs = ((numbers - lo) / (hi - lo).replace(0, 1)).join(flags[seen])
+    return inputs.join(labels, how="inner" if labelled_only else "left")
+
+
 def _close(left: object, right: object) -> bool:
     if isinstance(left, list | tuple) and isinstance(right, list | tuple):
         return len(left) == len(right) and all(map(_close, left, right))
