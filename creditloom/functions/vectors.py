@@ -1,6 +1,6 @@
 """Model inputs as ``array<double>`` columns, and their NumPy form inside Arrow tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from creditloom.functions.numbers import as_column
 
 
+def constant(values: Iterable[float]) -> Column:
+    """A vector of finite constants. It is sent to the JVM in one call, where ``lit`` makes several per element."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def packed(names: Sequence[str]) -> Column:
     """The named columns as one vector."""
     return F.array(*[F.col(name).cast("double") for name in names])
@@ -25,10 +30,14 @@ def between(start: Column | str, end: Column | str, gap: Column | str) -> Column
     return F.zip_with(start, end, lambda a, b: a + as_column(gap) * (b - a))
 
 
+def element_sum(vector: Column | str) -> Column:
+    """The sum of a vector's elements."""
+    return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)
+
+
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance between two vectors."""
-    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
-    return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+    return element_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

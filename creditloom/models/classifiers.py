@@ -4,8 +4,9 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,10 @@ from creditloom.operators.preparation import VECTOR
 
 HIDDEN_UNITS = (25, 5)
 NETWORK_SEED = 125
-NETWORK_PASSES = 100
+
+# MLlib's perceptron has no penalty, so stopping early is what keeps it from memorising the synthetic
+# defaulters. With many more passes, hold-out AUC falls and nearly all scores end up at 0 or 1.
+NETWORK_PASSES = 20
 
 
 class Scorer(Protocol):
@@ -65,9 +69,16 @@ def fit_weighted_logistic(training: TrainingSet) -> Network:
 
 
 def fit_network(training: TrainingSet, passes: int = NETWORK_PASSES) -> MllibScorer:
-    """The production model: a perceptron with hidden layers of 25 and 5 units."""
-    layers = [training.width, *HIDDEN_UNITS, 2]
-    return fit_mllib(MultilayerPerceptronClassifier(layers=layers, seed=NETWORK_SEED, maxIter=passes), training)
+    """The production model: a perceptron with hidden layers of 25 and 5 units.
+
+    Min-max scaling leaves heavy-tailed amounts bunched near 0, where L-BFGS makes slow progress. So the
+    fit runs on z-scores, which ``Network.from_mllib`` folds back into the first layer.
+    """
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="z_scores")
+    perceptron = MultilayerPerceptronClassifier(
+        featuresCol="z_scores", layers=[training.width, *HIDDEN_UNITS, 2], seed=NETWORK_SEED, maxIter=passes
+    )
+    return fit_mllib(Pipeline(stages=[scaler, perceptron]), training)
 
 
 def fit_linear_svm(training: TrainingSet) -> MllibScorer:

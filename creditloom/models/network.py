@@ -6,6 +6,7 @@ from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,24 +47,27 @@ class Network:
     cutoff: ClassVar[float] = 0.5
 
     @classmethod
-    def from_mllib(cls, layers: list[int], parameters: np.ndarray) -> "Network":
-        """Unpack an MLlib perceptron. Its two softmax outputs equal one logistic unit on their difference."""
-        weights, biases, start = [], [], 0
-        for inputs, units in pairwise(layers):
-            layer = parameters[start : start + (inputs + 1) * units].reshape(inputs + 1, units)
-            weights.append(layer[:-1])
-            biases.append(layer[-1])
-            start += layer.size
+    def from_mllib(cls, fitted: PipelineModel) -> "Network":
+        """Unpack a standard scaler followed by a perceptron.
+
+        The scaler is linear, so it becomes part of the first layer. The two softmax outputs equal one
+        logistic unit on their difference.
+        """
+        scaler, perceptron = fitted.stages
+        weights, biases, parameters = [], [], perceptron.weights.toArray()
+        for inputs, units in pairwise(perceptron.getLayers()):
+            layer, bias, parameters = np.split(parameters, [inputs * units, (inputs + 1) * units])
+            weights.append(layer.reshape(inputs, units))
+            biases.append(bias)
+        spread = scaler.std.toArray()
+        weights[0] = weights[0] / np.where(spread > 0, spread, np.inf)[:, None]
+        biases[0] = biases[0] - scaler.mean.toArray() @ weights[0]
         weights[-1], biases[-1] = np.diff(weights[-1]), np.diff(biases[-1])
         return cls(tuple(weights), tuple(biases), "sigmoid")
 
     def probability(self) -> Column:
         """The probability of default of each row's ``VECTOR``."""
         *hidden, (last_weights, last_bias) = zip(self.weights, self.biases)
-        if not hidden:
-            terms = (F.col(VECTOR)[at] * weight for at, weight in enumerate(last_weights[:, 0].tolist()) if weight)
-            return 1 / (1 + F.exp(-sum(terms, F.lit(last_bias.item()))))
-
         activate = ACTIVATIONS[self.activation]
 
         @F.arrow_udf("double")

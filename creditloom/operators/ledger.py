@@ -4,14 +4,18 @@ Everything here is a hash aggregate, so a collection account with a large part o
 reduced inside each task before its key is shuffled.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.dates import Period, week_start
 from creditloom.functions.numbers import sum_or_zero
 from creditloom.operators.tables import stacked
+from creditloom.runtime import shuffle_partitions
 
 # Cash withdrawals, card purchases, utility bills, card bills and outgoing transfers.
 SPENDING_CHANNELS = ("ATM", "POS", "UBP", "CCBLP", "FT_out")
@@ -20,10 +24,19 @@ LEDGER_MONTHS = 6
 MONEY = "decimal(24,2)"
 
 
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["txn_id"].to_numpy(), return_index=True)[1])
+
+
 def _each_once(ledger: DataFrame, *needed: Column | str) -> DataFrame:
     """Drop redeliveries. They are exact copies, so only the id and the needed columns are shuffled."""
     known = ledger.where(F.col("account_num").isNotNull() & F.col("txn_ts").isNotNull())
-    return known.select("txn_id", "account_num", "channel", "amount", *needed).distinct()
+    deliveries = known.select("txn_id", "account_num", "channel", "amount", *needed)
+    if not deliveries.isStreaming:
+        return deliveries.distinct()
+    # A stream's state need hold only the id. But it has no partial step, so a flood of copies is thinned first.
+    return deliveries.mapInArrow(_distinct_in_batches, deliveries.schema).dropDuplicates(["txn_id"])
 
 
 def _totals(transactions: DataFrame, period: str) -> DataFrame:
@@ -51,16 +64,17 @@ def channel_features(ledger: DataFrame, as_of: date, months: int = LEDGER_MONTHS
 
 def period_totals(ledger: DataFrame) -> DataFrame:
     """Count and exact amount per account, channel and day, week or month."""
-    day = F.col("day")
-    transactions = _each_once(ledger.where(F.col("channel").isNotNull()), F.col("txn_ts").cast("date").alias("day"))
-    starts = {"day": day, "week": week_start(day), "month": F.trunc(day, "month")}
-    # With one row per day, no account and channel is large any more, and the three grains share a shuffle.
-    daily = _totals(transactions, "day").repartition("account_num", "channel")
-    return (
+    day = F.col("txn_ts").cast("date").alias("day")
+    # With one row per day, no account and channel is large any more, and weeks and months share one shuffle.
+    daily = _totals(_each_once(ledger.where(F.col("channel").isNotNull()), day), "day")
+    daily = daily.repartition(shuffle_partitions(ledger.sparkSession), "account_num", "channel")
+    starts = {"week": week_start("day"), "month": F.trunc("day", "month")}
+    longer = (
         daily.select("*", stacked({"grain": grain, "period_start": start} for grain, start in starts.items()))
         .groupBy("account_num", "channel", "grain", "period_start")
         .agg(F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast(MONEY).alias("total_amount"))
     )
+    return longer.unionByName(daily.withColumnRenamed("day", "period_start").withColumn("grain", F.lit("day")))
 
 
 def weekly_spending(ledger: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ a sample which fraction reaches the wanted recall. Skew is handled without losin
 copies of one vector only k + 1 can ever be a neighbour, and a much-visited cell is shared among tasks.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +23,7 @@ from creditloom.functions.draws import choice, uniform
 from creditloom.functions.numbers import ratio_or_zero
 from creditloom.functions.vectors import to_matrix
 from creditloom.operators.cells import CellTree
-from creditloom.runtime import checkpointed
+from creditloom.runtime import broadcast_object, checkpointed
 
 CELL_ROWS = 4_096
 VISITORS_PER_TASK = 20_000
@@ -36,6 +35,8 @@ MAX_SAMPLE_VALUES = 2**23
 # Points searched exactly in order to tune an approximate search.
 CALIBRATION_POINTS = 2_000
 
+SharedTrees = Callable[[], Mapping[int, CellTree]]
+
 _CELL = ["group_id", "cell"]
 _BLOCK_PAIRS = 2**18
 _ROUNDING = 1e-12
@@ -64,15 +65,14 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 1.0, cell_rows
     stock = checkpointed(points.withColumn("copy", F.row_number().over(first_copies)).where(F.col("copy") <= k + 1))
     trees = _grow_trees(stock.where(in_crowd), k, cell_rows, MAX_SAMPLE_VALUES / (rows * crowded[0].width))
 
-    context = points.sparkSession.sparkContext
-    home = _home_cell(context.broadcast(trees))
+    home = _home_cell(broadcast_object(points.sparkSession, trees))
     stock = checkpointed(stock.withColumn("cell", home))
     residents = checkpointed(points.withColumns({"cell": home, "radius": F.lit(np.inf)}))
     bound = F.try_element_at("found", F.lit(-1))["distance"]
     at_home = checkpointed(_search(residents, stock, k).withColumn("radius", bound))
 
     _enclose(trees, stock.where(in_crowd))
-    boxed = context.broadcast(trees)
+    boxed = broadcast_object(points.sparkSession, trees)
     reach = 1.0
     if recall < 1:
         trial = at_home.where(in_crowd & (uniform(0, "calibration", "point_id") < CALIBRATION_POINTS / rows))
@@ -99,7 +99,7 @@ def _enclose(trees: Mapping[int, CellTree], stock: DataFrame) -> None:
         tree.enclose((box.cell, box.min.toArray(), box.max.toArray()) for box in boxes if box.group_id == group)
 
 
-def _merged(at_home: DataFrame, stock: DataFrame, trees: Broadcast, k: int, reach: float) -> DataFrame:
+def _merged(at_home: DataFrame, stock: DataFrame, trees: SharedTrees, k: int, reach: float) -> DataFrame:
     """Visit the cells within ``reach`` of each radius and rank all finds, noting the reach that each needed."""
     routed = checkpointed(at_home.drop("found").withColumn("stops", _other_cells(trees, reach)))
     visits = _search(routed.select("group_id", "point_id", "vector", "radius", F.inline("stops")), stock, k)
@@ -163,26 +163,26 @@ def _closest(guests: pa.Table, hosts: pa.Table, k: int) -> pa.ListArray:
     return _lists_per_row(len(here), guest, distance=distance, neighbour_id=neighbour_id)
 
 
-def _home_cell(trees: Broadcast) -> Column:
+def _home_cell(trees: SharedTrees) -> Column:
     @F.arrow_udf("bigint")
     def home_cell(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        cells = np.zeros(len(groups), np.int64)
+        tree_of, cells = trees(), np.zeros(len(groups), np.int64)
         for group, rows, points in _by_group(groups, vectors):
-            if group in trees.value:
-                cells[rows] = trees.value[group].locate(points)
+            if group in tree_of:
+                cells[rows] = tree_of[group].locate(points)
         return pa.array(cells)
 
     return home_cell("group_id", "vector")
 
 
-def _other_cells(trees: Broadcast, reach: float) -> Column:
+def _other_cells(trees: SharedTrees, reach: float) -> Column:
     @F.arrow_udf("array<struct<cell bigint, gap double>>")
     def other_cells(groups: pa.Array, vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        radius = radii.to_numpy(zero_copy_only=False) * reach * (1 + _ROUNDING)
+        tree_of, radius = trees(), radii.to_numpy(zero_copy_only=False) * reach * (1 + _ROUNDING)
         stops = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for group, rows, points in _by_group(groups, vectors):
-            if group in trees.value:
-                reached = trees.value[group].within(points, radius[rows])
+            if group in tree_of:
+                reached = tree_of[group].within(points, radius[rows])
                 stops += [(rows[near], np.full(len(near), cell), gaps) for cell, near, gaps in reached]
         row, cell, gap = map(np.concatenate, zip(*stops))
         away = cell != homes.to_numpy()[row]

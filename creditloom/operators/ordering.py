@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import uniform
-from creditloom.runtime import checkpointed
+from creditloom.runtime import checkpointed, shuffle_partitions
 
 RANGE = "_range"
 
 
 def range_count(rows: DataFrame) -> int:
     """Several ranges per shuffle partition, so that hashing them to tasks spreads the rows evenly."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(rows.sparkSession)
 
 
 def with_ranges(rows: DataFrame, value: Column, edges: Sequence[float]) -> DataFrame:

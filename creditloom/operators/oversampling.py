@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import choice, uniform
-from creditloom.functions.vectors import between
+from creditloom.functions.vectors import between, element_sum
 from creditloom.operators.clustering import CLUSTERS, with_clusters
 from creditloom.operators.labels import class_balance
 from creditloom.operators.neighbours import nearest_neighbours
@@ -123,11 +123,10 @@ def cluster_statistics(clustered: DataFrame) -> DataFrame:
     is_bad = F.col("label") == 1
     variances = vector_to_array(Summarizer.variance(array_to_vector(VECTOR)))
     classes = clustered.groupBy("cluster_id", "label").agg(F.count("*").alias("rows"), variances.alias("variances"))
-    variance = F.aggregate("variances", F.lit(0.0), lambda total, part: total + part)
     return classes.groupBy("cluster_id").agg(
         F.sum(F.when(is_bad, 0).otherwise(F.col("rows"))).alias("goods"),
         F.sum(F.when(is_bad, F.col("rows")).otherwise(0)).alias("bads"),
-        F.max(F.when(is_bad, F.sqrt(2 * variance))).alias("spread"),
+        F.max(F.when(is_bad, F.sqrt(2 * element_sum("variances")))).alias("spread"),
         F.max(F.size("variances")).alias("inputs"),
     )
 

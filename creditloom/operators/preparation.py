@@ -6,13 +6,14 @@ same inputs in the same order, whatever levels and values they hold.
 
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import nan_to_null, zero_filled
 from creditloom.operators.profiling import level_counts
-from creditloom.operators.tables import require_columns
+from creditloom.operators.tables import require_columns, stacked
 from creditloom.sources.tables import small_table
 
 VECTOR = "input_values"
@@ -67,10 +68,14 @@ class Preparation:
     def source_columns(self) -> list[str]:
         return list(dict.fromkeys(entry.source_column for entry in self.inputs))
 
+    @cached_property
+    def _vector(self) -> Column:
+        return F.array(*[entry.value() for entry in self.inputs]).cast("array<double>")
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the inputs as one ``VECTOR`` column."""
         require_columns(rows, self.source_columns, "the model")
-        return rows.withColumn(VECTOR, F.array(*[entry.value() for entry in self.inputs]).cast("array<double>"))
+        return rows.withColumn(VECTOR, self._vector)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """One row per input, for saving."""
@@ -108,28 +113,21 @@ def indicator_rows(rows: DataFrame, key: str, indicators: Preparation) -> DataFr
     return flags.select(key, names[F.col("position")].alias("indicator_name"), F.col("flag").cast("int"))
 
 
-def _findings(name: str, entries: Sequence[ModelInput]) -> Column:
-    found = dict.fromkeys(INPUT_FINDINGS, F.lit(False))
+def _findings(name: str, entries: Sequence[ModelInput]) -> dict[str, object]:
     levels = [entry.level_value for entry in entries if entry.level_value is not None]
     if levels:
-        found.update(missing=F.col(name).isNull(), unseen=~F.col(name).isin(levels))
+        tests = {"missing": F.col(name).isNull(), "unseen": ~F.col(name).isin(levels)}
     else:
-        filled, bounds = zero_filled(name), entries[0]
-        found.update(missing=nan_to_null(name).isNull(), below_range=filled < bounds.lo, above_range=filled > bounds.hi)
-    return F.struct(*[test.alias(finding) for finding, test in found.items()])
+        filled, lo, hi = zero_filled(name), entries[0].lo, entries[0].hi
+        tests = {"missing": nan_to_null(name).isNull(), "below_range": filled < lo, "above_range": filled > hi}
+    return {finding: F.count_if(tests[finding]) if finding in tests else 0 for finding in INPUT_FINDINGS}
 
 
 def check_inputs(rows: DataFrame, preparation: Preparation) -> DataFrame:
     """Per feature, the values that preparation would fill, treat as unseen or scale outside [0, 1]."""
-    features = preparation.source_columns
-    require_columns(rows, features, "the model")
-    per_feature = [
-        _findings(name, [entry for entry in preparation.inputs if entry.source_column == name]) for name in features
+    require_columns(rows, preparation.source_columns, "the model")
+    lines = [
+        {"feature": name, **_findings(name, [entry for entry in preparation.inputs if entry.source_column == name])}
+        for name in preparation.source_columns
     ]
-    counts = (
-        rows.select(F.posexplode(F.array(*per_feature)).alias("position", "found"))
-        .groupBy("position")
-        .agg(*[F.count_if(f"found.{finding}").alias(finding) for finding in INPUT_FINDINGS])
-    )
-    named = small_table(rows.sparkSession, enumerate(features), "position int, feature string")
-    return named.join(counts, "position", "left").fillna(0).drop("position")
+    return rows.agg(stacked(lines))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import sum_or_zero
+from creditloom.functions.vectors import constant
 from creditloom.operators.metrics import OUTCOMES
 from creditloom.operators.ordering import RANGE, running_totals, with_value_ranges
 from creditloom.runtime import checkpointed
@@ -93,7 +94,7 @@ def roc_sketch(scored: DataFrame, group: str, score: str) -> DataFrame:
     Each class is summarised by a mergeable quantile sketch, so nothing is sorted and what is shuffled
     does not grow with the rows. Groups that lack a class are left out.
     """
-    ranks = F.expr(f"array({', '.join(f'{(point + 0.5) / SKETCH_POINTS}D' for point in range(SKETCH_POINTS))})")
+    ranks = constant((point + 0.5) / SKETCH_POINTS for point in range(SKETCH_POINTS))
     sketches = scored.groupBy(group, "label").agg(
         F.percentile_approx(score, ranks, SKETCH_ACCURACY).alias("quantiles"), F.count("*").alias("rows")
     )

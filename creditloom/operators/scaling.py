@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.codes import coded
-from creditloom.functions.numbers import added, ratio_or_zero, zero_filled
+from creditloom.functions.numbers import added, zero_filled
 from creditloom.operators.ordering import running_totals, with_value_ranges
 from creditloom.runtime import checkpointed
 
@@ -46,7 +46,8 @@ def unit_length(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Divide each row's values by their ``l2_norm``. Missing values are 0, and a row of zeros stays so."""
     filled = rows.select(key, *[zero_filled(name).alias(name) for name in columns])
     measured = filled.withColumn("l2_norm", F.sqrt(added(F.col(name) * F.col(name) for name in columns)))
-    return measured.select(key, "l2_norm", *[ratio_or_zero(name, "l2_norm").alias(name) for name in columns])
+    divisor = F.when(F.col("l2_norm") > 0, F.col("l2_norm")).otherwise(1.0)
+    return measured.select(key, "l2_norm", *[(F.col(name) / divisor).alias(name) for name in columns])
 
 
 def category_codes(codes: Mapping[str, Mapping[str, int]] = CATEGORY_CODES) -> list[Column]:

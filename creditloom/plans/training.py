@@ -46,7 +46,7 @@ def save_network(
     name: str, fitted: classifiers.MllibScorer, preparation: Preparation, proof_rows: DataFrame, outputs: Outputs
 ) -> SavedModel:
     """Save a network with its preparation, and return the reloaded copy once it scores the same."""
-    network = Network.from_mllib(fitted.model.getLayers(), fitted.model.weights.toArray())
+    network = Network.from_mllib(fitted.model)
     saved = outputs.table("model_artifacts", SavedModel(name, preparation, network).as_table(outputs.spark))
     reloaded = SavedModel.load(saved, name)
     both = reloaded.score(fitted.score(preparation.apply(proof_rows), "fitted_prob"))

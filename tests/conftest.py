@@ -1,3 +1,4 @@
+import contextlib
 import os
 from pathlib import Path
 
@@ -9,17 +10,16 @@ from tests import datasets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
-            # Far from UTC, so that any dependence on the time zone shows.
-            "spark.sql.session.timeZone": "America/Los_Angeles",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Far from UTC, so that any dependence on the time zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+    }
+    # Started elsewhere, the Python workers cannot import the package, as on executors that never installed it.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
