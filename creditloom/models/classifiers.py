@@ -59,13 +59,13 @@ def fit_mllib(classifier: Estimator, training: TrainingSet) -> MllibScorer:
 
 def fit_logistic(training: TrainingSet) -> Network:
     """Logistic regression with an L2 penalty of strength 1."""
-    return LogisticProblem(training.rows, training.width).fit().network()
+    return LogisticProblem(training.rows, training.width).network()
 
 
 def fit_weighted_logistic(training: TrainingSet) -> Network:
     """The same, with each class weighted to count as half of the rows."""
     weights = training.counts.balancing_weights
-    return LogisticProblem(training.rows, training.width, class_weights=weights).fit().network()
+    return LogisticProblem(training.rows, training.width, class_weights=weights).network()
 
 
 def fit_network(training: TrainingSet, passes: int = NETWORK_PASSES) -> MllibScorer:

@@ -1,4 +1,4 @@
-"""Judging models on rows that they have not seen: hold-out reports, cross-validation and subset sweeps."""
+"""Judging models on rows that they have not seen: hold-out reports and cross-validation."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
@@ -6,14 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.functions.codes import predicted_status
 from creditloom.models.classifiers import Scorer, Trainer, predict
-from creditloom.models.logistic import LogisticProblem, elimination_path, probabilities
 from creditloom.models.training_set import TrainingSet, balanced_training_set
 from creditloom.operators import metrics, roc
 from creditloom.operators.tables import fill_grid
 from creditloom.runtime import checkpointed, run_together
-from creditloom.sources.tables import small_table
 
 MODEL = "model_name"
 
@@ -73,27 +70,3 @@ def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:
     means = scores.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy(MODEL)))
     chosen = F.col(MODEL) == metrics.best_candidate("mean_f1", MODEL)
     return means.select(MODEL, "fold_idx", *metrics.OUTCOMES, "f1", "mean_f1", chosen.alias("chosen"))
-
-
-def subset_sweep(training: TrainingSet, held_out: DataFrame) -> DataFrame:
-    """Hold-out results of the logistic model of every size along one elimination path.
-
-    The subsets are nested, so a single path serves all sizes, and one pass scores them all.
-    ``best_size`` is the smallest size with the greatest accuracy.
-    """
-    problem = LogisticProblem(training.rows, training.width)
-    fits, added = zip(*reversed(elimination_path(problem, training.preparation.names)))
-    scored = training.preparation.apply(held_out).select("label", probabilities(fits).alias("scores"))
-    per_size = (
-        checkpointed(scored)
-        .select("label", F.posexplode("scores").alias("smaller", "score"))
-        .withColumns({"n_features": F.col("smaller") + 1, "predicted_status": predicted_status("score")})
-    )
-    areas = roc.roc_auc(roc.score_steps(per_size, "n_features", "score"), "n_features")
-    sizes = small_table(held_out.sparkSession, enumerate(added, 1), "n_features int, feature_added string")
-    outcomes = sizes.join(metrics.count_outcomes(per_size, ["n_features"]), "n_features", "left").fillna(0)
-    return (
-        metrics.with_rates(outcomes)
-        .join(areas.withColumnRenamed("roc_auc", "test_auc"), "n_features", "left")
-        .withColumn("best_size", metrics.best_candidate("accuracy", "n_features"))
-    )

@@ -33,7 +33,9 @@ def forest_nodes(spark: SparkSession, forest: Forest, names: Sequence[str]) -> D
     return _with_node_numbers(reduce(DataFrame.union, run_together(spark, reads)))
 
 
-def _saved_nodes(spark: SparkSession, ensemble: Model, names: Sequence[str], output: Column, first_tree: int) -> DataFrame:
+def _saved_nodes(
+    spark: SparkSession, ensemble: Model, names: Sequence[str], output: Column, first_tree: int
+) -> DataFrame:
     """MLlib shows Python its nodes only in the saved form of a model, so they are read from there."""
     saved = new_shared_path(spark, "ensemble")
     ensemble.save(saved)

@@ -17,10 +17,13 @@ from creditloom.runtime import checkpointed, shuffle_partitions
 
 RANGE = "_range"
 
+# Bounds the list of range edges and the offsets of a group, which one task adds up.
+MAX_RANGES = 10_000
+
 
 def range_count(rows: DataFrame) -> int:
     """Several ranges per shuffle partition, so that hashing them to tasks spreads the rows evenly."""
-    return 4 * shuffle_partitions(rows.sparkSession)
+    return min(4 * shuffle_partitions(rows.sparkSession), MAX_RANGES)
 
 
 def with_ranges(rows: DataFrame, value: Column, edges: Sequence[float]) -> DataFrame:

@@ -104,7 +104,8 @@ def kmeans_smote(
     statistics = cluster_statistics(real).collect()
     quotas = cluster_quotas(statistics, missing, sharing)
     if quotas:
-        plan = {row.cluster_id: (row.bads, quotas[row.cluster_id]) for row in sorted(statistics) if row.cluster_id in quotas}
+        defaulters = {cluster.cluster_id: cluster.bads for cluster in statistics}
+        plan = {cluster: (defaulters[cluster], quota) for cluster, quota in quotas.items()}
         group, cluster_of_new = F.col("cluster_id"), F.col("group_id")
     else:
         log.warning("No cluster holds two defaulters; oversampling all defaulters as one cluster.")

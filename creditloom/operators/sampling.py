@@ -16,7 +16,7 @@ FOLDS = 10
 
 # Fitting makes many passes. Below the first size a task costs more to schedule than to run;
 # above the second its vectors crowd an executor's memory.
-MIN_PARTITION_ROWS = 10_000
+MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 250_000
 
 

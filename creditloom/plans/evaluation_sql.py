@@ -32,7 +32,8 @@ FROM classes GROUP BY model_name
 """
 
 ROC_CURVE = f"""{_EVALUATED}, steps AS (
-    SELECT model_name, default_prob AS threshold, sum(label) AS bads, sum(1 - label) AS goods FROM evaluated GROUP BY ALL
+    SELECT model_name, default_prob AS threshold, sum(label) AS bads, sum(1 - label) AS goods
+    FROM evaluated GROUP BY ALL
     UNION ALL SELECT DISTINCT model_name, NULL, 0, 0 FROM evaluated
 )
 SELECT model_name, row_number() OVER w - 1 AS point_no, threshold,
@@ -49,7 +50,8 @@ MODEL_LEADERBOARD = f"""{_EVALUATED}, ranked AS (
 ), board AS (
     SELECT model_name, count(*) AS evaluated, sum(label)::BIGINT AS defaulters, avg((guess = label)::INT) AS accuracy,
            (avg(guess) FILTER (label = 1) + avg(1 - guess) FILTER (label = 0)) / 2 AS hard_label_auc,
-           (sum(mean_rank * label) - defaulters * (defaulters + 1) / 2) / nullif(defaulters * sum(1 - label), 0) AS roc_auc
+           (sum(mean_rank * label) - defaulters * (defaulters + 1) / 2)
+               / nullif(defaulters * sum(1 - label), 0) AS roc_auc
     FROM ranked GROUP BY model_name
 )
 SELECT *, roc_auc IS NOT NULL AND row_number() OVER (ORDER BY roc_auc DESC NULLS LAST, model_name) = 1 AS is_best
@@ -57,7 +59,8 @@ FROM board
 """
 
 CUTOFF_SWEEP = f"""{_EVALUATED}
-SELECT model_name, cutoff_pct, count(*) FILTER (flagged AND label = 1) AS tp, count(*) FILTER (flagged AND label = 0) AS fp,
+SELECT model_name, cutoff_pct,
+       count(*) FILTER (flagged AND label = 1) AS tp, count(*) FILTER (flagged AND label = 0) AS fp,
        count(*) FILTER (NOT flagged AND label = 0) AS tn, count(*) FILTER (NOT flagged AND label = 1) AS fn,
        if(tp = 0, 0, tp / (tp + fp)) AS precision_score, if(tp = 0, 0, tp / (tp + fn)) AS recall_score
 FROM (

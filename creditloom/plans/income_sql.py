@@ -37,7 +37,8 @@ WITH checked AS (
     FROM (SELECT account_num, rtrim(id_number, ' ') AS id FROM customer_deposits)
 )
 SELECT id_status, passes, count(found) AS row_count, count(DISTINCT account_num) AS accounts
-FROM (VALUES ('missing', false), ('wrong_length', false), ('digits', true), ('other_characters', true)) s(id_status, passes)
+FROM (VALUES ('missing', false), ('wrong_length', false), ('digits', true),
+             ('other_characters', true)) s(id_status, passes)
 LEFT JOIN checked ON found = id_status
 GROUP BY ALL
 """

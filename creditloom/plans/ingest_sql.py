@@ -2,6 +2,7 @@
 
 from creditloom.columns import MODEL_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
 from creditloom.plans.inputs_sql import PRESENT, each
+from creditloom.sources.customer_feed import LINE_STATUSES
 
 _LINES = r"""(
     SELECT *, CASE WHEN line = '' OR split_part(line, chr(9), 1) = 'account_num' THEN 'skipped'
@@ -26,7 +27,7 @@ INGEST_CUSTOMER_FEED = f"SELECT line_id, {_FIELDS} FROM {_LINES} WHERE status =
 
 CUSTOMER_FEED_AUDIT = f"""
 SELECT file_name, count(*) AS line_count,
-       {each("count(*) FILTER (status = '{0}') AS {0}", ("skipped", "field_count", "no_account", "bad_number", "accepted"))},
+       {each("count(*) FILTER (status = '{0}') AS {0}", LINE_STATUSES)},
        count(DISTINCT fields[1]) FILTER (status = 'accepted') AS accounts,
        max(arrived_at::DATE - file_date)::INT AS days_late
 FROM {_LINES} GROUP BY file_name

@@ -16,9 +16,10 @@ SELECT person_id, worst_ag, declared_salary, salary_bracket, defaulter
 FROM {HOLDERS} LEFT JOIN {_BRACKETS} ON declared_salary > lo AND declared_salary <= hi
 """
 
+_NUMBERS = [name if name in HOLDING_FEATURES else f"{PRESENT.format(name)} AS {name}" for name in NUMERIC_FEATURES]
+
 TRAINING_SET_EXPORT = f"""
-SELECT row_id, defaulter, {each("nullif({0}, '') AS {0}", NOMINAL_FEATURES)},
-       {", ".join(name if name in HOLDING_FEATURES else f"{PRESENT.format(name)} AS {name}" for name in NUMERIC_FEATURES)}
+SELECT row_id, defaulter, {each("nullif({0}, '') AS {0}", NOMINAL_FEATURES)}, {", ".join(_NUMBERS)}
 FROM {LABELLED}
 """
 
@@ -39,11 +40,13 @@ WITH members AS (
     SELECT 'customers' AS data_set, defaulter FROM {LABELLED} UNION ALL SELECT 'baseline', defaulter FROM card_baseline
 ), classes AS (
     SELECT data_set, defaulter, count(members.data_set) AS row_count
-    FROM (VALUES ('customers', 'No'), ('customers', 'Yes'), ('baseline', 'No'), ('baseline', 'Yes')) c(data_set, defaulter)
+    FROM (VALUES ('customers', 'No'), ('customers', 'Yes'),
+                 ('baseline', 'No'), ('baseline', 'Yes')) c(data_set, defaulter)
     LEFT JOIN members USING (data_set, defaulter) GROUP BY ALL
 )
 SELECT data_set, defaulter, row_count, row_count / nullif(sum(row_count) OVER w, 0) AS share,
-       sum(row_count) OVER w / nullif(2 * row_count, 0) AS class_weight, max(row_count) OVER w - row_count AS rows_to_add
+       sum(row_count) OVER w / nullif(2 * row_count, 0) AS class_weight,
+       max(row_count) OVER w - row_count AS rows_to_add
 FROM classes WINDOW w AS (PARTITION BY data_set)
 """
 

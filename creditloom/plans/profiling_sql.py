@@ -9,7 +9,8 @@ SELECT '{0}' AS table_name, column_name, (ordinal_position - 1)::INT AS column_p
        count(text) FILTER (c.data_type <> 'DOUBLE' OR text NOT LIKE '%nan') AS non_missing,
        (SELECT count(*) FROM {0}) - non_missing AS missing
 FROM information_schema.columns c
-LEFT JOIN (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE text) USING (column_name)
+LEFT JOIN (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM {0}) ON COLUMNS(*) INTO NAME column_name VALUE text)
+    USING (column_name)
 WHERE c.table_name = '{0}' GROUP BY column_name, ordinal_position, c.data_type
 """
 

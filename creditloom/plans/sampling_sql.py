@@ -5,7 +5,8 @@ from creditloom.plans.inputs_sql import BASELINE, each
 
 MINORITY_NEIGHBOURS = f"""
 WITH defaulters AS (SELECT * FROM {BASELINE} WHERE label = 1)
-SELECT baseline_id, (row_number() OVER (PARTITION BY baseline_id ORDER BY distance, neighbour_id))::INT AS neighbour_rank,
+SELECT baseline_id,
+       (row_number() OVER (PARTITION BY baseline_id ORDER BY distance, neighbour_id))::INT AS neighbour_rank,
        neighbour_id, distance
 FROM (
     SELECT a.baseline_id, b.baseline_id AS neighbour_id,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_CANDIDATES
 from creditloom.functions.vectors import packed
-from creditloom.models import classifiers, comparison, logistic
+from creditloom.models import classifiers, comparison, elimination, logistic
 from creditloom.models.training_set import balanced_training_set, plain_training_set
 from creditloom.operators import correlation
 from creditloom.operators.metrics import OUTCOMES
@@ -47,7 +47,7 @@ def rfe_ranking(spark: SparkSession, data_dir: str, *, keep: int = 40) -> DataFr
     training = plain_training_set(labelled, Preparation.fit(labelled, NUMERIC_CANDIDATES, NOMINAL_FEATURES))
     training.counts.require_both()
     problem = logistic.LogisticProblem(training.rows, training.width)
-    return logistic.elimination_ranking(problem, training.preparation.names, keep)
+    return elimination.elimination_ranking(problem, training.preparation.names, keep)
 
 
 def rfe_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def rfe_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = modelling_rows(spark, data_dir)
     training = balanced_training_set(train_rows(labelled), indicators=learn_levels(labelled, NOMINAL_FEATURES))
     is_best = F.col("n_features").eqNullSafe(F.col("best_size")).alias("is_best")
-    sweep = comparison.subset_sweep(training, held_out_rows(labelled))
+    sweep = elimination.subset_sweep(training, held_out_rows(labelled))
     return sweep.select("n_features", "feature_added", *OUTCOMES, "accuracy", "test_auc", is_best)
 
 
@@ -77,7 +77,7 @@ def feature_selection_study(
     significant = [name for name in NUMERIC_CANDIDATES if name in kept]
     training = balanced_training_set(train_rows(labelled), numeric=significant, indicators=indicators)
 
-    sweep = comparison.subset_sweep(training, held_out_rows(labelled))
+    sweep = elimination.subset_sweep(training, held_out_rows(labelled))
     candidates = [*NUMERIC_CANDIDATES, *Preparation(indicators).names]
     study = checkpointed(
         small_table(spark, zip(candidates), "feature string")

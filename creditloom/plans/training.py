@@ -10,11 +10,12 @@ from creditloom.functions.codes import label_code
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.models import classifiers, comparison, logistic
 from creditloom.models.artifacts import SavedModel
+from creditloom.models.elimination import elimination_ranking
 from creditloom.models.network import Network
 from creditloom.models.training_set import SAMPLE_KEY, TrainingSet, balanced_training_set
 from creditloom.operators import limits
 from creditloom.operators.customer_view import DEMOGRAPHICS
-from creditloom.operators.labels import with_declared_salary
+from creditloom.operators.labels import card_holders, with_declared_salary
 from creditloom.operators.ordering import with_rank
 from creditloom.operators.oversampling import balancing_report, rows_to_add, smote
 from creditloom.operators.preparation import VECTOR, Preparation
@@ -24,10 +25,9 @@ from creditloom.operators.scaling import Standardiser
 from creditloom.plans.features import customer_360
 from creditloom.plans.income import proxy_income
 from creditloom.plans.inputs import baseline_rows, modelling_rows
-from creditloom.plans.labels import salary_bracket_export
 from creditloom.plans.scoring import customer_scores
 from creditloom.runtime import checkpointed
-from creditloom.sources.delimited import TAB
+from creditloom.sources.delimited import COMMA, TAB
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import REPORTING_DATE, read_table
 
@@ -73,7 +73,7 @@ def _release(name: str, training: TrainingSet, labelled: DataFrame, outputs: Out
 def _train_on_extract(
     spark: SparkSession, data_dir: str, name: str, outputs: Outputs, selected_features: str | None
 ) -> tuple[SavedModel, DataFrame]:
-    salary_bracket_export(spark, data_dir, outputs.folder)
+    outputs.text("salary_brackets", card_holders(read_table(spark, data_dir, "card_portfolio")), COMMA)
     numeric, indicators = NUMERIC_FEATURES, None
     if selected_features:
         selection = Preparation.from_table(spark.read.parquet(selected_features)).inputs
@@ -169,12 +169,12 @@ def baseline_logistic_study(spark: SparkSession, data_dir: str, output_dir: str
         return standardiser.apply(rows).withColumn(VECTOR, packed(BASELINE_FEATURES))
 
     problem = logistic.LogisticProblem(standardised(features), len(BASELINE_FEATURES))
-    scored = classifiers.predict(problem.fit().network(), standardised(baseline))
+    scored = classifiers.predict(problem.network(), standardised(baseline))
     predictions = checkpointed(scored.select("baseline_id", "label", "subset", "default_prob", "predicted_status"))
     Outputs(spark, output_dir).tables(
         column_profile=column_profile(read_table(spark, data_dir, "card_baseline")),
         class_counts=balancing_report(balanced),
-        elimination_ranking=logistic.elimination_ranking(problem, BASELINE_FEATURES, BASELINE_FEATURES_KEPT),
+        elimination_ranking=elimination_ranking(problem, BASELINE_FEATURES, BASELINE_FEATURES_KEPT),
         coefficient_significance=logistic.significance(balanced, BASELINE_FEATURES),
         **_hold_out_reports(predictions, "logistic"),
     )

@@ -1,11 +1,17 @@
 """Comma- and tab-separated text with a header, written so that any text reads back unchanged."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMMA = ","
 TAB = "\t"
 
+# The ways in which senders write a missing value.
+MISSING_MARKS = ("", "NULL", "NA", "NaN")
+
 # Quoted values may span lines, so a file is read by one task. This keeps each file of a fitting size.
 ROWS_PER_FILE = 1_000_000
 
@@ -27,15 +33,26 @@ def write_delimited(rows: DataFrame, path: str, separator: str) -> None:
     writer.csv(path, mode="overwrite", sep=separator, lineSep="\n")
 
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | str, separator: str, line_breaks: bool = True
-) -> DataFrame:
-    """Read text against a declared schema, so ids stay text. A wrong header or value fails the read.
+def _strict_reader(spark: SparkSession, separator: str) -> DataFrameReader:
+    """A wrong header or a malformed line fails the read instead of turning into nulls."""
+    return spark.read.options(**_DIALECT, sep=separator, nullValue=_NULL_NAME, mode="FAILFAST", enforceSchema=False)
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | str, separator: str) -> DataFrame:
+    """Read what ``write_delimited`` wrote, against a declared schema so that ids stay text."""
+    return _strict_reader(spark, separator).csv(path, schema, multiLine=True, lineSep="\n")
 
-    Pass ``line_breaks=False`` for delivered files whose values hold none: one large file is then split
-    over many tasks, its lines may end in either convention, and empty text is null.
+
+def read_by_header(spark: SparkSession, path: str, separator: str, numeric: Collection[str]) -> DataFrame:
+    """Read delivered text whose header names its columns. The ``numeric`` ones are doubles, all others text.
+
+    No type is inferred. Values hold no line breaks, so one large file is split over many tasks.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False)
-    if line_breaks:
-        reader = reader.options(multiLine=True, lineSep="\n", nullValue=_NULL_NAME)
-    return reader.csv(path, schema=schema, sep=separator)
+    rows = _strict_reader(spark, separator).csv(path)
+    numbers = {name: unless_missing(F.col(name)).cast("double") for name in rows.columns if name in numeric}
+    return rows.withColumns(numbers)
+
+
+def unless_missing(field: Column) -> Column:
+    """The field's text, or null for one of the ``MISSING_MARKS``."""
+    return F.when(~field.isin(*MISSING_MARKS), field)

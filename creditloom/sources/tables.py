@@ -24,6 +24,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of raw files or lines, spread over all cores by its id.
+
+    Parsing costs far more than a shuffle, and a table of a few files may not split well by itself.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
     """The same table as a stream that picks up files as they arrive."""
     path = table_path(data_dir, name)

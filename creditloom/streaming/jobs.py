@@ -33,6 +33,7 @@ def incremental_scoring(
     model_name: str = PRODUCTION_MODEL,
     as_of: date = REPORTING_DATE,
     artifacts: str | None = None,
+    policy: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score newly arrived customer files with a released model, append their limits and quarantine bad lines."""
@@ -42,7 +43,7 @@ def incremental_scoring(
     scored = model.score(customer_feed.accepted_lines(parsed))
     written = append_to_tables(
         Outputs(spark, output_dir),
-        decisions=set_limits(scored.select("line_id", "account_num", "id_number", *SCORE_COLUMNS), incomes),
+        decisions=set_limits(scored.select("line_id", "account_num", "id_number", *SCORE_COLUMNS), incomes, policy),
         quarantined_lines=customer_feed.rejected_lines(parsed),
     )
     return written["decisions"]
@@ -58,6 +59,7 @@ def stream_current_limits(
     output_dir: str | None = None,
     *,
     as_of: date = REPORTING_DATE,
+    policy: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each account's limit per model at its latest score. An older score that comes late never wins."""
@@ -66,7 +68,7 @@ def stream_current_limits(
     scores = logged.select("model_name", "account_num", "score_id", "scored_at", "default_prob")
 
     def new_limits(batch: DataFrame, _: int) -> DataFrame:
-        return set_limits(_latest_scores(batch), incomes).drop("salary_band", "risk_band", "multiplier")
+        return set_limits(_latest_scores(batch), incomes, policy).drop("salary_band", "risk_band", "multiplier")
 
     return merge_into_table(Outputs(spark, output_dir), "current_limits", scores, new_limits, _latest_scores)
 

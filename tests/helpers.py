@@ -26,7 +26,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def labelled_inputs(data_dir: str, numeric: Sequence[str] = NUMERIC_FEATURES, labelled_only: bool = True) -> pd.DataFrame:
+def labelled_inputs(
+    data_dir: str, numeric: Sequence[str] = NUMERIC_FEATURES, labelled_only: bool = True
+) -> pd.DataFrame:
     """Scaled numbers, flags in name order and the ``label`` by ``row_id``, prepared with pandas."""
     customers = run_sql("SELECT * FROM customer_extract ORDER BY row_id", data_dir).to_pandas().set_index("row_id")
     labels = run_sql(f"SELECT row_id, label FROM {LABELLED} ORDER BY 1", data_dir).to_pandas().set_index("row_id")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from creditloom.columns import BASELINE_FEATURES, NUMERIC_FEATURES
-from creditloom.models import classifiers, comparison, trees
+from creditloom.models import classifiers, trees
 from creditloom.models.training_set import balanced_training_set
 from creditloom.operators.sampling import held_out_rows, train_rows
 from creditloom.plans import benchmarks, labels_sql, limits_sql, sampling, scoring, selection, training
@@ -38,7 +38,8 @@ def outcomes(predictions: pd.DataFrame) -> list[int]:
 
 def assert_reports_describe(folder, predictions: pd.DataFrame) -> None:
     test = held_out(predictions)
-    assert stored(folder, "test_accuracy").accuracy.item() == pytest.approx((test.label == test.predicted_status).mean())
+    correct = test.label == test.predicted_status
+    assert stored(folder, "test_accuracy").accuracy.item() == pytest.approx(correct.mean())
     assert sorted(stored(folder, "confusion_matrix").row_count) == sorted(outcomes(test))
     assert stored(folder, "classification_report").support.max() == len(test)
 
@@ -142,7 +143,9 @@ def test_the_margin_is_linear_and_beats_chance(spark, large, tmp_path):
     assert stored(tmp_path, "predicted_classes").row_count.sum() == len(held_out(scored))
 
 
-@pytest.mark.parametrize("job", [benchmarks.random_forest, benchmarks.gradient_boosting, benchmarks.subsampled_boosting])
+@pytest.mark.parametrize(
+    "job", [benchmarks.random_forest, benchmarks.gradient_boosting, benchmarks.subsampled_boosting]
+)
 def test_tree_jobs_cope_with_a_handful_of_defaulters(spark, tiny, tmp_path, job):
     scored = frame(job(spark, tiny, tmp_path), "row_id")
     assert scored.label.equals(labelled_inputs(tiny).label) and scored.notna().all(axis=None)
@@ -194,7 +197,8 @@ def test_cross_validation_predicts_every_train_row_once(spark, large, tmp_path):
         counted = [outcomes(fold) for _, fold in predictions.groupby("fold_idx")]
         assert folds[["tp", "fp", "tn", "fn"]].values.tolist() == counted
         assert np.ptp(folds.tp + folds.fn) <= 1 and np.ptp(folds.tn + folds.fp) <= 1
-        assert folds.mean_f1.values == pytest.approx(np.mean([2 * tp / (2 * tp + fp + fn) for tp, fp, _, fn in counted]))
+        f1_scores = [2 * tp / (2 * tp + fp + fn) for tp, fp, _, fn in counted]
+        assert folds.mean_f1.values == pytest.approx(np.mean(f1_scores))
     means = stored(tmp_path, "mean_scores")
     assert means.mean_f1[means.chosen].item() == means.mean_f1.max() >= 0.1
 

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.tables import keep_columns, select_by_position
+from creditloom.plans import ingest
 from creditloom.sources import customer_feed, workbooks
 from creditloom.sources.database import Connection, read_database_table
-from creditloom.sources.delimited import COMMA, TAB, read_delimited
+from creditloom.sources.delimited import COMMA, TAB
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.stored_table import StoredTable
-from creditloom.sources.tables import small_table
+from creditloom.sources.tables import read_table, small_table
 from tests.datasets import ODD_TEXT
 from tests.helpers import executed_plan, tuples
 
@@ -22,7 +23,7 @@ LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 def workbook(rows: str, shared: str = "") -> bytes:
     """A workbook made up for the tests. Its tab "Cards" comes second and lies in an unusually named part."""
     tabs = '<sheet name="Notes" r:id="a"/><sheet name="Cards" r:id="b"/>'
-    targets = [("a", "worksheet", "notes.xml"), ("b", "worksheet", "/xl/tabs/cards.xml"), ("c", "sharedStrings", "s.xml")]
+    targets = [("a", "worksheet", "n.xml"), ("b", "worksheet", "/xl/tabs/cards.xml"), ("c", "sharedStrings", "s.xml")]
     links = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{part}"/>' for key, kind, part in targets)
     members = {
         "xl/workbook.xml": f'<workbook xmlns="{SHEET}" xmlns:r="{LINKS}"><sheets>{tabs}</sheets></workbook>',
@@ -38,7 +39,8 @@ def workbook(rows: str, shared: str = "") -> bytes:
 
 
 def sheet_row(number: int, **cells: str) -> str:
-    return f'<row r="{number}">' + "".join(f'<c r="{name}{number}"{cell}</c>' for name, cell in cells.items()) + "</row>"
+    content = "".join(f'<c r="{name}{number}"{cell}</c>' for name, cell in cells.items())
+    return f'<row r="{number}">{content}</row>'
 
 
 def value(stored: object, kind: str = "n") -> str:
@@ -92,8 +94,8 @@ def test_a_folder_of_workbooks_is_read(spark, tmp_path):
     for branch in "12":
         (tmp_path / f"{branch}.xlsx").write_bytes(workbook(sheet_row(2, D=text(branch))))
     (tmp_path / "notes.txt").write_text("not a workbook")
-    parsed = workbooks.parse_workbooks(workbooks.read_workbook_folder(spark, str(tmp_path), "Cards"))
-    assert tuples(parsed.select("cnic")) == [("1",), ("2",)]
+    loaded = ingest.ingest_card_workbooks(spark, str(tmp_path), sheet_name="Cards")
+    assert tuples(loaded.select("cnic")) == [("1",), ("2",)]
 
 
 def feed_line(number: str = "1", account: str = "007", fields: int = 34) -> str:
@@ -138,12 +140,16 @@ def test_any_text_survives_a_delimited_file(spark, tmp_path, separator):
     assert tuples(Outputs(spark, tmp_path).text("odd", rows, separator)) == tuples(rows)
 
 
-def test_a_delivered_text_file_is_read_against_its_schema(spark, tmp_path):
-    (tmp_path / "extract.txt").write_bytes(b"account_num\tage\r\n007\t41\r\n008\t\r\n")
-    rows = read_delimited(spark, str(tmp_path), "account_num string, age int", TAB, line_breaks=False)
-    assert tuples(rows) == [("007", 41), ("008", None)]
+def test_a_text_extract_becomes_a_table_with_ids_as_text(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "a.txt").write_bytes(b"now_age\tid_number\taccount_num\r\n41\t01\t007\r\n\t\t008\r\n")
+    ingest.ingest_extract_files(spark, str(inbox), tmp_path)
+    assert tuples(read_table(spark, tmp_path, "customer_extract")) == [(0, 41.0, "01", "007"), (1, None, None, "008")]
+
+    (inbox / "b.txt").write_bytes(b"now_age\taccount_num\tid_number\n1\t2\t3\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_delimited(spark, str(tmp_path), "id_number string, age int", TAB, line_breaks=False).collect()
+        ingest.ingest_extract_files(spark, str(inbox))
 
 
 def test_columns_are_chosen_by_position_or_in_table_order(spark):

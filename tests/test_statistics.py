@@ -100,7 +100,7 @@ def test_exact_edges_interpolate_like_numpy(spark, rows):
 def test_the_sketched_roc_curve_hugs_the_exact_one(spark, request, size):
     data_dir = request.getfixturevalue(size)
     sketched = frame(evaluation.roc_curve_approx(spark, data_dir)).sort_values("fpr_pct")
-    exact = run_sql(evaluation_sql.ROC_CURVE, data_dir).to_pandas().dropna(subset=["tpr", "fpr"]).sort_values("point_no")
+    exact = run_sql(evaluation_sql.ROC_CURVE, data_dir).sort_by("point_no").to_pandas().dropna(subset=["tpr", "fpr"])
     assert set(sketched.model_name) == set(exact.model_name)
     for name, curve in exact.groupby("model_name"):
         sketch = sketched[sketched.model_name == name]
