@@ -1,4 +1,4 @@
-"""The named groups of columns that models are built from, in table order."""
+"""Column names that modules share. Groups of features are in table order."""
 
 NOMINAL_FEATURES = ("banking_group", "product_type", "address_type", "gender")
 
@@ -74,3 +74,9 @@ BASELINE_FEATURES = (
 
 # The values of a ``defaulter`` column and the ``label`` that models see for each.
 LABEL_CODES = {"No": 0, "Yes": 1}
+
+# The column of a row's prepared model inputs, an ``array<double>``.
+VECTOR = "input_values"
+
+# The column that tells the scores and reports of different models apart.
+MODEL = "model_name"

@@ -12,13 +12,13 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added
 from creditloom.models.forest import Forest
 from creditloom.models.logistic import LogisticProblem
 from creditloom.models.network import Network
 from creditloom.models.training_set import TrainingSet
-from creditloom.operators.preparation import VECTOR
 
 HIDDEN_UNITS = (25, 5)
 NETWORK_SEED = 125

@@ -6,14 +6,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditloom.columns import MODEL
 from creditloom.models.classifiers import Scorer, Trainer, predict
 from creditloom.models.training_set import TrainingSet, balanced_training_set
 from creditloom.operators import metrics, roc
 from creditloom.operators.tables import fill_grid
 from creditloom.runtime import checkpointed, run_together
 
-MODEL = "model_name"
-
 
 def fit_all(trainers: Mapping[str, Trainer], training: TrainingSet) -> dict[str, Scorer]:
     """Fit several models side by side, so that one fills the cluster while another waits between passes."""
@@ -67,6 +66,7 @@ def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:
     counted = metrics.count_outcomes(predictions, [MODEL, "fold_idx"])
     every_fold = [{"fold_idx": fold} for fold in range(folds)]
     scores = metrics.with_rates(fill_grid(counted, [MODEL], every_fold, dict.fromkeys(metrics.OUTCOMES, 0)))
-    means = scores.withColumn("mean_f1", F.avg("f1").over(Window.partitionBy(MODEL)))
-    chosen = F.col(MODEL) == metrics.best_candidate("mean_f1", MODEL)
-    return means.select(MODEL, "fold_idx", *metrics.OUTCOMES, "f1", "mean_f1", chosen.alias("chosen"))
+    # Rounded, so that equal means tie whatever the order in which their folds were added.
+    mean_f1 = F.round(F.avg("f1").over(Window.partitionBy(MODEL)), 12).alias("mean_f1")
+    means = scores.select(MODEL, "fold_idx", *metrics.OUTCOMES, "f1", mean_f1)
+    return metrics.mark_best(means, "mean_f1", MODEL, "chosen")

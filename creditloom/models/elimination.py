@@ -7,12 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.vectors import to_matrix
 from creditloom.models.logistic import LogisticFit, LogisticProblem
 from creditloom.models.network import Network, sigmoid, weighted_sums
 from creditloom.models.training_set import TrainingSet
 from creditloom.operators import metrics, roc
-from creditloom.operators.preparation import VECTOR
 from creditloom.runtime import checkpointed
 from creditloom.sources.tables import small_table
 
@@ -74,7 +74,7 @@ def subset_sweep(training: TrainingSet, held_out: DataFrame) -> DataFrame:
     """Hold-out results of the logistic model of every size along one elimination path.
 
     The subsets are nested, so a single path serves all sizes, and one pass scores them all.
-    ``best_size`` is the smallest size with the greatest accuracy.
+    ``is_best`` marks the smallest size with the greatest accuracy.
     """
     problem = LogisticProblem(training.rows, training.width)
     fits, added = zip(*reversed(elimination_path(problem, training.preparation.names)))
@@ -85,8 +85,6 @@ def subset_sweep(training: TrainingSet, held_out: DataFrame) -> DataFrame:
 
     sizes = small_table(held_out.sparkSession, enumerate(added, 1), "n_features int, feature_added string")
     outcomes = sizes.join(roc.outcomes_at_cutoff(steps, "n_features"), "n_features", "left").fillna(0)
-    return (
-        metrics.with_rates(outcomes)
-        .join(roc.roc_auc(steps, "n_features").withColumnRenamed("roc_auc", "test_auc"), "n_features", "left")
-        .withColumn("best_size", metrics.best_candidate("accuracy", "n_features"))
-    )
+    areas = roc.roc_auc(steps, "n_features").withColumnRenamed("roc_auc", "test_auc")
+    results = metrics.with_rates(outcomes).join(areas, "n_features", "left")
+    return metrics.mark_best(results, "accuracy", "n_features", "is_best")

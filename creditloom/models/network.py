@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.vectors import to_matrix
-from creditloom.operators.preparation import VECTOR
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.columns import NOMINAL_FEATURES, NUMERIC_FEATURES
+from creditloom.columns import NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
 from creditloom.operators.oversampling import kmeans_smote, rows_to_add
-from creditloom.operators.preparation import VECTOR, ModelInput, Preparation, learn_bounds, learn_levels
+from creditloom.operators.preparation import ModelInput, Preparation, learn_bounds, learn_levels
 from creditloom.operators.sampling import ClassCounts, laid_out_for_fitting
 
 SAMPLE_KEY = ("synthetic", "sample_no")

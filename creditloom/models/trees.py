@@ -13,8 +13,8 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.models.forest import Forest
-from creditloom.operators.preparation import VECTOR
 from creditloom.runtime import new_shared_path, run_together
 
 

@@ -1,10 +1,16 @@
-"""A partitioning of vector space into boxes, by which the neighbour search shuffles its rows."""
+"""The cells of vector space by which the neighbour search shuffles its rows, and the search inside one."""
 
 from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
+# Generous room for relative rounding error, so that no shortcut can exclude a true neighbour.
+_ROUNDING = 1e-12
+
+# Distances estimated at a time; this many fit in a core's cache.
+_BLOCK_PAIRS = 2**18
+
 
 class CellTree:
     """Median cuts learned from a sample. The leaves are the cells, and equal vectors share one.
@@ -51,7 +57,7 @@ class CellTree:
             node, rows = waiting.pop()
             points = vectors[rows]
             gaps = np.linalg.norm(points - points.clip(self.lo[node], self.hi[node]), axis=1)
-            near = gaps <= radius[rows]
+            near = gaps <= radius[rows] * (1 + _ROUNDING)
             if not near.any():
                 continue
             if self.left[node]:
@@ -69,3 +75,42 @@ def _widest_cut(points: np.ndarray, least: int) -> tuple[int, float] | tuple[Non
     spread = np.where(np.maximum(below, above) >= least, points.var(axis=0), 0.0)
     axis = int(spread.argmax())
     return (axis, float(cuts[axis])) if spread[axis] > 0 else (None, None)
+
+
+def closest_in_cell(
+    visitors: np.ndarray, visitor_ids: np.ndarray, radius: np.ndarray, hosts: np.ndarray, host_ids: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """Each visitor's k nearest other hosts within its radius, as visitor rows, distances and host ids."""
+    finds = []
+    for visitor, host in _shortlists(visitors, radius, hosts, k + 1):
+        others = visitor_ids[visitor] != host_ids[host]
+        visitor, host = visitor[others], host[others]
+        distance = np.sqrt(sum((visitors[visitor, axis] - hosts[host, axis]) ** 2 for axis in range(hosts.shape[1])))
+        order = np.lexsort((host_ids[host], distance, visitor))
+        place = np.arange(len(order)) - np.searchsorted(visitor, visitor)
+        best = order[place < k]
+        finds.append((visitor[best], distance[best], host_ids[host[best]]))
+    return tuple(map(np.concatenate, zip(*finds)))
+
+
+def _shortlists(
+    visitors: np.ndarray, radius: np.ndarray, hosts: np.ndarray, length: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Visitor and host rows, in visitor order, that include each visitor's ``length`` nearest within its radius.
+
+    Squared distances are estimated as ``|v|^2 + |h|^2 - 2 v.h``. That is one matrix product, but it loses
+    precision, so it only shortlists.
+    """
+    centre = np.median(hosts, axis=0)
+    visitors, hosts = visitors - centre, hosts - centre
+    host_squares = (1 - _ROUNDING) * (hosts**2).sum(axis=1)
+    last, block_rows = min(length, len(hosts)) - 1, max(_BLOCK_PAIRS // len(hosts), 16)
+    for start in range(0, len(visitors), block_rows):
+        block = slice(start, start + block_rows)
+        squares = (visitors[block] ** 2).sum(axis=1)
+        rest = -2 * visitors[block] @ hosts.T
+        rest += host_squares
+        limit = np.minimum(squares + np.partition(rest, last, axis=1)[:, last], radius[block] ** 2)
+        slack = 16 * _ROUNDING * (abs(limit) + squares)
+        visitor, host = np.nonzero(rest <= (limit + slack - squares)[:, None])
+        yield visitor + start, host

@@ -6,8 +6,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.vectors import squared_distance
-from creditloom.operators.preparation import VECTOR
 from creditloom.operators.sampling import laid_out_for_fitting
 from creditloom.runtime import checkpointed
 

@@ -28,9 +28,12 @@ def pearson_filter(rows: DataFrame, columns: Sequence[str], significance: float
     variation left within the classes stays exact when the correlation is perfect.
     """
     values = rows.select("label", F.posexplode(F.array(*map(zero_filled, columns))).alias("position", "value"))
-    mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
+    # Merging partial moments leaves rounding noise, which must not make a constant column look varied.
+    constant = F.min("value") == F.max("value")
     classes = values.groupBy("position", "label").agg(
-        F.count("*").alias("rows"), mean.alias("mean"), F.var_pop("value").alias("variance")
+        F.count("*").alias("rows"),
+        F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
+        F.when(constant, 0.0).otherwise(F.var_pop("value")).alias("variance"),
     )
     size = F.col("rows")
     difference = F.sum(F.col("mean") * (2 * F.col("label") - 1))

@@ -13,6 +13,7 @@ from creditloom.functions.bands import RISK_TIERS, Bands
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added, ratio_or_zero
 from creditloom.operators.tables import fill_grid, stacked
+from creditloom.runtime import checkpointed
 
 # The observed and the predicted label behind each count; 1 is a default.
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -125,10 +126,8 @@ def default_rate_by_tier(scored: DataFrame, groups: Sequence[str] = (), tiers: B
     return fill_grid(per_tier, groups, tiers.numbered("tier_no", "risk_category"), when_empty)
 
 
-def best_candidate(score: str, candidate: str) -> Column:
-    """On every row of a report, the candidate with the greatest non-null score, the first on ties.
-
-    The window spans the report, so use it only on a few rows per model or per subset size.
-    """
-    contender = F.when(F.col(score).isNotNull(), F.struct((-F.col(score)).alias("shortfall"), candidate))
-    return F.min(contender).over(Window.partitionBy())[candidate]
+def mark_best(report: DataFrame, score: str, candidate: str, mark: str) -> DataFrame:
+    """Add ``mark``, true on the rows of the candidate with the greatest non-null score, the first on ties."""
+    stored = checkpointed(report)
+    best = stored.dropna(subset=[score]).orderBy(F.desc(score), candidate).first()
+    return stored.withColumn(mark, F.lit(False) if best is None else F.col(candidate) == best[candidate])

@@ -1,6 +1,6 @@
 """Nearest neighbours without a self-join.
 
-1. Space is cut into cells of a few thousand points, and the points are shuffled by cell.
+1. Space is cut into cells of about a thousand points, and the points are shuffled by cell.
 2. Each point finds its k nearest in its own cell. The k-th distance bounds where better ones can be.
 3. The point visits only the other cells whose box lies within that bound, and the finds are merged.
 
@@ -9,24 +9,24 @@ a sample which fraction reaches the wanted recall. Skew is handled without losin
 copies of one vector only k + 1 can ever be a neighbour, and a much-visited cell is shared among tasks.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditloom.functions.draws import choice, uniform
 from creditloom.functions.numbers import ratio_or_zero
 from creditloom.functions.vectors import to_matrix
-from creditloom.operators.cells import CellTree
+from creditloom.operators.cells import CellTree, closest_in_cell
 from creditloom.runtime import broadcast_object, checkpointed
 
-CELL_ROWS = 4_096
-VISITORS_PER_TASK = 20_000
+CELL_ROWS = 1_024
+VISITORS_PER_TASK = 10_000
 
 # The sample that cells are cut from holds about this many numbers at most (64 MB). That also bounds the
 # number of cells, and with it everything that is broadcast here. Beyond it, cells grow instead.
@@ -35,11 +35,7 @@ MAX_SAMPLE_VALUES = 2**23
 # Points searched exactly in order to tune an approximate search.
 CALIBRATION_POINTS = 2_000
 
-SharedTrees = Callable[[], Mapping[int, CellTree]]
-
 _CELL = ["group_id", "cell"]
-_BLOCK_PAIRS = 2**18
-_ROUNDING = 1e-12
 
 
 def nearest_neighbours(points: DataFrame, k: int, recall: float = 1.0, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -50,145 +46,131 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 1.0, cell_rows
     ``neighbour_id`` and the true Euclidean ``distance``, the smaller id first on ties. A ``recall``
     below 1 lets about the remaining share of neighbours be farther than the true k-th.
     """
-    points = points.select("group_id", "point_id", "vector")
+    points = points.select("group_id", "point_id", "vector", F.lit(np.inf).alias("radius"))
     sizes = points.groupBy("group_id").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
     crowded = sizes.where(F.col("rows") > cell_rows).collect()
     if not crowded:
-        placed = points.withColumns({"cell": F.lit(0), "part": F.lit(0), "radius": F.lit(np.inf)})
+        placed = points.withColumns({"cell": F.lit(0), "part": F.lit(0)})
         found = _search_parts(placed, placed, k).select("point_id", F.posexplode("found").alias("closer", "find"))
         rank = (F.col("closer") + 1).alias("neighbour_rank")
         return found.select("point_id", rank, "find.neighbour_id", "find.distance")
 
-    rows = sum(group.rows for group in crowded)
-    in_crowd = F.col("group_id").isin([group.group_id for group in crowded])
-    first_copies = Window.partitionBy("group_id", "vector").orderBy("point_id")
-    stock = checkpointed(points.withColumn("copy", F.row_number().over(first_copies)).where(F.col("copy") <= k + 1))
-    trees = _grow_trees(stock.where(in_crowd), k, cell_rows, MAX_SAMPLE_VALUES / (rows * crowded[0].width))
-
-    home = _home_cell(broadcast_object(points.sparkSession, trees))
-    stock = checkpointed(stock.withColumn("cell", home))
-    residents = checkpointed(points.withColumns({"cell": home, "radius": F.lit(np.inf)}))
-    bound = F.try_element_at("found", F.lit(-1))["distance"]
-    at_home = checkpointed(_search(residents, stock, k).withColumn("radius", bound))
-
-    _enclose(trees, stock.where(in_crowd))
-    boxed = broadcast_object(points.sparkSession, trees)
-    reach = 1.0
-    if recall < 1:
-        trial = at_home.where(in_crowd & (uniform(0, "calibration", "point_id") < CALIBRATION_POINTS / rows))
-        needed = _merged(trial, stock, boxed, k, reach).agg(F.percentile_approx("reach", recall)).first()[0]
-        reach = reach if needed is None else needed
-    return _merged(at_home, stock, boxed, k, reach).drop("reach")
-
-
-def _grow_trees(stock: DataFrame, k: int, cell_rows: int, max_share: float) -> dict[int, CellTree]:
-    """Every cell gets at least k + 1 sampled points, so a point always has k others at home."""
-    per_cell = 4 * (k + 1)
-    drawn = stock.where(uniform(0, "cells", "point_id") < min(per_cell / cell_rows, max_share))
-    sample = drawn.select("group_id", "point_id", "vector").toArrow().sort_by("point_id")
-    return {
-        group: CellTree(vectors, least=k + 1, most=per_cell)
-        for group, _, vectors in _by_group(sample["group_id"], sample["vector"])
-    }
-
-
-def _enclose(trees: Mapping[int, CellTree], stock: DataFrame) -> None:
-    corners = Summarizer.metrics("min", "max").summary(array_to_vector("vector"))
-    boxes = stock.groupBy(*_CELL).agg(corners.alias("box")).select(*_CELL, "box.min", "box.max").collect()
-    for group, tree in trees.items():
-        tree.enclose((box.cell, box.min.toArray(), box.max.toArray()) for box in boxes if box.group_id == group)
-
-
-def _merged(at_home: DataFrame, stock: DataFrame, trees: SharedTrees, k: int, reach: float) -> DataFrame:
-    """Visit the cells within ``reach`` of each radius and rank all finds, noting the reach that each needed."""
-    routed = checkpointed(at_home.drop("found").withColumn("stops", _other_cells(trees, reach)))
-    visits = _search(routed.select("group_id", "point_id", "vector", "radius", F.inline("stops")), stock, k)
-    away = visits.select("point_id", F.inline("found"), ratio_or_zero("gap", "radius").alias("reach"))
-    finds = at_home.select("point_id", F.inline("found"), F.lit(0.0).alias("reach")).unionByName(away)
-    rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
-    ranked = finds.select("point_id", rank.alias("neighbour_rank"), "neighbour_id", "distance", "reach")
-    return ranked.where(F.col("neighbour_rank") <= k)
-
-
-def _search(visitors: DataFrame, stock: DataFrame, k: int) -> DataFrame:
-    """Search every visitor's cell, splitting a cell's visitors into parts that each get a copy of its stock."""
-    parts = F.ceil(F.count("*") / VISITORS_PER_TASK).alias("parts")
-    load = F.broadcast(visitors.groupBy(*_CELL).agg(parts))
-    return _search_parts(
-        visitors.join(load, _CELL).withColumn("part", choice(F.col("parts"), 0, "part", "point_id")).drop("parts"),
-        stock.join(load, _CELL).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))),
-        k,
-    )
-
-
-def _search_parts(visitors: DataFrame, stock: DataFrame, k: int) -> DataFrame:
-    """Add ``found``: up to k points of the same cell and part within the visitor's radius, nearest first."""
-
-    def search(guests: pa.Table, hosts: pa.Table) -> pa.Table:
-        return guests.append_column("found", _closest(guests, hosts, k))
+    cells = _Cells(points, crowded, k, cell_rows)
+    at_home = cells.search_at_home(points)
+    reach = 1.0 if recall == 1 else cells.reach_for(recall, at_home)
+    return cells.search_around(at_home, reach).drop("reach")
+
+
+class _Cells:
+    """The ``hosts``, all points that can be a neighbour, placed in cells. A group that is not crowded is one cell."""
+
+    def __init__(self, points: DataFrame, crowded: Sequence[Row], k: int, cell_rows: int) -> None:
+        self.spark, self.k = points.sparkSession, k
+        self.crowd_rows = sum(group.rows for group in crowded)
+        self.in_crowd = F.col("group_id").isin([group.group_id for group in crowded])
+        copy_no = F.row_number().over(Window.partitionBy("group_id", "vector").orderBy("point_id"))
+        hosts = checkpointed(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+
+        # Every cell gets at least k + 1 sampled points, so a point always has k others at home.
+        sampled_per_cell = 4 * (k + 1)
+        share = min(sampled_per_cell / cell_rows, MAX_SAMPLE_VALUES / (self.crowd_rows * crowded[0].width))
+        sample = hosts.where(self.in_crowd & (uniform(0, "cells", "point_id") < share)).toArrow().sort_by("point_id")
+        self.trees = {
+            group: CellTree(vectors, least=k + 1, most=sampled_per_cell)
+            for group, _, vectors in _by_group(sample["group_id"], sample["vector"])
+        }
+        self.part_rows = max(VISITORS_PER_TASK, sampled_per_cell / share)
+        self.hosts = checkpointed(hosts.withColumn("cell", self._home_cell()))
+
+        corners = Summarizer.metrics("min", "max").summary(array_to_vector("vector")).alias("corners")
+        boxes = self.hosts.where(self.in_crowd).groupBy(*_CELL).agg(corners).collect()
+        for group, tree in self.trees.items():
+            tree.enclose((cell, lo.toArray(), hi.toArray()) for owner, cell, (lo, hi) in boxes if owner == group)
+
+    def search_at_home(self, points: DataFrame) -> DataFrame:
+        """Add what is ``found`` in each point's own cell, and narrow its ``radius`` to the farthest of those."""
+        searched = self._search(checkpointed(points.withColumn("cell", self._home_cell())))
+        return checkpointed(searched.withColumn("radius", F.try_element_at("found", F.lit(-1))["distance"]))
+
+    def search_around(self, at_home: DataFrame, reach: float) -> DataFrame:
+        """Visit the cells within ``reach`` times each radius and rank all finds, noting the reach that each needed."""
+        routed = checkpointed(at_home.drop("found").withColumn("stops", self._other_cells(reach)))
+        visits = self._search(routed.select("group_id", "point_id", "vector", "radius", F.inline("stops")))
+        away = visits.select("point_id", F.inline("found"), ratio_or_zero("gap", "radius").alias("reach"))
+        finds = at_home.select("point_id", F.inline("found"), F.lit(0.0).alias("reach")).unionByName(away)
+        rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
+        ranked = finds.select("point_id", rank.alias("neighbour_rank"), "neighbour_id", "distance", "reach")
+        return ranked.where(F.col("neighbour_rank") <= self.k)
+
+    def reach_for(self, recall: float, at_home: DataFrame) -> float:
+        """The reach that finds the given share of a sample's true neighbours. With few points, exact is cheaper."""
+        if self.crowd_rows <= 2 * CALIBRATION_POINTS:
+            return 1.0
+        drawn = uniform(0, "calibration", "point_id") < CALIBRATION_POINTS / self.crowd_rows
+        exact = self.search_around(at_home.where(self.in_crowd & drawn), reach=1.0)
+        return exact.agg(F.percentile_approx("reach", recall)).first()[0]
+
+    def _search(self, visitors: DataFrame) -> DataFrame:
+        """Search every visitor's cell, splitting a cell's visitors into parts that each get a copy of its hosts."""
+        load = F.broadcast(visitors.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.part_rows).alias("parts")))
+        parts = F.col("parts")
+        return _search_parts(
+            visitors.join(load, _CELL).withColumn("part", choice(parts, 0, "part", "point_id")).drop("parts"),
+            self.hosts.join(load, _CELL).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
+            self.k,
+        )
+
+    def _home_cell(self) -> Column:
+        fetch_trees = broadcast_object(self.spark, self.trees)
+
+        @F.arrow_udf("bigint")
+        def home_cell(groups: pa.Array, vectors: pa.Array) -> pa.Array:
+            trees, cells = fetch_trees(), np.zeros(len(groups), np.int64)
+            for group, rows, points in _by_group(groups, vectors):
+                if group in trees:
+                    cells[rows] = trees[group].locate(points)
+            return pa.array(cells)
+
+        return home_cell("group_id", "vector")
+
+    def _other_cells(self, reach: float) -> Column:
+        fetch_trees = broadcast_object(self.spark, self.trees)
+
+        @F.arrow_udf("array<struct<cell bigint, gap double>>")
+        def other_cells(groups: pa.Array, vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
+            trees, radius = fetch_trees(), radii.to_numpy(zero_copy_only=False) * reach
+            stops = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            for group, rows, points in _by_group(groups, vectors):
+                if group in trees:
+                    reached = trees[group].within(points, radius[rows])
+                    stops += [(rows[near], np.full(len(near), cell), gaps) for cell, near, gaps in reached]
+            row, cell, gap = map(np.concatenate, zip(*stops))
+            away = cell != homes.to_numpy()[row]
+            return _lists_per_row(len(groups), row[away], cell=cell[away], gap=gap[away])
+
+        return other_cells("group_id", "vector", "cell", "radius")
+
+
+def _search_parts(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
+    """Add ``found``: up to k hosts of the same cell and part within the visitor's radius, nearest first."""
+
+    def search(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
+        row, distance, neighbour_id = closest_in_cell(
+            visitors=to_matrix(visiting["vector"]),
+            visitor_ids=visiting["point_id"].to_numpy(),
+            radius=visiting["radius"].to_numpy(),
+            hosts=to_matrix(hosting["host_vector"]),
+            host_ids=hosting["host_point_id"].to_numpy(),
+            k=k,
+        )
+        found = _lists_per_row(visiting.num_rows, row, distance=distance, neighbour_id=neighbour_id)
+        return visiting.append_column("found", found)
 
     keys = [*_CELL, "part"]
-    hosts = stock.select(*[F.col(name).alias(f"host_{name}") for name in (*keys, "point_id", "vector")])
-    found = StructType.fromDDL("found array<struct<distance double, neighbour_id bigint>>")
-    together = visitors.groupBy(*keys).cogroup(hosts.groupBy(*hosts.columns[: len(keys)]))
-    return together.applyInArrow(search, StructType([*visitors.schema, *found]))
-
-
-def _closest(guests: pa.Table, hosts: pa.Table, k: int) -> pa.ListArray:
-    """Shortlist by a matrix product, allowing for its rounding, then measure the shortlist exactly."""
-    here, there = to_matrix(guests["vector"]), to_matrix(hosts["host_vector"])
-    guest_ids, host_ids = guests["point_id"].to_numpy(), hosts["host_point_id"].to_numpy()
-    radius = guests["radius"].to_numpy()
-    centre = np.median(there, axis=0)
-    centred = there - centre
-    host_norms = (1 - _ROUNDING) * (centred**2).sum(axis=1)
-    last, block = min(k, len(there) - 1), max(_BLOCK_PAIRS // len(there), 16)
-
-    finds = []
-    for start in range(0, len(here), block):
-        batch = here[start : start + block] - centre
-        norms = (batch**2).sum(axis=1)
-        rough = -2 * batch @ centred.T
-        rough += host_norms
-        limit = np.minimum(np.partition(rough, last, axis=1)[:, last] + norms, radius[start : start + block] ** 2)
-        guest, host = np.nonzero(rough <= (limit + 16 * _ROUNDING * (abs(limit) + norms) - norms)[:, None])
-        guest = guest + start
-        others = guest_ids[guest] != host_ids[host]
-        guest, host = guest[others], host[others]
-        distance = np.sqrt(sum((here[guest, axis] - there[host, axis]) ** 2 for axis in range(here.shape[1])))
-        order = np.lexsort((host_ids[host], distance, guest))
-        best = order[np.arange(len(order)) - np.searchsorted(guest, guest) < k]
-        finds.append((guest[best], distance[best], host_ids[host[best]]))
-    guest, distance, neighbour_id = map(np.concatenate, zip(*finds))
-    return _lists_per_row(len(here), guest, distance=distance, neighbour_id=neighbour_id)
-
-
-def _home_cell(trees: SharedTrees) -> Column:
-    @F.arrow_udf("bigint")
-    def home_cell(groups: pa.Array, vectors: pa.Array) -> pa.Array:
-        tree_of, cells = trees(), np.zeros(len(groups), np.int64)
-        for group, rows, points in _by_group(groups, vectors):
-            if group in tree_of:
-                cells[rows] = tree_of[group].locate(points)
-        return pa.array(cells)
-
-    return home_cell("group_id", "vector")
-
-
-def _other_cells(trees: SharedTrees, reach: float) -> Column:
-    @F.arrow_udf("array<struct<cell bigint, gap double>>")
-    def other_cells(groups: pa.Array, vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-        tree_of, radius = trees(), radii.to_numpy(zero_copy_only=False) * reach * (1 + _ROUNDING)
-        stops = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for group, rows, points in _by_group(groups, vectors):
-            if group in tree_of:
-                reached = tree_of[group].within(points, radius[rows])
-                stops += [(rows[near], np.full(len(near), cell), gaps) for cell, near, gaps in reached]
-        row, cell, gap = map(np.concatenate, zip(*stops))
-        away = cell != homes.to_numpy()[row]
-        return _lists_per_row(len(groups), row[away], cell=cell[away], gap=gap[away])
-
-    return other_cells("group_id", "vector", "cell", "radius")
+    renamed = hosts.select(*[F.col(name).alias(f"host_{name}") for name in (*keys, "point_id", "vector")])
+    together = visitors.groupBy(*keys).cogroup(renamed.groupBy(*renamed.columns[: len(keys)]))
+    added = StructType.fromDDL("found array<struct<distance double, neighbour_id bigint>>")
+    return together.applyInArrow(search, StructType([*visitors.schema, *added]))
 
 
 def _by_group(groups: pa.Array, vectors: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -17,14 +17,14 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.draws import choice, uniform
 from creditloom.functions.vectors import between, element_sum
 from creditloom.operators.clustering import CLUSTERS, with_clusters
 from creditloom.operators.labels import class_balance
 from creditloom.operators.neighbours import nearest_neighbours
 from creditloom.operators.ordering import RANGE, with_ranges, with_shuffled_position
-from creditloom.operators.preparation import VECTOR
-from creditloom.operators.sampling import MAX_PARTITION_ROWS, ClassCounts
+from creditloom.operators.sampling import ClassCounts, partitions_for
 from creditloom.runtime import checkpointed
 from creditloom.sources.tables import small_table
 
@@ -210,8 +210,7 @@ def _draws(spark: SparkSession, plan: Mapping[int, tuple[int, int]], neighbours:
         [(number, group, members) for number, (group, (members, _)) in enumerate(plan.items(), 1)],
         f"{RANGE} int, group_id int, members bigint",
     )
-    partitions = max(math.ceil(end / MAX_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    numbers = spark.range(1, end, numPartitions=partitions).toDF("sample_no")
+    numbers = spark.range(1, end, numPartitions=partitions_for(spark, end)).toDF("sample_no")
     number, members = F.col("sample_no"), F.col("members")
     rank = choice(F.least(members - 1, F.lit(neighbours)), seed, "neighbour", number) + 1
     return (

@@ -11,12 +11,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.columns import VECTOR
 from creditloom.functions.numbers import nan_to_null, zero_filled
 from creditloom.operators.profiling import level_counts
 from creditloom.operators.tables import require_columns, stacked
 from creditloom.sources.tables import small_table
 
-VECTOR = "input_values"
 INPUT_SCHEMA = "source_column string, level_value string, lo double, hi double"
 
 # A column with more levels than this is an identifier, not a category.

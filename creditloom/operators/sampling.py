@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import uniform
@@ -21,7 +21,7 @@ MAX_PARTITION_ROWS = 250_000
 
 
 class ClassCounts(NamedTuple):
-    """Rows with label 0 and with label 1."""
+    """Non-defaulters (label 0) and defaulters (label 1), which credit scoring calls goods and bads."""
 
     goods: int
     bads: int
@@ -70,11 +70,15 @@ def with_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int = 0) ->
     return dealt.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold_idx"))
 
 
+def partitions_for(spark: SparkSession, count: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
+    """One partition per core while each gets ``min_rows`` of the vectors, and more once they grow too large."""
+    busy_cores = min(math.ceil(count / min_rows), spark.sparkContext.defaultParallelism)
+    return max(math.ceil(count / MAX_PARTITION_ROWS), busy_cores, 2)
+
+
 def laid_out_for_fitting(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Store ``count`` rows in even partitions and in an order fixed by their unique ``keys``.
 
     MLlib seeds its sampling per partition, so this also makes a fit independent of the input's layout.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(math.ceil(count / MAX_PARTITION_ROWS), min(math.ceil(count / MIN_PARTITION_ROWS), cores), 1)
-    return checkpointed(rows.repartition(partitions, *keys).sortWithinPartitions(*keys))
+    return checkpointed(rows.repartition(partitions_for(rows.sparkSession, count), *keys).sortWithinPartitions(*keys))

@@ -1,16 +1,14 @@
 """Jobs that hold the logged models' probabilities against the defaults that were observed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from creditloom.columns import MODEL
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added
 from creditloom.operators import metrics, roc
 from creditloom.operators.labels import with_labels
 from creditloom.sources.tables import read_table
 
-MODEL = "model_name"
-
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scores that have a probability and belong to a card holder."""
@@ -47,14 +45,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the models by exact ROC AUC, beside their accuracy and the AUC of their hard labels."""
     steps = roc.score_steps(_evaluated(spark, data_dir), MODEL, "default_prob")
     board = metrics.with_rates(roc.outcomes_at_cutoff(steps, MODEL)).join(roc.roc_auc(steps, MODEL), MODEL)
-    return board.select(
+    return metrics.mark_best(board, "roc_auc", MODEL, "is_best").select(
         MODEL,
         added(metrics.OUTCOMES).alias("evaluated"),
         added(["tp", "fn"]).alias("defaulters"),
         "accuracy",
         "hard_label_auc",
         "roc_auc",
-        F.col(MODEL).eqNullSafe(metrics.best_candidate("roc_auc", MODEL)).alias("is_best"),
+        "is_best",
     )
 
 

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.columns import MODEL
 from creditloom.operators import limits, policies
 from creditloom.plans.income import proxy_income
 from creditloom.runtime import checkpointed
@@ -11,8 +12,6 @@ from creditloom.sources.delimited import TAB
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import REPORTING_DATE, read_table
 
-PER_MODEL = ["model_name"]
-
 
 def _logged_limits(spark: SparkSession, data_dir: str, as_of: date, policy: DataFrame | None = None) -> DataFrame:
     scores = read_table(spark, data_dir, "score_log").select("score_id", "model_name", "account_num", "default_prob")
@@ -39,17 +38,17 @@ def determine_limits(
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each model's scores spread over the five risk tiers."""
-    return limits.risk_summary(read_table(spark, data_dir, "score_log"), PER_MODEL)
+    return limits.risk_summary(read_table(spark, data_dir, "score_log"), [MODEL])
 
 
 def decision_summary(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Report how many scored accounts each model gets accepted and rejected."""
-    return limits.decision_summary(_logged_limits(spark, data_dir, as_of), PER_MODEL)
+    return limits.decision_summary(_logged_limits(spark, data_dir, as_of), [MODEL])
 
 
 def exposure_by_policy_cell(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
     """Report how many accounts and how much credit each model puts in each cell of the standard matrix."""
-    return limits.exposure_by_cell(_logged_limits(spark, data_dir, as_of), PER_MODEL)
+    return limits.exposure_by_cell(_logged_limits(spark, data_dir, as_of), [MODEL])
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
@@ -80,4 +79,4 @@ def reprice_under_policies(
 ) -> DataFrame:
     """Compare what each valid proposed matrix would lend with the standard one, without rescoring."""
     _, valid = _sort_proposals(spark, data_dir, output_dir)
-    return limits.reprice(_logged_limits(spark, data_dir, as_of), valid, PER_MODEL)
+    return limits.reprice(_logged_limits(spark, data_dir, as_of), valid, [MODEL])

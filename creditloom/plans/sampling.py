@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
+from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.operators import clustering, oversampling
 from creditloom.operators.neighbours import nearest_neighbours
-from creditloom.operators.preparation import VECTOR, Preparation
+from creditloom.operators.preparation import Preparation
 from creditloom.operators.sampling import FOLDS, ClassCounts, with_folds, with_subset
 from creditloom.plans.inputs import baseline_rows, labelled_customers, modelling_rows
 from creditloom.runtime import checkpointed

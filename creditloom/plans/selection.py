@@ -5,14 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_CANDIDATES
+from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_CANDIDATES, VECTOR
 from creditloom.functions.vectors import packed
 from creditloom.models import classifiers, comparison, elimination, logistic
-from creditloom.models.training_set import balanced_training_set, plain_training_set
+from creditloom.models.training_set import TrainingSet, balanced_training_set, plain_training_set
 from creditloom.operators import correlation
 from creditloom.operators.metrics import OUTCOMES
 from creditloom.operators.oversampling import balancing_report
-from creditloom.operators.preparation import VECTOR, Preparation, learn_levels
+from creditloom.operators.preparation import Preparation, learn_levels
 from creditloom.operators.profiling import value_counts
 from creditloom.operators.sampling import held_out_rows, laid_out_for_fitting, train_rows
 from creditloom.plans.inputs import baseline_rows, labelled_customers, modelling_rows
@@ -54,9 +54,8 @@ def rfe_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure hold-out accuracy for every number of model inputs, and mark the best size."""
     labelled = modelling_rows(spark, data_dir)
     training = balanced_training_set(train_rows(labelled), indicators=learn_levels(labelled, NOMINAL_FEATURES))
-    is_best = F.col("n_features").eqNullSafe(F.col("best_size")).alias("is_best")
     sweep = elimination.subset_sweep(training, held_out_rows(labelled))
-    return sweep.select("n_features", "feature_added", *OUTCOMES, "accuracy", "test_auc", is_best)
+    return sweep.select("n_features", "feature_added", *OUTCOMES, "accuracy", "test_auc", "is_best")
 
 
 def feature_selection_study(
@@ -70,7 +69,6 @@ def feature_selection_study(
 
     The chosen inputs are saved as ``selected_features``, beside the hold-out reports and predictions.
     """
-    outputs = Outputs(spark, output_dir)
     labelled = modelling_rows(spark, data_dir, CANDIDATE_COLUMNS)
     kept = {row.feature for row in correlation.pearson_filter(labelled, NUMERIC_CANDIDATES).where("kept").collect()}
     indicators = learn_levels(labelled, NOMINAL_FEATURES)
@@ -78,30 +76,34 @@ def feature_selection_study(
     training = balanced_training_set(train_rows(labelled), numeric=significant, indicators=indicators)
 
     sweep = elimination.subset_sweep(training, held_out_rows(labelled))
-    candidates = [*NUMERIC_CANDIDATES, *Preparation(indicators).names]
-    study = checkpointed(
-        small_table(spark, zip(candidates), "feature string")
-        .join(sweep, F.col("feature") == F.col("feature_added"), "left")
-        .select(
-            "feature",
-            F.col("n_features").isNotNull().alias("passed_filter"),
-            F.col("n_features").alias("keep_order"),
-            F.col("accuracy").alias("test_accuracy"),
-            "test_auc",
-            (F.col("n_features") <= F.col("best_size")).eqNullSafe(True).alias("selected"),
-        )
-    )
+    sizes = sweep.collect()
+    best_size = next((size.n_features for size in sizes if size.is_best), training.width)
+    selected = training.narrowed_to({size.feature_added for size in sizes if size.n_features <= best_size})
 
-    selected = training.narrowed_to({row.feature for row in study.where("selected").collect()})
-    scorers = comparison.fit_all(trainers, selected)
-    held_out = selected.preparation.apply(held_out_rows(labelled))
-    shown = ["row_id", "label", *selected.preparation.source_columns]
-    predictions = checkpointed(comparison.predictions_per_model(scorers, held_out, shown))
-    outputs.text("test_predictions", predictions, TAB)
+    outputs = Outputs(spark, output_dir)
+    _try_classifiers(trainers, selected, held_out_rows(labelled), outputs)
     outputs.tables(
         nationality_counts=value_counts(read_table(spark, data_dir, "customer_extract"), ["nationality"]),
         class_counts=balancing_report(training.rows),
         selected_features=selected.preparation.as_table(spark),
-        **comparison.label_reports(predictions),
     )
-    return study
+    candidates = small_table(spark, zip([*NUMERIC_CANDIDATES, *Preparation(indicators).names]), "feature string")
+    return candidates.join(sweep, F.col("feature") == F.col("feature_added"), "left").select(
+        "feature",
+        F.col("n_features").isNotNull().alias("passed_filter"),
+        F.col("n_features").alias("keep_order"),
+        F.col("accuracy").alias("test_accuracy"),
+        "test_auc",
+        F.col("feature").isin(selected.preparation.names).alias("selected"),
+    )
+
+
+def _try_classifiers(
+    trainers: Mapping[str, classifiers.Trainer], training: TrainingSet, held_out: DataFrame, outputs: Outputs
+) -> None:
+    """Write each classifier's hold-out reports, and the hold-out rows with its predictions as text."""
+    scorers = comparison.fit_all(trainers, training)
+    shown = ["row_id", "label", *training.preparation.source_columns]
+    predictions = checkpointed(comparison.predictions_per_model(scorers, training.preparation.apply(held_out), shown))
+    outputs.text("test_predictions", predictions, TAB)
+    outputs.tables(**comparison.label_reports(predictions))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_FEATURES
+from creditloom.columns import BASELINE_FEATURES, MODEL, NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
 from creditloom.functions.codes import label_code
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.models import classifiers, comparison, logistic
@@ -18,7 +18,7 @@ from creditloom.operators.customer_view import DEMOGRAPHICS
 from creditloom.operators.labels import card_holders, with_declared_salary
 from creditloom.operators.ordering import with_rank
 from creditloom.operators.oversampling import balancing_report, rows_to_add, smote
-from creditloom.operators.preparation import VECTOR, Preparation
+from creditloom.operators.preparation import Preparation
 from creditloom.operators.profiling import column_profile
 from creditloom.operators.sampling import ClassCounts, held_out_rows, laid_out_for_fitting, train_rows, with_subset
 from creditloom.operators.scaling import Standardiser
@@ -57,7 +57,7 @@ def save_network(
 
 
 def _hold_out_reports(predictions: DataFrame, model_name: str) -> dict[str, DataFrame]:
-    named = held_out_rows(predictions).withColumn(comparison.MODEL, F.lit(model_name))
+    named = held_out_rows(predictions).withColumn(MODEL, F.lit(model_name))
     return comparison.full_reports(named, "default_prob")
 
 

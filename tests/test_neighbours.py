@@ -69,7 +69,8 @@ def test_neighbours_stay_within_groups_of_any_size(spark, cell_rows):
     assert list(found.itertuples(index=False)) == brute_force(vectors, groups)
 
 
-def test_the_approximate_search_reaches_its_recall_even_without_structure(spark):
+def test_the_approximate_search_reaches_its_recall_even_without_structure(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CALIBRATION_POINTS", 500)
     vectors = np.random.default_rng(2).random((3_000, 20))
     found, matrix = search(spark, vectors, recall=0.93, cell_rows=100), distances(vectors)
     assert found.groupby("point_id").neighbour_id.nunique().tolist() == [K] * len(vectors)

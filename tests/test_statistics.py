@@ -65,14 +65,14 @@ def test_pearson_filter_on_the_candidates(spark, large):
 
 
 def test_pearson_filter_on_degenerate_columns(spark):
-    rows = [(label, 0.1, -0.1 * label, None) for label in (0, 1, 0, 0, 1)]
+    rows = [(label, 0.1, -0.1 * label, None) for label in (0, 1, 0, 0, 1) * 11]
     table = small_table(spark, rows, "label int, constant double, perfect double, unused double")
     assert tuples(correlation.pearson_filter(table, table.columns[1:])) == [
-        ("constant", 5, None, None, None, False),
-        ("perfect", 5, -1.0, None, 0.0, True),
-        ("unused", 5, None, None, None, False),
+        ("constant", 55, None, None, None, False),
+        ("perfect", 55, -1.0, None, 0.0, True),
+        ("unused", 55, None, None, None, False),
     ]
-    for too_little, n in ((table.limit(2), 2), (table.where("label = 0"), 3), (table.limit(0), 0)):
+    for too_little, n in ((table.limit(2), 2), (table.where("label = 0"), 33), (table.limit(0), 0)):
         assert tuples(correlation.pearson_filter(too_little, ["perfect"])) == [("perfect", n, None, None, None, False)]
 
 
