@@ -8,13 +8,12 @@ from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added
+from creditloom.models.booster import Booster
 from creditloom.models.forest import Forest
 from creditloom.models.logistic import LogisticProblem
 from creditloom.models.network import Network
@@ -98,11 +97,9 @@ def fit_gradient_boosting(training: TrainingSet, trees: int = 100) -> MllibScore
     return fit_mllib(GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.1, seed=0), training)
 
 
-def fit_subsampled_boosting(training: TrainingSet) -> MllibScorer:
+def fit_subsampled_boosting(training: TrainingSet) -> Booster:
     """Ten trees of depth 5, boosted on squared error at rate 0.1, each split seeing 30% of the inputs."""
-    booster = GBTRegressor(maxIter=10, maxDepth=5, stepSize=0.1, featureSubsetStrategy="0.3", seed=0)
-    clipped = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    return MllibScorer(booster.fit(training.features()), clipped)
+    return Booster.fit(training, trees=10, depth=5, rate=0.1, input_share=0.3)
 
 
 def predict(scorer: Scorer, rows: DataFrame, name: str = "default_prob") -> DataFrame:

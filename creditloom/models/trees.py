@@ -14,45 +14,44 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
+from creditloom.models.booster import Booster
 from creditloom.models.forest import Forest
 from creditloom.runtime import new_shared_path, run_together
 
 
-def booster_nodes(spark: SparkSession, booster: Model, names: Sequence[str]) -> DataFrame:
-    """The nodes of an MLlib boosted ensemble whose inputs have the given names."""
-    output = F.col("prediction") * F.lit(booster.treeWeights)[F.col("treeID")]
-    return _with_node_numbers(_saved_nodes(spark, booster, names, output, first_tree=0))
+def booster_nodes(spark: SparkSession, booster: Booster, names: Sequence[str]) -> DataFrame:
+    """The nodes of a booster whose inputs have the given names."""
+    return _nodes(spark, booster.trees, names, F.col("prediction") * booster.rate)
 
 
 def forest_nodes(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
-    """The nodes of all groves of a forest, with the trees numbered through."""
-    class_weights = F.col("impurityStats")
-    output = class_weights[1] / (class_weights[0] + class_weights[1]) / forest.trees
-    firsts = accumulate((grove.getNumTrees for grove in forest.groves), initial=0)
-    reads = [partial(_saved_nodes, spark, grove, names, output, first) for grove, first in zip(forest.groves, firsts)]
-    return _with_node_numbers(reduce(DataFrame.union, run_together(spark, reads)))
-
-
-def _saved_nodes(
-    spark: SparkSession, ensemble: Model, names: Sequence[str], output: Column, first_tree: int
-) -> DataFrame:
-    """MLlib shows Python its nodes only in the saved form of a model, so they are read from there."""
-    saved = new_shared_path(spark, "ensemble")
-    ensemble.save(saved)
+    """The nodes of a forest whose inputs have the given names."""
+    goods, bads = (F.col("impurityStats")[label] for label in (0, 1))
+    return _nodes(spark, forest.groves, names, bads / (goods + bads) / forest.trees)
+
+
+def _nodes(spark: SparkSession, parts: Sequence[Model], names: Sequence[str], leaf_value: Column) -> DataFrame:
+    """The nodes of several MLlib forests, with the trees numbered through."""
+
+    def saved_nodes(part: Model, first_tree: int) -> DataFrame:
+        # MLlib shows Python its nodes only in the saved form of a model.
+        folder = new_shared_path(spark, "trees")
+        part.save(folder)
+        tree_idx = (F.col("treeID") + first_tree).alias("tree_idx")
+        return spark.read.parquet(f"{folder}/data").select(tree_idx, "nodeData.*")
+
+    firsts = accumulate((part.getNumTrees for part in parts), initial=0)
+    saved = run_together(spark, [partial(saved_nodes, part, first) for part, first in zip(parts, firsts)])
     inner = F.col("leftChild") >= 0
-    nodes = spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-    return nodes.select(
-        (F.col("treeID") + first_tree).alias("tree_idx"),
+    nodes = reduce(DataFrame.union, saved).select(
+        "tree_idx",
         "id",
         "leftChild",
         "rightChild",
         F.when(inner, F.lit(list(names))[F.col("split.featureIndex")]).alias("feature"),
         F.when(inner, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-        F.when(~inner, output).alias("leaf_value"),
+        F.when(~inner, leaf_value).alias("leaf_value"),
     )
-
-
-def _with_node_numbers(nodes: DataFrame) -> DataFrame:
     numbered = nodes.groupBy("tree_idx").applyInArrow(_numbered, nodes.schema.toNullable().add("node_no", "integer"))
     return numbered.select("tree_idx", "node_no", "feature", "threshold", "leaf_value")
 

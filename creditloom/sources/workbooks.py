@@ -7,6 +7,7 @@ import re
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal, InvalidOperation
+from itertools import batched, chain, starmap
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -30,6 +31,8 @@ _PARSED = pa.schema(
     }
 )
 
+_BATCH_ROWS = 10_000
+
 Cell = str | Decimal | None
 
 
@@ -65,22 +68,26 @@ def refused_workbooks(parsed: DataFrame) -> DataFrame:
 
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for position in range(batch.num_rows):
-            workbook_id, file_name, sheet_name, content = (column[position].as_py() for column in batch.columns)
-            # A damaged archive can fail in zip, zlib, XML or number code, and none may stop the load.
-            try:
-                rows = list(_card_rows(content, sheet_name))
-            except _MissingTab:
-                rows = [{"reason": "missing_tab", "detail": sheet_name}]
-            except MemoryError:
-                raise
-            except Exception as error:
-                rows = [{"reason": "unreadable", "detail": repr(error)}]
-            origin = {"workbook_id": workbook_id, "file_name": file_name}
-            yield pa.RecordBatch.from_pylist([origin | row for row in rows], _PARSED)
-
-
-def _card_rows(content: bytes, sheet_name: str) -> Iterator[dict]:
+        uploads = ([column[position].as_py() for column in batch.columns] for position in range(batch.num_rows))
+        for rows in batched(chain.from_iterable(starmap(_parse_upload, uploads)), _BATCH_ROWS):
+            yield pa.record_batch(list(zip(*rows)), schema=_PARSED)
+
+
+def _parse_upload(workbook_id: int, file_name: str, sheet_name: str, content: bytes) -> list[tuple]:
+    """All rows of one file or, if any part of it fails, only the reason."""
+    try:
+        return [(workbook_id, file_name, *card, None, None) for card in _card_rows(content, sheet_name)]
+    except _MissingTab:
+        problem = ("missing_tab", sheet_name)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # A damaged archive can fail in zip, zlib, XML or number code, and none of these may stop the load.
+        problem = ("unreadable", repr(error))
+    return [(workbook_id, file_name, None, None, None, None, *problem)]
+
+
+def _card_rows(content: bytes, sheet_name: str) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         sheet_part, strings_part = _find_parts(archive, sheet_name)
         shared = [_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
@@ -90,12 +97,7 @@ def _card_rows(content: bytes, sheet_name: str) -> Iterator[dict]:
             cells = _cells_by_position(row)
             if number > 1 and cells:
                 cnic, aging, salary = (_value(cells.get(at), shared) for at in CARD_SHEET_POSITIONS.values())
-                yield {
-                    "sheet_row": number,
-                    "cnic": _identifier(cnic),
-                    "ag": _integer(aging, bits=32),
-                    "mth_basic_salary": _integer(salary, bits=64),
-                }
+                yield number, _identifier(cnic), _integer(aging, bits=32), _integer(salary, bits=64)
 
 
 def _find_parts(archive: zipfile.ZipFile, sheet_name: str) -> tuple[str, str | None]:

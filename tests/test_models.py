@@ -12,7 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from creditloom.columns import BASELINE_FEATURES, NUMERIC_FEATURES
 from creditloom.models import classifiers, trees
 from creditloom.models.training_set import balanced_training_set
-from creditloom.operators.sampling import held_out_rows, train_rows
+from creditloom.operators.sampling import train_rows
 from creditloom.plans import benchmarks, labels_sql, limits_sql, sampling, scoring, selection, training
 from creditloom.plans.inputs import modelling_rows
 from tests import datasets
@@ -154,17 +154,35 @@ def test_tree_jobs_cope_with_a_handful_of_defaulters(spark, tiny, tmp_path, job)
         assert set(stored(tmp_path, "tree_nodes").tree_idx) == set(range(1_000))
 
 
-def test_a_forest_of_unequal_groves_scores_as_its_nodes_say(spark, small):
-    labelled = modelling_rows(spark, small)
-    balanced = balanced_training_set(train_rows(labelled))
-    forest, names = classifiers.fit_random_forest(balanced, trees=260, depth=3), balanced.preparation.names
-    scored = frame(forest.score(balanced.preparation.apply(held_out_rows(labelled)), "score"))
-    nodes = frame(trees.forest_nodes(spark, forest, names))
-    inputs = pd.DataFrame(np.stack(scored.input_values), columns=names)
+@pytest.fixture(scope="module")
+def balanced(spark, small):
+    return balanced_training_set(train_rows(modelling_rows(spark, small)))
+
+
+def scores_and_inputs(model, training_set) -> tuple[pd.DataFrame, pd.DataFrame]:
+    scored = frame(model.score(training_set.rows, "score"))
+    return scored, pd.DataFrame(np.stack(scored.input_values), columns=training_set.preparation.names)
+
+
+def test_a_forest_of_unequal_groves_scores_as_its_nodes_say(spark, balanced):
+    forest = classifiers.fit_random_forest(balanced, trees=260, depth=3)
+    scored, inputs = scores_and_inputs(forest, balanced)
+    nodes = frame(trees.forest_nodes(spark, forest, list(inputs)))
     np.testing.assert_allclose(scored.score, summed_leaves(nodes, inputs), atol=1e-12)
     assert nodes.groupby("tree_idx").leaf_value.sum().nunique() == 260
 
 
+def test_each_boosted_tree_adds_a_tenth_of_the_mean_error_left_in_its_leaves(spark, balanced):
+    booster = classifiers.fit_subsampled_boosting(balanced)
+    scored, inputs = scores_and_inputs(booster, balanced)
+    output = np.full(len(scored), 0.5)
+    for _, tree in frame(trees.booster_nodes(spark, booster, list(inputs))).groupby("tree_idx"):
+        step = 0.1 * (scored.label - output).groupby(leaves_reached(tree, inputs)).transform("mean").values
+        np.testing.assert_allclose(summed_leaves(tree, inputs), step, atol=1e-12)
+        output += step
+    np.testing.assert_allclose(scored.score, output.clip(0, 1), atol=1e-12)
+
+
 def test_the_node_table_counts_the_customers_that_reach_each_node(spark, large):
     nodes = frame(benchmarks.ensemble_tree_nodes(spark, large))
     inputs = labelled_inputs(large)
