@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.bands import SALARY_BANDS
 from creditloom.functions.dates import Period, date_literal, month_start
 from creditloom.functions.ids import id_status, is_valid_id
-from creditloom.functions.numbers import nan_to_null
+from creditloom.functions.numbers import nan_to_null, sum_or_zero
 from creditloom.operators.tables import fill_grid, lookup_join
 
 INCOME_MONTHS = 6
@@ -68,8 +68,11 @@ def id_check(deposits: DataFrame) -> DataFrame:
 
 def months_per_account(deposits: DataFrame) -> DataFrame:
     """How many dated rows, and how many different calendar months, each account has."""
-    accounts = deposits.where(F.col("account_num").isNotNull()).groupBy("account_num")
-    return accounts.agg(
-        F.count("month_deposit").alias("month_rows"),
-        F.count_distinct(F.trunc("month_deposit", "month")).alias("distinct_months"),
+    # A year's months are gathered as bits, so an account shuffles one row per year and not one per month.
+    years = deposits.where(F.col("account_num").isNotNull()).groupBy("account_num", F.year("month_deposit"))
+    per_year = years.agg(
+        F.count("month_deposit").alias("rows"), F.bit_or(F.expr("shiftleft(1, month(month_deposit))")).alias("months")
+    )
+    return per_year.groupBy("account_num").agg(
+        F.sum("rows").alias("month_rows"), sum_or_zero(F.bit_count("months")).alias("distinct_months")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import nan_to_null
 from creditloom.operators.ordering import with_rank
-from creditloom.operators.tables import FLOAT_TYPES, fill_grid, lookup_join
+from creditloom.operators.tables import FLOAT_TYPES, broadcast_if_small, fill_grid
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def histogram(rows: DataFrame, value: str, group: str, bins: int = 10) -> DataFr
     lo, width, number = F.col("lo"), F.col("hi") - F.col("lo"), F.col("bin_no")
     bin_no = F.least(F.floor((F.col(value) - lo) / width * bins), F.lit(bins - 1)).cast("int")
     counts = (
-        lookup_join(present, group, spans, group, "inner")
+        present.join(broadcast_if_small(spans), group)
         .groupBy(group, "lo", "hi", bin_no.alias("bin_no"))
         .agg(F.count("*").alias("row_count"))
     )

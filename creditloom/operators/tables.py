@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import nan_to_null
+from creditloom.runtime import checkpointed
 
 FLOAT_TYPES = ("float", "double")
 
@@ -59,6 +60,15 @@ def lookup_join(rows: DataFrame, key: str, lookup: DataFrame, lookup_key: str, h
     return rows.join(keyed, F.col(key).cast("binary") == F.col("_key_bytes"), how).drop("_key_bytes")
 
 
+def broadcast_if_small(summary: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Store a narrow summary and count it, so that joining a small one back needs no shuffle at all.
+
+    Left to itself, Spark learns the size only after it has begun to shuffle the other side.
+    """
+    stored = checkpointed(summary)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def stacked(lines: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns one row into several, given as mappings of names to constants or columns."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in line.items()]) for line in lines]

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.functions.dates import Period
 from creditloom.operators import income
 from creditloom.plans.labels import scores_with_declared_salary
 from creditloom.sources.database import Connection, read_database_table
@@ -24,16 +25,18 @@ def proxy_income_from_database(
     *,
     as_of: date = REPORTING_DATE,
     table: str = "customer_deposits",
-    split_column: str = "month_deposit",
+    split_column: str | None = None,
     connections: int = 8,
 ) -> DataFrame:
     """Estimate incomes straight from the deposit system's database, and write them as a table.
 
     The database filters the months. Ids are checked and accounts grouped in Spark, because databases
-    differ on trailing spaces and on the length of non-ASCII text. If the table has an evenly spread
-    number column, name it as ``split_column`` to use more connections than there are months.
+    differ on trailing spaces and on the length of non-ASCII text. The connections share out the six
+    months, unless ``split_column`` names an evenly spread number column, which can keep many more busy.
     """
-    deposits = read_database_table(spark, connection, table, split_column, connections)
+    months = Period.months_before(as_of, income.INCOME_MONTHS)
+    span = None if split_column else (months.start, months.end)
+    deposits = read_database_table(spark, connection, table, split_column or "month_deposit", connections, span)
     return Outputs(spark, output_dir).table("incomes", income.proxy_income(deposits, as_of))
 
 

@@ -62,7 +62,10 @@ def stream_current_limits(
     policy: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Keep each account's limit per model at its latest score. An older score that comes late never wins."""
+    """Keep each account's limit per model at its latest score. An older score that comes late never wins.
+
+    A limit uses the income as of the run in which its score arrived.
+    """
     incomes = checkpointed(proxy_income(spark, data_dir, as_of=as_of))
     logged = stream_table(spark, data_dir, "score_log", files_per_batch).where(F.col("account_num").isNotNull())
     scores = logged.select("model_name", "account_num", "score_id", "scored_at", "default_prob")

@@ -49,3 +49,8 @@ def awkward(small, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty(tiny, tmp_path_factory) -> str:
     return datasets.empty_copy(tiny, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def planted(tmp_path_factory) -> str:
+    return datasets.planted_signal(tmp_path_factory.mktemp("planted"))

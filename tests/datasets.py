@@ -1,13 +1,16 @@
-"""Copies of the bank's tables that are harder than the originals."""
+"""Tables that the tests build: harder copies of the bank's tables, and customers with a known cause of default."""
 
 import random
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from creditloom.columns import NOMINAL_FEATURES, NUMERIC_CANDIDATES
+
 # Each table's columns that are never null. The first is its id, where it has one.
 REQUIRED = {
     "card_portfolio": ("card_id", "report_month"),
@@ -113,3 +116,25 @@ def write_parts(table: pa.Table, folder: Path, parts: range, of: int) -> None:
     size = -(-table.num_rows // of)
     for part in parts:
         pq.write_table(table.slice(part * size, size), folder / f"part-{part}.parquet")
+
+
+def planted_signal(target: Path, customers: int = 900) -> str:
+    """Made-up customers, of whom the young with little money tend to default. All else is noise or missing.
+
+    A third of the rows are copies of one customer, and some people have no card or no id.
+    """
+    chance = np.random.default_rng(0)
+    numbers = {name: chance.lognormal(size=customers) for name in NUMERIC_CANDIDATES}
+    numbers |= {"now_age": chance.uniform(20, 70, customers), "avg_deposit_bal": chance.uniform(0, 1e5, customers)}
+    numbers |= {"no_of_policies": np.zeros(customers), "sm_debit": np.full(customers, np.nan)}
+    levels = {name: chance.choice(["a", "A ", "", None], customers) for name in NOMINAL_FEATURES}
+    people = [f"{number:013d}" for number in range(customers)]
+    extract = pa.table({"account_num": people, "id_number": [*people[:-2], "", None], **levels, **numbers})
+    extract = extract.take([*range(customers), *[0] * (customers // 2)])
+    extract = extract.append_column("nationality", extract["gender"]).add_column(0, "row_id", [range(len(extract))])
+    pq.write_table(extract, target / "customer_extract.parquet")
+
+    strain = chance.logistic(size=customers) - numbers["now_age"] / 5 - numbers["avg_deposit_bal"] / 1e4
+    cards = pa.table({"cnic": people, "ag": (strain > -9).astype("int32"), "mth_basic_salary": [30_000] * customers})
+    pq.write_table(cards.slice(0, customers - 20), target / "card_portfolio.parquet")
+    return str(target)

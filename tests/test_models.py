@@ -231,6 +231,24 @@ def test_the_sweep_tries_every_size_on_the_same_hold_out(spark, large):
     assert sweep.test_auc.iloc[-1] >= USEFUL_AUC
 
 
+def test_elimination_keeps_the_planted_causes_to_the_last(spark, planted):
+    sweep = frame(selection.rfe_sweep(spark, planted), "n_features")
+    assert set(sweep.feature_added[:2]) == {"now_age", "avg_deposit_bal"}
+    assert sweep.test_auc[2] > max(0.9, sweep.test_auc[1] + 0.03)
+
+
+def test_the_network_learns_the_planted_causes_and_scores_equal_customers_equally(spark, planted):
+    scored = frame(training.train_default_model(spark, planted))
+    people = held_out(scored).drop_duplicates("id_number")
+    assert auc(people.label, people.default_prob) > 0.85
+    assert (scored.groupby("id_number").default_prob.nunique() == 1).all()
+
+
+@pytest.mark.parametrize("job", [training.train_from_source_systems, training.baseline_logistic_study])
+def test_training_gives_every_awkward_row_a_probability(spark, awkward, job):
+    assert frame(job(spark, awkward)).default_prob.between(0, 1).all()
+
+
 def test_the_feature_study_selects_inputs_that_training_can_use(spark, large, small, tmp_path):
     study = frame(selection.feature_selection_study(spark, large, tmp_path, trainers=QUICK), "feature")
     significant = frame(selection.pearson_filter(spark, large), "feature").kept

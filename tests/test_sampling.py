@@ -129,7 +129,7 @@ def test_both_sharing_plans_balance_the_classes(spark, small):
     assert (quotas[plan.defaulters < 2] == 0).all(axis=None)
 
 
-@pytest.mark.parametrize("size", ["awkward", "large"])
+@pytest.mark.parametrize("size", ["planted", "awkward", "large"])
 def test_the_clusters_have_converged(spark, request, tmp_path, size):
     data_dir = request.getfixturevalue(size)
     clustered = frame(sampling.training_clusters(spark, data_dir, tmp_path), "row_id")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditloom.operators.tables import keep_columns, select_by_position
-from creditloom.plans import ingest
+from creditloom.plans import income, ingest
 from creditloom.sources import customer_feed, workbooks
 from creditloom.sources.database import Connection, read_database_table
 from creditloom.sources.delimited import COMMA, TAB
@@ -51,10 +51,13 @@ def text(content: str) -> str:
     return f' t="inlineStr"><is><t>{content}</t></is>'
 
 
-def parse(spark, *uploads):
-    rows = [(number, "cards.xlsx", tab, content) for number, (tab, content) in enumerate(uploads)]
-    schema = "workbook_id bigint, file_name string, sheet_name string, file_bytes binary"
-    return workbooks.parse_workbooks(small_table(spark, rows, schema))
+def uploads(spark, *files):
+    rows = [(number, "cards.xlsx", tab, content) for number, (tab, content) in enumerate(files)]
+    return small_table(spark, rows, "workbook_id bigint, file_name string, sheet_name string, file_bytes binary")
+
+
+def parse(spark, *files):
+    return workbooks.parse_workbooks(uploads(spark, *files))
 
 
 def test_workbook_cells_are_typed_by_position(spark):
@@ -98,6 +101,21 @@ def test_a_folder_of_workbooks_is_read(spark, tmp_path):
     assert tuples(loaded.select("cnic")) == [("1",), ("2",)]
 
 
+def test_a_new_month_can_worsen_labels_but_never_clear_them(spark, tmp_path):
+    earlier = [("00-1", 0), ("002", 2), ("003", None), ("004", 0), ("--", 5)]
+    small_table(spark, earlier, "cnic string, ag int").write.parquet(str(tmp_path / "card_portfolio.parquet"))
+    july = [("001", 1), ("0-02", 0), ("003", 0), ("005", 3), ("", 1)]
+    sheet = workbook("".join(sheet_row(at, D=text(cnic), S=value(ag)) for at, (cnic, ag) in enumerate(july, 2)))
+    uploads(spark, ("Cards", sheet), ("Cards", sheet)).write.parquet(str(tmp_path / "card_workbooks.parquet"))
+    assert tuples(ingest.refresh_default_labels(spark, str(tmp_path))) == [
+        ("001", 1, "Yes", "defaulted"),
+        ("002", 2, "Yes", "same"),
+        ("003", 0, "No", "same"),
+        ("004", 0, "No", "same"),
+        ("005", 3, "Yes", "new"),
+    ]
+
+
 def feed_line(number: str = "1", account: str = "007", fields: int = 34) -> str:
     return "\t".join([account, "NULL", '"IBG', " C", "NA", "", *["0"] * (fields - 7), number])
 
@@ -184,16 +202,27 @@ def test_a_load_that_stops_half_way_leaves_the_stored_table_as_it_was(spark, tmp
     assert tuples(table.read()) == [("a", 2)]
 
 
-def test_a_database_table_is_read_whole_over_several_connections(spark):
+@pytest.fixture(scope="module")
+def database(spark):
+    """An embedded database with one account's deposits, and a login that is made up for the tests."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    # An embedded database, with a login made up for the test.
-    connection = Connection("jdbc:derby:memory:balances;create=true", {"user": "tester", "password": "made-up"})
-    months = [None, *[date(2024, month, 1) for month in (1, 1, 2, 3, 4, 12)]]
-    rows = small_table(spark, [(month, 1.5) for month in months], "MONTH_DEPOSIT date, AVG_BAL double")
-    rows.write.jdbc(connection.url, "balances", properties=dict(connection.properties))
+    connection = Connection("jdbc:derby:memory:deposits;create=true", {"user": "tester", "password": "made-up"})
+    months = [None, date(2023, 12, 31), *[date(2024, month, 1) for month in (1, 1, 2, 6, 7)]]
+    rows = [("007", "0" * 13, month, 10.0**number) for number, month in enumerate(months)]
+    deposits = small_table(spark, rows, "ACCOUNT_NUM string, ID_NUMBER string, MONTH_DEPOSIT date, AVG_BAL double")
+    deposits.write.jdbc(connection.url, "customer_deposits", properties=dict(connection.properties))
+    return connection, deposits
+
 
-    read = read_database_table(spark, connection, "balances", "month_deposit", connections=4)
+def test_a_database_table_is_read_whole_over_several_connections(spark, database):
+    connection, deposits = database
+    read = read_database_table(spark, connection, "customer_deposits", "month_deposit", connections=4)
     assert read.rdd.getNumPartitions() == 4
-    assert tuples(read) == tuples(rows)
+    assert tuples(read) == tuples(deposits)
     assert "*GreaterThan(MONTH_DEPOSIT" in executed_plan(read.where("month_deposit > DATE '2024-02-01'"))
     assert "made-up" not in repr(connection)
+
+
+def test_incomes_are_estimated_from_a_database(spark, database):
+    connection, _ = database
+    assert tuples(income.proxy_income_from_database(spark, connection)) == [("007", 111_100 / 4, 4)]
