@@ -16,7 +16,7 @@ FOLDS = 10
 
 # Fitting makes many passes. Below the first size a task costs more to schedule than to run;
 # above the second its vectors crowd an executor's memory.
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 250_000
 
 
@@ -70,9 +70,9 @@ def with_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int = 0) ->
     return dealt.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold_idx"))
 
 
-def partitions_for(spark: SparkSession, count: int, min_rows: int = MIN_PARTITION_ROWS) -> int:
-    """One partition per core while each gets ``min_rows`` of the vectors, and more once they grow too large."""
-    busy_cores = min(math.ceil(count / min_rows), spark.sparkContext.defaultParallelism)
+def partitions_for(spark: SparkSession, count: int) -> int:
+    """One partition per core if there are vectors enough, and more once those partitions grow too large."""
+    busy_cores = min(math.ceil(count / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
     return max(math.ceil(count / MAX_PARTITION_ROWS), busy_cores, 2)
 
 
