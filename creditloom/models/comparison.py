@@ -10,6 +10,7 @@ from creditloom.columns import MODEL
 from creditloom.models.classifiers import Scorer, Trainer, predict
 from creditloom.models.training_set import TrainingSet, balanced_training_set
 from creditloom.operators import metrics, roc
+from creditloom.operators.sampling import fits_at_once
 from creditloom.operators.tables import fill_grid
 from creditloom.runtime import checkpointed, run_together
 
@@ -45,9 +46,7 @@ def full_reports(predictions: DataFrame, score: str) -> dict[str, DataFrame]:
     return label_reports(predictions) | {"roc_curve": roc.roc_curve(steps, MODEL), "roc_auc": roc.roc_auc(steps, MODEL)}
 
 
-def out_of_fold_predictions(
-    folded: DataFrame, trainers: Mapping[str, Trainer], folds: int, folds_at_once: int
-) -> DataFrame:
+def out_of_fold_predictions(folded: DataFrame, trainers: Mapping[str, Trainer], folds: int) -> DataFrame:
     """Predict each fold with models whose preparation, balancing and fit saw only the other folds."""
 
     def predict_fold(fold: int) -> DataFrame:
@@ -57,8 +56,9 @@ def out_of_fold_predictions(
         held_out = training.preparation.apply(folded.where(in_fold))
         return checkpointed(predictions_per_model(scorers, held_out, ["fold_idx", "row_id", "label"]))
 
-    per_fold = run_together(folded.sparkSession, [partial(predict_fold, fold) for fold in range(folds)], folds_at_once)
-    return reduce(DataFrame.unionByName, per_fold)
+    spark, per_fold = folded.sparkSession, [partial(predict_fold, fold) for fold in range(folds)]
+    balanced_rows = 2 * folded.count()
+    return reduce(DataFrame.unionByName, run_together(spark, per_fold, fits_at_once(spark, balanced_rows)))
 
 
 def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:

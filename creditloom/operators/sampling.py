@@ -76,6 +76,14 @@ def partitions_for(spark: SparkSession, count: int) -> int:
     return max(math.ceil(count / MAX_PARTITION_ROWS), busy_cores, 2)
 
 
+def fits_at_once(spark: SparkSession, count: int) -> int:
+    """How many fits on ``count`` rows it takes to offer every core a few tasks.
+
+    Each fit caches its own form of the rows, so once one alone fills the cluster they should take turns.
+    """
+    return math.ceil(3 * spark.sparkContext.defaultParallelism / partitions_for(spark, count))
+
+
 def laid_out_for_fitting(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
     """Store ``count`` rows in even partitions and in an order fixed by their unique ``keys``.
 
