@@ -83,7 +83,7 @@ def fit_network(training: TrainingSet, passes: int = NETWORK_PASSES) -> MllibSco
 def fit_linear_svm(training: TrainingSet) -> MllibScorer:
     """Least summed hinge loss plus half the squared coefficients. The score is a signed margin."""
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-    machine = LinearSVC(regParam=1 / training.counts.total, standardization=False)
+    machine = LinearSVC(regParam=1 / training.counts.total, standardization=False, tol=1e-4)
     return MllibScorer(machine.fit(training.features()), vector_to_array("rawPrediction")[1], cutoff=0.0)
 
 
