@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from creditloom.sources.files import literally
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -66,6 +68,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: compressed, and readers pay only for the columns they use."""
+    path = new_shared_path(rows.sparkSession, "staged")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literally(path))
+
+
 def broadcast_object(spark: SparkSession, value: T) -> Callable[[], T]:
     """Send an object of bounded size to each executor once, and return the function that fetches it there.
 
