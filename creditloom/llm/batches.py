@@ -12,28 +12,37 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 1 << 21
 
 
-def slices[Batch: (pa.Array, pa.RecordBatch)](batch: Batch) -> Iterator[Batch]:
-    """Consecutive parts of at most ``SLICE_BYTES``, or of one row where a row is larger."""
-    if len(batch) <= 1 or batch.nbytes <= SLICE_BYTES:
+def slices[Batch: (pa.Array, pa.RecordBatch)](batch: Batch, max_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
+    """Consecutive parts of at most ``max_bytes``, or of one row where a row is larger."""
+    if len(batch) <= 1 or batch.nbytes <= max_bytes:
         yield batch
     else:
-        yield from slices(batch.slice(0, len(batch) // 2))
-        yield from slices(batch.slice(len(batch) // 2))
+        yield from slices(batch.slice(0, len(batch) // 2), max_bytes)
+        yield from slices(batch.slice(len(batch) // 2), max_bytes)
 
 
-def computed(setup: Callable[[], Callable], returns: str, *arguments: Column | str) -> Column:
-    """A column of type ``returns``. ``setup`` runs once per task and gives the function of a row's arguments."""
-    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+def computed_in_bulk(setup: Callable[[], Callable], returns: str, argument: Column | str, max_bytes: int) -> Column:
+    """A column of type ``returns``. ``setup`` runs once per task and gives a function from array to array."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:
             function = function or setup()
-            for part in slices(batch):
-                yield pa.array(list(map(function, *[field.to_pylist() for field in part.flatten()])), arrow_type)
+            yield from map(function, slices(batch, max_bytes))
 
     # The function is deterministic; saying otherwise keeps the optimizer from evaluating it again inside filters.
-    return F.arrow_udf(compute, returns).asNondeterministic()(F.struct(*arguments))
+    return F.arrow_udf(compute, returns).asNondeterministic()(argument)
+
+
+def computed(setup: Callable[[], Callable], returns: str, *arguments: Column | str) -> Column:
+    """Like ``computed_in_bulk``, for a function of one row's arguments."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def row_by_row() -> Callable[[pa.StructArray], pa.Array]:
+        function = setup()
+        return lambda rows: pa.array(list(map(function, *[field.to_pylist() for field in rows.flatten()])), arrow_type)
+
+    return computed_in_bulk(row_by_row, returns, F.struct(*arguments), SLICE_BYTES)
 
 
 def table_of(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:

@@ -1,15 +1,33 @@
 """The corpus operators as jobs over a data folder, with production settings."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom.llm.binary_codes import CodeSearch, embedding_components
 from creditloom.llm.bpe import BytePairEncoding
+from creditloom.llm.chosen_path import ChosenPath
+from creditloom.llm.labelled import held_out
+from creditloom.llm.near_duplicates import near_duplicate_components
 from creditloom.llm.packing import pack_documents
+from creditloom.llm.paragraphs import remove_repeated_paragraphs
+from creditloom.llm.quality import fit_quality, with_quality
 from creditloom.llm.sharding import assign_shards
+from creditloom.llm.surrogates import replace_personal_data
 from creditloom.llm.tokens import ID_BYTES
+from creditloom.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from creditloom.sources.tables import read_for_parsing, read_table
 
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
+
+# Spark hides the value of a setting with "secret" in its name. The trial key is public and protects nothing.
+SURROGATE_KEY_SETTING = "spark.creditloom.surrogates.secret"
+TRIAL_KEY = "for trial runs only"
+
+log = logging.getLogger(__name__)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +35,66 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_for_parsing(spark, data_dir, "documents")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but those of the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The compression classifier, fitted on the corpus's training labels."""
+    return fit_toxicity(read_table(spark, data_dir, "documents"), training_labels(spark, data_dir))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates, or with a warning the trial key."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        log.warning("Surrogates use the public trial key. Set %s before releasing data.", SURROGATE_KEY_SETTING)
+    return key.encode()
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, the decision, and whether its label was held out."""
+    return _verdicts(with_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir)), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being good, the decision, and whether its label was held out.
+
+    Of the metadata only the recorded length is used, so that no language or source is judged as a whole.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), training_labels(spark, data_dir)
+    model = fit_quality(docs, labels, metadata=["n_chars"])
+    return _verdicts(with_quality(read_documents(spark, data_dir), model), GOOD_FROM)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked where 85% of their three-word shingles are shared."""
+    return near_duplicate_components(read_documents(spark, data_dir), 3, ChosenPath(similarity=0.85))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, at a cosine of 0.93 or more."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), CodeSearch(cosine=0.93))
+
+
+def without_repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without what earlier text already holds, and where in the original that was."""
+    cut = remove_repeated_paragraphs(read_documents(spark, data_dir).select("doc_id", "text"))
+    removed_chars = F.aggregate("removed", F.lit(0), lambda so_far, span: so_far + span["end"] - span["start"])
+    return cut.withColumn("removed_chars", removed_chars)
+
+
+def with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for personal data and secrets, and how many it got."""
+    return replace_personal_data(read_documents(spark, data_dir).select("doc_id", "text"), surrogate_key(spark))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the 2,048-token training sequences, with a checksum of its ids."""
     pieces = pack_documents(read_documents(spark, data_dir), END_OF_DOCUMENT)
