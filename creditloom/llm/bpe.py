@@ -14,11 +14,12 @@ import heapq
 import struct
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.llm.batches import Memo, computed
-from creditloom.llm.tokens import ID_TYPE, encode_by_halves, read_vocabulary
+from creditloom.llm.batches import Memo, computed, computed_in_bulk
+from creditloom.llm.tokens import ID_TYPE, TEXT_BYTES, encode_by_words, read_vocabulary
 from creditloom.runtime import broadcast_object
 
 # The split pattern of the byte-level vocabularies: contractions, words, numbers, other signs and white space.
@@ -35,13 +36,12 @@ class TreeCodec:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._matches = regex.compile(SPLIT_PATTERN).findall
-        self._words = Memo(lambda word: self._encode_matches(" " + word))
         self._subtrees = Memo(self._reduce, capacity=150_000)
         self._windows = Memo(self._merge, capacity=100_000)
 
-    def encode(self, text: str | None) -> bytes:
-        """The packed ids of a text; null counts as empty."""
-        return encode_by_halves(text or "", self._encode_words)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text; null counts as empty."""
+        return encode_by_words(texts, self._encode_words)
 
     def decode(self, ids: bytes | None) -> bytes | None:
         """The bytes that packed ids stand for, or None unless all of them are in the vocabulary."""
@@ -63,8 +63,8 @@ class TreeCodec:
             reach *= 2
         return left + right
 
-    def _encode_words(self, opening: str, words: list[str]) -> bytes:
-        return self._encode_matches(opening) + b"".join(map(self._words.__getitem__, words))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        return pa.array(map(self._encode_matches, words.to_numpy(zero_copy_only=False)), pa.binary())
 
     def _encode_matches(self, text: str) -> bytes:
         tokens: list[bytes] = []
@@ -123,7 +123,7 @@ class BytePairEncoding:
     def encode(self, rows: DataFrame, text: str = "text", output: str = "ids") -> DataFrame:
         """Add each whole text's ids, packed as in ``tokens``. Null and empty texts have none; no token is special."""
         ranks = self._ranks
-        return rows.withColumn(output, computed(lambda: TreeCodec(ranks()).encode, "binary", text))
+        return rows.withColumn(output, computed_in_bulk(lambda: TreeCodec(ranks()).encode, "binary", text, TEXT_BYTES))
 
     def decode(self, rows: DataFrame, ids: str = "ids", output: str = "decoded") -> DataFrame:
         """Add the bytes that the ids stand for. Null, cut-off or unknown ids give null."""

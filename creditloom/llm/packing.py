@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditloom.llm.batches import slices, table_of
-from creditloom.llm.tokens import ID_BYTES, ID_TYPE, CachingTokenizer, read_vocabulary
+from creditloom.llm.tokens import ID_BYTES, ID_TYPE, TEXT_BYTES, BulkTokenizer, read_vocabulary
 from creditloom.runtime import broadcast_object, staged
 
 _PLACED = pa.schema(
@@ -45,7 +45,7 @@ class Packing:
     capacity: int = 2048
     open_windows: int = 32
     max_padding: int = 8
-    fan_in: int = 256
+    fan_in: int = 16
 
     def __post_init__(self):
         if min(self.capacity, self.open_windows, self.max_padding + 1, self.fan_in - 1) < 1:
@@ -162,12 +162,12 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, packer = None, Packer(packing, 0, TaskContext.get().partitionId())
-        for part in (part for batch in batches for part in slices(batch)):
-            tokenizer = tokenizer or CachingTokenizer(definition())
-            for doc_id, text in zip(*part.to_pydict().values(), strict=True):
-                ids = tokenizer.encode(text) + ending
-                packer.add(Piece(doc_id, 0, len(ids) // ID_BYTES, ids))
-            yield from packer.take().to_batches()
+        for rows in (rows for batch in batches for rows in slices(batch, TEXT_BYTES)):
+            tokenizer = tokenizer or BulkTokenizer(definition())
+            for part in slices(rows.set_column(1, "ids", tokenizer.encode(rows["text"]))):
+                for doc_id, ids in zip(*part.to_pydict().values(), strict=True):
+                    packer.add(Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + ending))
+                yield from packer.take().to_batches()
         packer.close(as_leftovers=True)
         yield from packer.take().to_batches()
 

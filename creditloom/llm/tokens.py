@@ -5,21 +5,26 @@ That is the layout that training code maps into memory, and Spark moves it witho
 
 import json
 import os
-import re
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# A space before anything but white space always starts a match of the byte-level split pattern.
-# No token crosses it, so the two sides can be encoded apart.
-WORD_GAP = re.compile(r" (?=\S)")
-LEAF_CHARS = 1 << 16
-CACHED_WORDS = 500_000
+# How much text is searched for equal words at once. More saves encoding and costs memory.
+TEXT_BYTES = 48 << 20
+_WORDS_PER_CALL = 128
+
+# Classes of bytes. In UTF-8, white space beyond ASCII starts with one of the four bytes listed.
+_BYTES = np.arange(256)
+_NEVER_STARTS_SPACE = (_BYTES > ord(" ")) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_PUNCTUATION = np.isin(_BYTES, list(string.punctuation.encode()))
 
 
 def read_vocabulary(path: str | None, default_name: str) -> str:
@@ -29,55 +34,72 @@ def read_vocabulary(path: str | None, default_name: str) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], default_name)).read_text(encoding="utf-8")
 
 
-def encode_by_halves(text: str, encode_words: Callable[[str, list[str]], bytes]) -> bytes:
-    """Halve a text at word gaps until it is short. ``encode_words`` gets its opening and the words after gaps."""
-    if len(text) > LEAF_CHARS and (gap := WORD_GAP.search(text, len(text) // 2)):
-        return encode_by_halves(text[: gap.start()], encode_words) + encode_by_halves(text[gap.start() :], encode_words)
-    opening, *words = WORD_GAP.split(text)
-    return encode_words(opening, words)
+def _offsets_and_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    strings = strings.cast(pa.large_binary())
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+
+
+def _cut_at(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.Array.from_buffers(kind, len(offsets) - 1, [None, *map(pa.py_buffer, (offsets.astype(np.int32), data))])
 
 
-class CachingTokenizer:
-    """A ``tokenizers`` definition that treats the strings of special tokens as ordinary text.
+def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, null counting as empty. Each distinct word of the whole array is encoded only once.
 
-    Where the definition is plain byte-level BPE, a word is tokenised only the first time it is met.
+    Words end where every match of the byte-level split pattern must: at a space before anything but white space,
+    and at punctuation after a letter. No token crosses such a place, so the two sides can be encoded apart.
     """
+    borders, data = _offsets_and_bytes(texts.fill_null(""))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _NEVER_STARTS_SPACE[data[1:]]
+    is_cut[borders - 1] = False
+    is_cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
+    is_cut[borders] = True
+    cuts = np.flatnonzero(is_cut)
+    words = _cut_at(cuts, data, pa.string()).dictionary_encode()
+    offsets, ids = _offsets_and_bytes(encode_words(words.dictionary).take(words.indices))
+    return _cut_at(offsets[np.searchsorted(cuts, borders)], ids, pa.binary())
+
+
+class BulkTokenizer:
+    """A ``tokenizers`` definition that treats the strings of special tokens as ordinary text."""
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter = settings["pre_tokenizer"] or {}
-        self._by_word = (
+        self._plain_byte_level = (
             [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
             and not settings["normalizer"]
             and all(token["special"] for token in settings["added_tokens"])
         )
         vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a text; null counts as empty."""
-        return encode_by_halves(text or "", self._encode_words) if self._by_word else self._ids(text or "").tobytes()
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text; null counts as empty."""
+        if self._plain_byte_level:
+            return encode_by_words(texts, self._encode_words)
+        return pa.array([self._ids(text or "").tobytes() for text in texts.to_pylist()], pa.binary())
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
-
-    def _encode_words(self, opening: str, words: list[str]) -> bytes:
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list(set(words).difference(known))
-        ids = self._ids(" ".join([opening, *new]))
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in (opening, *new)]) - 1
-        cuts = (ID_BYTES * np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")).tolist()
-        packed = ids.tobytes()
-        known.update(zip(new, map(packed.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-        encoded = packed[: cuts[0]] + b"".join(map(known.__getitem__, words))
-        for position in np.flatnonzero(np.diff(word_ends) > 64):
-            del known[new[position]]
-        return encoded
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Tokenise long runs of words in one call each, then part the ids by the bytes that they stand for."""
+        offsets, data = _offsets_and_bytes(words)
+        starts = offsets[:-1]
+        second_bytes = data[np.minimum(starts + 1, offsets[1:] - 1)]
+        may_follow = (data[starts] == ord(" ")) & _NEVER_STARTS_SPACE[second_bytes]
+        may_follow[::_WORDS_PER_CALL] = False
+        runs = _cut_at(np.append(starts[~may_follow], len(data)), data, pa.string())
+        ids = np.concatenate([np.empty(0, ID_TYPE), *map(self._ids, runs.to_pylist())])
+        return _cut_at(ID_BYTES * np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right"), ids, pa.binary())
