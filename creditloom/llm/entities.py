@@ -10,8 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from creditloom.llm.frames import let
-
 # Common given names by script and gender. A name is replaced by another from its own list.
 GIVEN_NAMES = {
     ("Latin", "female"): "Alice Amina Ayesha Barbara Camille Carmen Claire Elizabeth Emily Emma Fatima Hannah Isabel "
@@ -34,6 +32,7 @@ _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
 _FULL_NAME = rf"(?=\p{{Lu}})(?:{TITLES}|{_GIVEN_NAME}) {_NAME_WORD}(?:[ -]{_NAME_WORD})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
+_SECRET_VALUE = rf"""(?=[^\s"']{{0,5}}{SYMBOL})[^\s"']{{5,}}[^\s"'.,;]"""
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
 
 
@@ -60,7 +59,7 @@ _BY_SHAPE = {
     ),
     "ipv4": Kind(rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     "ipv6": Kind(r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
-    "card": Kind(r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", head=r"\d", numeric=True),
+    "card": Kind(r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", head=r"\d", numeric=True),
     "national_id": Kind(r"\d{3}(?:-\d{2}-\d{4}|\d{2}-\d{7}-\d)", numeric=True),
     "phone": Kind(
         r"(?=[+(\d])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -69,7 +68,7 @@ _BY_SHAPE = {
         numeric=True,
     ),
     "access_key": Kind(rf"(?:{_KEY_PREFIX})[A-Za-z0-9][A-Za-z0-9_-]{{15,}}+", head=_KEY_PREFIX, cased=True),
-    "secret": Kind(rf"""{_SECRET_LABEL}(?=[^\s"']{{0,5}}{SYMBOL})[^\s"']{{5,}}[^\s"'.,;]""", _SECRET_LABEL, cased=True),
+    "secret": Kind(_SECRET_LABEL + _SECRET_VALUE, lead=_SECRET_LABEL, cased=True),
 }
 KINDS = _BY_SHAPE | {
     "given_name": Kind(_GIVEN_NAME, cased=True),
