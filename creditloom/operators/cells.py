@@ -78,19 +78,51 @@ def _widest_cut(points: np.ndarray, least: int) -> tuple[int, float] | tuple[Non
 
 
 def closest_in_cell(
-    visitors: np.ndarray, visitor_ids: np.ndarray, radius: np.ndarray, hosts: np.ndarray, host_ids: np.ndarray, k: int
+    visitors: np.ndarray,
+    visitor_ids: np.ndarray,
+    radius: np.ndarray,
+    hosts: np.ndarray,
+    host_ids: np.ndarray,
+    k: int,
+    leaf_rows: int,
 ) -> tuple[np.ndarray, ...]:
-    """Each visitor's k nearest other hosts within its radius, as visitor rows, distances and host ids."""
-    finds = []
-    for visitor, host in _shortlists(visitors, radius, hosts, k + 1):
-        others = visitor_ids[visitor] != host_ids[host]
-        visitor, host = visitor[others], host[others]
-        distance = np.sqrt(sum((visitors[visitor, axis] - hosts[host, axis]) ** 2 for axis in range(hosts.shape[1])))
-        order = np.lexsort((host_ids[host], distance, visitor))
-        place = np.arange(len(order)) - np.searchsorted(visitor, visitor)
-        best = order[place < k]
-        finds.append((visitor[best], distance[best], host_ids[host[best]]))
-    return tuple(map(np.concatenate, zip(*finds)))
+    """Each visitor's k nearest other hosts within its radius, as visitor rows, distances and host ids.
+
+    The cell is cut again into leaves of at most ``leaf_rows``. The visitor's own leaf narrows its radius, and
+    it is compared with no leaf beyond that.
+    """
+    tree = CellTree(hosts, least=k + 1, most=leaf_rows)
+    leaves, home, radius, finds = _rows_by_value(tree.locate(hosts)), tree.locate(visitors), radius.copy(), []
+    tree.enclose((leaf, hosts[rows].min(axis=0), hosts[rows].max(axis=0)) for leaf, rows in leaves.items())
+
+    def search(leaf: int, rows: np.ndarray) -> None:
+        for near, listed in _shortlists(visitors[rows], radius[rows], hosts[leaves[leaf]], k + 1):
+            others = visitor_ids[rows[near]] != host_ids[leaves[leaf][listed]]
+            visitor, host = rows[near[others]], leaves[leaf][listed[others]]
+            squares = sum((visitors[visitor, axis] - hosts[host, axis]) ** 2 for axis in range(hosts.shape[1]))
+            visitor, distance, host_id, place = _nearest(visitor, np.sqrt(squares), host_ids[host], k)
+            np.minimum.at(radius, visitor[place == k - 1], distance[place == k - 1])
+            finds.append((visitor, distance, host_id))
+
+    for leaf, rows in _rows_by_value(home).items():
+        search(leaf, rows)
+    for leaf, rows, _ in tree.within(visitors, radius):
+        search(leaf, rows[home[rows] != leaf])
+    return _nearest(*map(np.concatenate, zip(*finds)), k)[:3]
+
+
+def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    order = values.argsort(kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return dict(zip(distinct, np.split(order, starts[1:])))
+
+
+def _nearest(visitor: np.ndarray, distance: np.ndarray, host_id: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each visitor's k best finds, the smaller id first on ties, and their places from 0."""
+    order = np.lexsort((host_id, distance, visitor))
+    place = np.arange(len(order)) - np.searchsorted(visitor[order], visitor[order])
+    best = order[place < k]
+    return visitor[best], distance[best], host_id[best], place[place < k]
 
 
 def _shortlists(

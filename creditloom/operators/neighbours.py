@@ -7,15 +7,17 @@
 That is exact. The approximate search visits only cells within a fraction of the bound, and measures on
 a sample which fraction reaches the wanted recall. Skew is handled without losing anything: of many
 copies of one vector only k + 1 can ever be a neighbour, and a much-visited cell is shared among tasks.
+The steps are the same for any number of points; only ``recall`` decides between exact and approximate.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,9 +29,11 @@ from creditloom.runtime import broadcast_object, checkpointed
 
 CELL_ROWS = 1_024
 VISITORS_PER_TASK = 10_000
+HOSTS_PER_TASK = 100_000
 
 # The sample that cells are cut from holds about this many numbers at most (64 MB). That also bounds the
-# number of cells, and with it everything that is broadcast here. Beyond it, cells grow instead.
+# number of cells, and with it everything that is broadcast here. Cells that this leaves larger are dealt into
+# slices that fit a task, and each task cuts its slice into leaves of the usual size.
 MAX_SAMPLE_VALUES = 2**23
 
 # Points searched exactly in order to tune an approximate search.
@@ -47,55 +51,56 @@ def nearest_neighbours(points: DataFrame, k: int, recall: float = 1.0, cell_rows
     below 1 lets about the remaining share of neighbours be farther than the true k-th.
     """
     points = points.select("group_id", "point_id", "vector", F.lit(np.inf).alias("radius"))
-    sizes = points.groupBy("group_id").agg(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
-    crowded = sizes.where(F.col("rows") > cell_rows).collect()
-    if not crowded:
-        placed = points.withColumns({"cell": F.lit(0), "part": F.lit(0)})
-        found = _search_parts(placed, placed, k).select("point_id", F.posexplode("found").alias("closer", "find"))
-        rank = (F.col("closer") + 1).alias("neighbour_rank")
-        return found.select("point_id", rank, "find.neighbour_id", "find.distance")
-
-    cells = _Cells(points, crowded, k, cell_rows)
-    at_home = cells.search_at_home(points)
+    cells = _Cells(points, k, cell_rows)
+    at_home = cells.search_at_home()
     reach = 1.0 if recall == 1 else cells.reach_for(recall, at_home)
     return cells.search_around(at_home, reach).drop("reach")
 
 
 class _Cells:
-    """The ``hosts``, all points that can be a neighbour, placed in cells. A group that is not crowded is one cell."""
+    """The ``points`` placed in cells, and among them the ``hosts``: all that can be a neighbour.
 
-    def __init__(self, points: DataFrame, crowded: Sequence[Row], k: int, cell_rows: int) -> None:
-        self.spark, self.k = points.sparkSession, k
-        self.crowd_rows = sum(group.rows for group in crowded)
-        self.in_crowd = F.col("group_id").isin([group.group_id for group in crowded])
+    A group so small that the sample misses it has no tree and is the one cell 0.
+    """
+
+    def __init__(self, points: DataFrame, k: int, cell_rows: int) -> None:
+        self.spark, self.k, self.cell_rows = points.sparkSession, k, cell_rows
         copy_no = F.row_number().over(Window.partitionBy("group_id", "vector").orderBy("point_id"))
         hosts = checkpointed(points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
+        self.rows, values = (total or 1 for total in points.agg(F.count("*"), F.sum(F.size("vector"))).first())
 
-        # Every cell gets at least k + 1 sampled points, so a point always has k others at home.
+        # Every cell gets at least k + 1 sampled points, so a point finds k others at home if its group has them.
         sampled_per_cell = 4 * (k + 1)
-        share = min(sampled_per_cell / cell_rows, MAX_SAMPLE_VALUES / (self.crowd_rows * crowded[0].width))
-        sample = hosts.where(self.in_crowd & (uniform(0, "cells", "point_id") < share)).toArrow().sort_by("point_id")
+        share = min(sampled_per_cell / cell_rows, MAX_SAMPLE_VALUES / values)
+        sample = hosts.where(uniform(0, "cells", "point_id") < share).toArrow().sort_by("point_id")
         self.trees = {
             group: CellTree(vectors, least=k + 1, most=sampled_per_cell)
             for group, _, vectors in _by_group(sample["group_id"], sample["vector"])
         }
-        self.part_rows = max(VISITORS_PER_TASK, sampled_per_cell / share)
-        self.hosts = checkpointed(hosts.withColumn("cell", self._home_cell()))
+        self.slices = math.ceil(sampled_per_cell / share / HOSTS_PER_TASK)
+        self.part_rows = max(VISITORS_PER_TASK * self.slices, sampled_per_cell / share)
+        home = {"cell": self._home_cell(), "slice": choice(F.lit(self.slices), 0, "slice", "point_id").cast("int")}
+        self.points, self.hosts = points.withColumns(home), checkpointed(hosts.withColumns(home))
 
         corners = Summarizer.metrics("min", "max").summary(array_to_vector("vector")).alias("corners")
-        boxes = self.hosts.where(self.in_crowd).groupBy(*_CELL).agg(corners).collect()
+        boxes = self.hosts.groupBy(*_CELL).agg(corners).collect()
         for group, tree in self.trees.items():
             tree.enclose((cell, lo.toArray(), hi.toArray()) for owner, cell, (lo, hi) in boxes if owner == group)
 
-    def search_at_home(self, points: DataFrame) -> DataFrame:
-        """Add what is ``found`` in each point's own cell, and narrow its ``radius`` to the farthest of those."""
-        searched = self._search(checkpointed(points.withColumn("cell", self._home_cell())))
-        return checkpointed(searched.withColumn("radius", F.try_element_at("found", F.lit(-1))["distance"]))
+    def search_at_home(self) -> DataFrame:
+        """Add what is ``found`` in each point's own cell and slice, and narrow its ``radius`` to the k-th of those."""
+        kth_distance = F.get("found", self.k - 1)["distance"]
+        return checkpointed(self._search(self.points).withColumn("radius", F.coalesce(kth_distance, "radius")))
 
     def search_around(self, at_home: DataFrame, reach: float) -> DataFrame:
         """Visit the cells within ``reach`` times each radius and rank all finds, noting the reach that each needed."""
-        routed = checkpointed(at_home.drop("found").withColumn("stops", self._other_cells(reach)))
-        visits = self._search(routed.select("group_id", "point_id", "vector", "radius", F.inline("stops")))
+        stops = at_home.select("*", self._cells_within(reach).alias("stops"), F.struct("cell", "slice").alias("home"))
+        routed = (
+            stops.select("group_id", "point_id", "vector", "radius", "home", F.inline_outer("stops"))
+            .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(self.slices - 1))))
+            .where(F.col("cell").isNotNull() & (F.struct("cell", "slice") != F.col("home")))
+        )
+        visits = self._search(checkpointed(routed.drop("home")))
         away = visits.select("point_id", F.inline("found"), ratio_or_zero("gap", "radius").alias("reach"))
         finds = at_home.select("point_id", F.inline("found"), F.lit(0.0).alias("reach")).unionByName(away)
         rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
@@ -103,21 +108,20 @@ class _Cells:
         return ranked.where(F.col("neighbour_rank") <= self.k)
 
     def reach_for(self, recall: float, at_home: DataFrame) -> float:
-        """The reach that finds the given share of a sample's true neighbours. With few points, exact is cheaper."""
-        if self.crowd_rows <= 2 * CALIBRATION_POINTS:
-            return 1.0
-        drawn = uniform(0, "calibration", "point_id") < CALIBRATION_POINTS / self.crowd_rows
-        exact = self.search_around(at_home.where(self.in_crowd & drawn), reach=1.0)
-        return exact.agg(F.percentile_approx("reach", recall)).first()[0]
+        """The reach that finds the given share of a sample's true neighbours."""
+        drawn = uniform(0, "calibration", "point_id") < CALIBRATION_POINTS / self.rows
+        exact = self.search_around(at_home.where(drawn), reach=1.0)
+        return exact.agg(F.coalesce(F.percentile_approx("reach", recall), F.lit(1.0))).first()[0]
 
     def _search(self, visitors: DataFrame) -> DataFrame:
-        """Search every visitor's cell, splitting a cell's visitors into parts that each get a copy of its hosts."""
+        """Search every visitor's slice, splitting its visitors into parts that each get a copy of its hosts."""
         load = F.broadcast(visitors.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.part_rows).alias("parts")))
         parts = F.col("parts")
         return _search_parts(
             visitors.join(load, _CELL).withColumn("part", choice(parts, 0, "part", "point_id")).drop("parts"),
             self.hosts.join(load, _CELL).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))),
             self.k,
+            self.cell_rows,
         )
 
     def _home_cell(self) -> Column:
@@ -133,40 +137,43 @@ class _Cells:
 
         return home_cell("group_id", "vector")
 
-    def _other_cells(self, reach: float) -> Column:
+    def _cells_within(self, reach: float) -> Column:
         fetch_trees = broadcast_object(self.spark, self.trees)
 
         @F.arrow_udf("array<struct<cell bigint, gap double>>")
-        def other_cells(groups: pa.Array, vectors: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
-            trees, radius = fetch_trees(), radii.to_numpy(zero_copy_only=False) * reach
+        def cells_within(groups: pa.Array, vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            trees, radius = fetch_trees(), radii.to_numpy(zero_copy_only=False)
             stops = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
             for group, rows, points in _by_group(groups, vectors):
-                if group in trees:
-                    reached = trees[group].within(points, radius[rows])
-                    stops += [(rows[near], np.full(len(near), cell), gaps) for cell, near, gaps in reached]
+                only_cell = [(0, np.arange(len(rows)), np.zeros(len(rows)))]
+                reached = trees[group].within(points, radius[rows]) if group in trees else only_cell
+                stops += [(rows[near], np.full(len(near), cell), gaps) for cell, near, gaps in reached]
             row, cell, gap = map(np.concatenate, zip(*stops))
-            away = cell != homes.to_numpy()[row]
-            return _lists_per_row(len(groups), row[away], cell=cell[away], gap=gap[away])
+            return _lists_per_row(len(groups), row, cell=cell, gap=gap)
 
-        return other_cells("group_id", "vector", "cell", "radius")
+        radius = F.when(F.col("radius") < np.inf, F.col("radius") * reach).otherwise(np.inf)
+        return cells_within("group_id", "vector", radius)
 
 
-def _search_parts(visitors: DataFrame, hosts: DataFrame, k: int) -> DataFrame:
-    """Add ``found``: up to k hosts of the same cell and part within the visitor's radius, nearest first."""
+def _search_parts(visitors: DataFrame, hosts: DataFrame, k: int, leaf_rows: int) -> DataFrame:
+    """Add ``found``: up to k hosts of the same slice and part within the visitor's radius, nearest first."""
 
     def search(visiting: pa.Table, hosting: pa.Table) -> pa.Table:
-        row, distance, neighbour_id = closest_in_cell(
-            visitors=to_matrix(visiting["vector"]),
-            visitor_ids=visiting["point_id"].to_numpy(),
-            radius=visiting["radius"].to_numpy(),
-            hosts=to_matrix(hosting["host_vector"]),
-            host_ids=hosting["host_point_id"].to_numpy(),
-            k=k,
-        )
+        row, distance, neighbour_id = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        if visiting.num_rows and hosting.num_rows:
+            row, distance, neighbour_id = closest_in_cell(
+                visitors=to_matrix(visiting["vector"]),
+                visitor_ids=visiting["point_id"].to_numpy(),
+                radius=visiting["radius"].to_numpy(),
+                hosts=to_matrix(hosting["host_vector"]),
+                host_ids=hosting["host_point_id"].to_numpy(),
+                k=k,
+                leaf_rows=leaf_rows,
+            )
         found = _lists_per_row(visiting.num_rows, row, distance=distance, neighbour_id=neighbour_id)
         return visiting.append_column("found", found)
 
-    keys = [*_CELL, "part"]
+    keys = [*_CELL, "slice", "part"]
     renamed = hosts.select(*[F.col(name).alias(f"host_{name}") for name in (*keys, "point_id", "vector")])
     together = visitors.groupBy(*keys).cogroup(renamed.groupBy(*renamed.columns[: len(keys)]))
     added = StructType.fromDDL("found array<struct<distance double, neighbour_id bigint>>")

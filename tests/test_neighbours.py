@@ -69,6 +69,14 @@ def test_neighbours_stay_within_groups_of_any_size(spark, cell_rows):
     assert list(found.itertuples(index=False)) == brute_force(vectors, groups)
 
 
+@pytest.mark.parametrize("points", [heavy_tails, a_third_are_copies])
+def test_cells_that_outgrow_the_sample_are_sliced_and_cut_again(spark, monkeypatch, points):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", 300)
+    monkeypatch.setattr(neighbours, "HOSTS_PER_TASK", 150)
+    vectors, groups = points(np.random.default_rng(0)), np.repeat([0, 1, 2], [1_490, 7, 3])
+    assert list(search(spark, vectors, groups, cell_rows=25).itertuples(index=False)) == brute_force(vectors, groups)
+
+
 def test_the_approximate_search_reaches_its_recall_even_without_structure(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CALIBRATION_POINTS", 500)
     vectors = np.random.default_rng(2).random((3_000, 20))
