@@ -4,24 +4,24 @@ The layout and the bounds are learned once and then frozen, so that rows scored
 same inputs in the same order, whatever levels and values they hold.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
 from creditloom.functions.numbers import nan_to_null, zero_filled
+from creditloom.operators.ordering import with_rank
 from creditloom.operators.profiling import level_counts
-from creditloom.operators.tables import require_columns, stacked
+from creditloom.operators.tables import broadcast_if_small, require_columns, stacked
 from creditloom.sources.tables import small_table
 
 INPUT_SCHEMA = "source_column string, level_value string, lo double, hi double"
 
-# A column with more levels than this is an identifier, not a category.
-MAX_LEVELS = 10_000
-
 INPUT_FINDINGS = ("missing", "unseen", "below_range", "above_range")
 
 
@@ -49,6 +49,19 @@ class ModelInput:
         return raw if (self.lo, self.hi) == (0.0, 1.0) else (raw - self.lo) / (self.hi - self.lo or 1.0)
 
 
+def _flagged_column(entry: ModelInput) -> str | None:
+    """The nominal column of an input that is a plain 0/1 flag."""
+    return entry.source_column if entry.level_value is not None and (entry.lo, entry.hi) == (0.0, 1.0) else None
+
+
+def _flags(column: str, levels: Sequence[str]) -> Column:
+    """One flag per level, set at the index of the column's value. The expression is as small for any number."""
+    listed = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    index = F.coalesce(F.array_position(listed, F.col(column)), F.lit(0)).cast("int")
+    runs = (0.0, index - 1), (1.0, F.least(index, F.lit(1))), (0.0, len(levels) - index)
+    return F.concat(*[F.array_repeat(F.lit(flag), length) for flag, length in runs])
+
+
 @dataclass(frozen=True)
 class Preparation:
     """A model's inputs, in order."""
@@ -70,7 +83,11 @@ class Preparation:
 
     @cached_property
     def _vector(self) -> Column:
-        return F.array(*[entry.value() for entry in self.inputs]).cast("array<double>")
+        parts = [
+            _flags(column, [entry.level_value for entry in run]) if column else F.array(*map(ModelInput.value, run))
+            for column, run in groupby(self.inputs, _flagged_column)
+        ]
+        return F.concat(F.array().cast("array<double>"), *parts)
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the inputs as one ``VECTOR`` column."""
@@ -96,21 +113,33 @@ def learn_bounds(rows: DataFrame, columns: Sequence[str]) -> tuple[ModelInput, .
 
 
 def learn_levels(rows: DataFrame, columns: Sequence[str]) -> tuple[ModelInput, ...]:
-    """An indicator for every non-null value of each column, in name order."""
+    """An indicator for every non-null value of each column, in name order, for a model that has a weight for each."""
     if not columns:
         return ()
-    levels = level_counts(rows, columns).take(MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(columns)} hold over {MAX_LEVELS:,} levels, too many to one-hot encode.")
-    indicators = (ModelInput(level.column_name, level.level_value) for level in levels)
+    indicators = (ModelInput(level.column_name, level.level_value) for level in level_counts(rows, columns).collect())
     return tuple(sorted(indicators, key=lambda indicator: indicator.name))
 
 
-def indicator_rows(rows: DataFrame, key: str, indicators: Preparation) -> DataFrame:
-    """A one-hot encoding in long form: one ``flag`` per row and ``indicator_name``."""
-    flags = indicators.apply(rows).select(key, F.posexplode(VECTOR).alias("position", "flag"))
-    names = F.lit(indicators.names).cast("array<string>")
-    return flags.select(key, names[F.col("position")].alias("indicator_name"), F.col("flag").cast("int"))
+def level_table(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """What ``learn_levels`` finds, in the form of ``Preparation.as_table``, without ever leaving Spark."""
+    named = level_counts(rows, columns).withColumn("name", F.concat_ws("_", "column_name", "level_value"))
+    return with_rank(named, [], ["name", "column_name"], "rank").select(
+        (F.col("rank") - 1).cast("int").alias("position"),
+        F.col("column_name").alias("source_column"),
+        "level_value",
+        F.lit(0.0).alias("lo"),
+        F.lit(1.0).alias("hi"),
+    )
+
+
+def indicator_rows(rows: DataFrame, key: str, columns: Sequence[str], levels: DataFrame) -> DataFrame:
+    """A one-hot encoding by a ``level_table``, in long form: one ``flag`` per row and ``indicator_name``."""
+    values = rows.unpivot(key, list(columns), "source_column", "value")
+    return values.join(broadcast_if_small(levels), "source_column").select(
+        key,
+        F.concat_ws("_", "source_column", "level_value").alias("indicator_name"),
+        F.col("value").eqNullSafe(F.col("level_value")).cast("int").alias("flag"),
+    )
 
 
 def _findings(name: str, entries: Sequence[ModelInput]) -> dict[str, object]:

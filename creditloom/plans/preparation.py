@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import BASELINE_FEATURES, NOMINAL_FEATURES, NUMERIC_CANDIDATES, NUMERIC_FEATURES
 from creditloom.operators import scaling
-from creditloom.operators.preparation import Preparation, indicator_rows, learn_bounds, learn_levels
+from creditloom.operators.preparation import Preparation, indicator_rows, learn_bounds, level_table
 from creditloom.plans.inputs import baseline_rows, labelled_customers
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import read_table
@@ -17,9 +17,9 @@ TENURE_BINS = {"relationship": 3, "account_op_age": 2, "now_age": 2}
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the nominal levels of labelled customers, then encode the whole base with them."""
-    levels = Preparation(learn_levels(labelled_customers(spark, data_dir), NOMINAL_FEATURES))
-    Outputs(spark, output_dir).table("levels", levels.as_table(spark))
-    return indicator_rows(read_table(spark, data_dir, "customer_extract"), "row_id", levels)
+    learned = level_table(labelled_customers(spark, data_dir), NOMINAL_FEATURES)
+    levels = Outputs(spark, output_dir).table("levels", learned)
+    return indicator_rows(read_table(spark, data_dir, "customer_extract"), "row_id", NOMINAL_FEATURES, levels)
 
 
 def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
