@@ -26,6 +26,7 @@ from creditloom.plans import (
     training,
 )
 from creditloom.runtime import build_session
+from creditloom.settings import Settings
 from creditloom.sources.database import Connection
 from creditloom.sources.outputs import Outputs
 from creditloom.streaming import jobs as streams
@@ -49,8 +50,22 @@ _JOB_MODULES = (
     streams,
 )
 
-# How a job's keyword option is read, by its annotation. Options of other types are for Python callers.
-_OPTION_TYPES = {int: int, str: str, str | None: str, date: date.fromisoformat, DataFrame | None: str}
+
+def _settings(text: str) -> Settings:
+    return Settings(**json.loads(text))
+
+
+# How a job's keyword option is read and described, by its annotation. Other types are for Python callers.
+_OPTIONS = {
+    int: {"type": int, "help": "default: %(default)s"},
+    str: {"help": "default: %(default)s"},
+    str | None: {},
+    bool: {"action": "store_true"},
+    # A scheduled run must say which day it is for.
+    date | None: {"type": date.fromisoformat, "required": True, "help": "YYYY-MM-DD"},
+    DataFrame | None: {"help": "path of a Parquet table, such as another job's result"},
+    Settings: {"type": _settings, "help": "JSON object that changes some of %(default)s"},
+}
 
 
 def all_jobs() -> dict[str, Job]:
@@ -78,16 +93,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument("--data", dest="data_dir", required=True, help="folder that holds the input")
     parser.add_argument("--output", dest="output_dir", required=True, help="folder for the result and the reports")
     for name, option in parameters.items():
-        if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTION_TYPES:
-            # A scheduled run must say which day it is for.
-            dated = option.annotation is date
-            parser.add_argument(
-                "--" + name.replace("_", "-"),
-                type=_OPTION_TYPES[option.annotation],
-                default=option.default,
-                required=dated,
-                help="YYYY-MM-DD" if dated else "default: %(default)s",
-            )
+        if option.kind is option.KEYWORD_ONLY and option.annotation in _OPTIONS:
+            parser.add_argument("--" + name.replace("_", "-"), default=option.default, **_OPTIONS[option.annotation])
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> dict[str, object]:
@@ -104,9 +111,11 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> dict[str, object]
 
 def run(spark: SparkSession, job: Job, output_dir: str, **options: object) -> DataFrame:
     """Run a job and store what it returns as ``result`` in the output folder."""
-    if options.get("policy"):
-        options["policy"] = spark.read.parquet(options["policy"])
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    for name, path in options.items():
+        if path and parameters[name].annotation == DataFrame | None:
+            options[name] = spark.read.parquet(path)
+    if "output_dir" in parameters:
         options["output_dir"] = output_dir
     return Outputs(spark, output_dir).table("result", job(spark, **options))
 

@@ -72,6 +72,14 @@ BASELINE_FEATURES = (
     "age",
 )
 
+# The columns of the two delivered tables that are not text, apart from their keys.
+EXTRACT_TYPES = dict.fromkeys(NUMERIC_CANDIDATES, "double") | dict.fromkeys(HOLDING_FEATURES, "int")
+BASELINE_TYPES = (
+    dict.fromkeys((*BASELINE_FEATURES, "defaulter_code"), "int")
+    | dict.fromkeys(("mth_basic_salary", "avg_bal", "total_transaction_amt"), "double")
+    | {"card_limit": "bigint"}
+)
+
 # The values of a ``defaulter`` column and the ``label`` that models see for each.
 LABEL_CODES = {"No": 0, "Yes": 1}
 

@@ -35,6 +35,12 @@ def element_sum(vector: Column | str) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda total, element: total + element)
 
 
+def linear(vector: Column | str, coefficients: Sequence[float]) -> Column:
+    """A vector's elements times their coefficients, plus the last coefficient as intercept."""
+    *weights, intercept = coefficients
+    return element_sum(F.zip_with(vector, constant(weights), lambda value, weight: value * weight)) + float(intercept)
+
+
 def squared_distance(left: Column | str, right: Column | str) -> Column:
     """The squared Euclidean distance between two vectors."""
     return element_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))

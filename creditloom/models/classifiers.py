@@ -1,14 +1,17 @@
 """The candidate classifiers. Each is a function from a training set to a fitted ``Scorer``."""
 
-from collections.abc import Callable, Mapping
+import logging
+import math
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.ml import Estimator, Model, Pipeline
-from pyspark.ml.classification import GBTClassifier, LinearSVC, MultilayerPerceptronClassifier
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
 from creditloom.functions.codes import predicted_status
@@ -16,15 +19,18 @@ from creditloom.functions.numbers import added
 from creditloom.models.booster import Booster
 from creditloom.models.forest import Forest
 from creditloom.models.logistic import LogisticProblem
+from creditloom.models.margin import MarginModel
 from creditloom.models.network import Network
 from creditloom.models.training_set import TrainingSet
+from creditloom.runtime import checkpointed
 
-HIDDEN_UNITS = (25, 5)
-NETWORK_SEED = 125
+log = logging.getLogger(__name__)
 
-# MLlib's perceptron has no penalty, so stopping early is what keeps it from memorising the synthetic
-# defaulters. With many more passes, hold-out AUC falls and nearly all scores end up at 0 or 1.
-NETWORK_PASSES = 20
+# The network is judged after every few passes, and stops once its validation loss has not fallen by the
+# least gain for as many passes as its patience lasts.
+PASSES_PER_STEP = 5
+PATIENCE = 10
+LEAST_GAIN = 1e-3
 
 
 class Scorer(Protocol):
@@ -40,11 +46,15 @@ Trainer = Callable[[TrainingSet], Scorer]
 
 @dataclass(frozen=True, eq=False)
 class MllibScorer:
-    """An MLlib model and the expression that reads a score from its output columns."""
+    """An MLlib model and the expression that reads a score from its output columns.
+
+    ``passes`` is where an early stop ended the fit.
+    """
 
     model: Model
     output: Column
     cutoff: float = 0.5
+    passes: int | None = None
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
         featured = rows.withColumn("features", array_to_vector(VECTOR))
@@ -67,24 +77,60 @@ def fit_weighted_logistic(training: TrainingSet) -> Network:
     return LogisticProblem(training.rows, training.width, class_weights=weights).network()
 
 
-def fit_network(training: TrainingSet, passes: int = NETWORK_PASSES) -> MllibScorer:
-    """The production model: a perceptron with hidden layers of 25 and 5 units.
+def _network_steps(training: TrainingSet) -> Iterator[MllibScorer]:
+    """The network after every further ``PASSES_PER_STEP`` passes.
 
     Min-max scaling leaves heavy-tailed amounts bunched near 0, where L-BFGS makes slow progress. So the
     fit runs on z-scores, which ``Network.from_mllib`` folds back into the first layer.
     """
-    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="z_scores")
+    rows, settings, passes = training.features(), training.settings, 0
+    scaler = StandardScaler(withMean=True, inputCol="features", outputCol="z_scores").fit(rows)
     perceptron = MultilayerPerceptronClassifier(
-        featuresCol="z_scores", layers=[training.width, *HIDDEN_UNITS, 2], seed=NETWORK_SEED, maxIter=passes
+        featuresCol="z_scores",
+        layers=[training.width, *settings.hidden_units, 2],
+        seed=settings.network_seed,
+        maxIter=PASSES_PER_STEP,
     )
-    return fit_mllib(Pipeline(stages=[scaler, perceptron]), training)
+    while True:
+        fitted, passes = perceptron.fit(scaler.transform(rows)), passes + PASSES_PER_STEP
+        yield MllibScorer(PipelineModel([scaler, fitted]), vector_to_array("probability")[1], passes=passes)
+        perceptron.setInitialWeights(fitted.weights)
+
+
+def balanced_log_loss(scorer: Scorer, rows: DataFrame) -> float:
+    """The mean log loss of prepared rows, with both classes counting equally; 0 without rows."""
+    chance_of_truth = F.greatest(F.abs(1 - F.col("label") - F.col("score")), F.lit(1e-15))
+    per_class = scorer.score(rows, "score").groupBy("label").agg(F.avg(-F.log(chance_of_truth))).collect()
+    return sum(loss / len(per_class) for _, loss in per_class)
+
+
+def stopping_point(training: TrainingSet) -> int:
+    """After how many passes a network that never sees the validation people does best on them."""
+    trial, best, least = training.without_validation(), PASSES_PER_STEP, math.inf
+    if not all(trial.counts):
+        log.warning("Too few people to validate the network on; it stops after %d passes.", best)
+        return best
+    validation = checkpointed(training.preparation.apply(training.validation).select("label", VECTOR))
+    for network in _network_steps(trial):
+        if (loss := balanced_log_loss(network, validation)) < least - LEAST_GAIN:
+            best, least = network.passes, loss
+        elif network.passes >= best + PATIENCE:
+            log.info("The network stops after %d passes, at a validation loss of %.4f.", best, least)
+            return best
+
+
+def fit_network(training: TrainingSet) -> MllibScorer:
+    """The production model: a perceptron fitted on all the rows, up to its ``stopping_point``.
+
+    MLlib's perceptron has no penalty, so stopping early is what keeps it from memorising synthetic defaulters.
+    """
+    passes = stopping_point(training)
+    return next(network for network in _network_steps(training) if network.passes == passes)
 
 
-def fit_linear_svm(training: TrainingSet) -> MllibScorer:
+def fit_linear_svm(training: TrainingSet) -> MarginModel:
     """Least summed hinge loss plus half the squared coefficients. The score is a signed margin."""
-    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-    machine = LinearSVC(regParam=1 / training.counts.total, standardization=False, tol=1e-4)
-    return MllibScorer(machine.fit(training.features()), vector_to_array("rawPrediction")[1], cutoff=0.0)
+    return MarginModel.fit(training)
 
 
 def fit_random_forest(training: TrainingSet, trees: int = 1_000, depth: int = 10) -> Forest:

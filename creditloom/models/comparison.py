@@ -1,6 +1,7 @@
 """Judging models on rows that they have not seen: hold-out reports and cross-validation."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,15 +11,16 @@ from creditloom.columns import MODEL
 from creditloom.models.classifiers import Scorer, Trainer, predict
 from creditloom.models.training_set import TrainingSet, balanced_training_set
 from creditloom.operators import metrics, roc
-from creditloom.operators.sampling import fits_at_once
+from creditloom.operators.sampling import FitBudget
 from creditloom.operators.tables import fill_grid
-from creditloom.runtime import checkpointed, run_together
+from creditloom.runtime import checkpointed
+from creditloom.settings import Settings
 
 
 def fit_all(trainers: Mapping[str, Trainer], training: TrainingSet) -> dict[str, Scorer]:
-    """Fit several models side by side, so that one fills the cluster while another waits between passes."""
+    """Fit several models, side by side as far as their budget allows."""
     fits = [partial(trainer, training) for trainer in trainers.values()]
-    return dict(zip(trainers, run_together(training.rows.sparkSession, fits)))
+    return dict(zip(trainers, training.budget.run(fits)))
 
 
 def predictions_per_model(scorers: Mapping[str, Scorer], prepared: DataFrame, carried: Sequence[str]) -> DataFrame:
@@ -46,19 +48,21 @@ def full_reports(predictions: DataFrame, score: str) -> dict[str, DataFrame]:
     return label_reports(predictions) | {"roc_curve": roc.roc_curve(steps, MODEL), "roc_auc": roc.roc_auc(steps, MODEL)}
 
 
-def out_of_fold_predictions(folded: DataFrame, trainers: Mapping[str, Trainer], folds: int) -> DataFrame:
+def out_of_fold_predictions(
+    folded: DataFrame, trainers: Mapping[str, Trainer], folds: int, settings: Settings
+) -> DataFrame:
     """Predict each fold with models whose preparation, balancing and fit saw only the other folds."""
+    balanced_rows = 2 * folded.count()
+    budget = FitBudget(folded.sparkSession, balanced_rows)
 
     def predict_fold(fold: int) -> DataFrame:
         in_fold = F.col("fold_idx") == fold
-        training = balanced_training_set(folded.where(~in_fold))
+        training = replace(balanced_training_set(folded.where(~in_fold), settings=settings), budget=budget)
         scorers = fit_all(trainers, training)
         held_out = training.preparation.apply(folded.where(in_fold))
         return checkpointed(predictions_per_model(scorers, held_out, ["fold_idx", "row_id", "label"]))
 
-    spark, per_fold = folded.sparkSession, [partial(predict_fold, fold) for fold in range(folds)]
-    balanced_rows = 2 * folded.count()
-    return reduce(DataFrame.unionByName, run_together(spark, per_fold, fits_at_once(spark, balanced_rows)))
+    return reduce(DataFrame.unionByName, budget.run([partial(predict_fold, fold) for fold in range(folds)]))
 
 
 def fold_scores(predictions: DataFrame, folds: int) -> DataFrame:

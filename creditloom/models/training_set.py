@@ -1,27 +1,38 @@
 """Training sets. Everything fitted here sees train rows only, so nothing leaks from a hold-out."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
-from creditloom.operators.oversampling import kmeans_smote, rows_to_add
+from creditloom.functions.draws import uniform
+from creditloom.operators.oversampling import real_samples, rows_to_add
 from creditloom.operators.preparation import ModelInput, Preparation, learn_bounds, learn_levels
-from creditloom.operators.sampling import ClassCounts, laid_out_for_fitting
+from creditloom.operators.sampling import ClassCounts, FitBudget, laid_out_for_fitting
+from creditloom.settings import STANDARD, Settings
 
 SAMPLE_KEY = ("synthetic", "sample_no")
 
+# The share of train people on whom a fit can judge when to stop.
+VALIDATION_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Stored ``rows`` with a ``label`` and a ``VECTOR``, and the preparation that made them."""
+    """Stored ``rows`` with a ``label`` and a ``VECTOR``, and the preparation that made them.
+
+    ``validation`` holds the raw rows of some of the same people; ``without_validation`` sets them aside.
+    """
 
     preparation: Preparation
     rows: DataFrame
     counts: ClassCounts
+    validation: DataFrame
+    budget: FitBudget
+    settings: Settings = STANDARD
 
     @property
     def width(self) -> int:
@@ -37,14 +48,30 @@ class TrainingSet:
         if not kept:
             raise ValueError("A model needs at least one input.")
         rows = self.rows.withColumn(VECTOR, F.array(*[F.col(VECTOR)[at] for at in kept]))
-        return TrainingSet(Preparation(tuple(kept.values())), rows, self.counts)
+        return replace(self, preparation=Preparation(tuple(kept.values())), rows=rows)
+
+    def without_validation(self) -> "TrainingSet":
+        """What is left without the validation people and without every synthetic row that was made from one."""
+        rows = self.rows
+        for origin in (F.coalesce("parent_id", "sample_no"), F.coalesce("neighbour_id", "sample_no")):
+            rows = rows.join(self.validation.select("row_id"), origin == F.col("row_id"), "anti")
+        rows = laid_out_for_fitting(rows, self.counts.total, SAMPLE_KEY)
+        return replace(self, rows=rows, counts=ClassCounts.of(rows))
+
+
+def _training_set(
+    train: DataFrame, preparation: Preparation, samples: DataFrame, counts: ClassCounts, settings: Settings
+) -> TrainingSet:
+    kept = samples.select(*SAMPLE_KEY, "parent_id", "neighbour_id", "label", VECTOR)
+    rows = laid_out_for_fitting(kept, counts.total, SAMPLE_KEY)
+    validation = train.where(uniform(settings.seed, "validation", "id_number") < VALIDATION_SHARE)
+    return TrainingSet(preparation, rows, counts, validation, FitBudget(train.sparkSession, counts.total), settings)
 
 
 def plain_training_set(labelled: DataFrame, preparation: Preparation) -> TrainingSet:
     """The labelled rows as they are, prepared but not balanced."""
-    counts = ClassCounts.of(labelled)
-    prepared = preparation.apply(labelled).select("row_id", "label", VECTOR)
-    return TrainingSet(preparation, laid_out_for_fitting(prepared, counts.total, ["row_id"]), counts)
+    samples = real_samples(preparation.apply(labelled), "row_id")
+    return _training_set(labelled, preparation, samples, ClassCounts.of(labelled), STANDARD)
 
 
 def balanced_training_set(
@@ -52,15 +79,15 @@ def balanced_training_set(
     numeric: Sequence[str] = NUMERIC_FEATURES,
     nominal: Sequence[str] = NOMINAL_FEATURES,
     indicators: tuple[ModelInput, ...] | None = None,
+    settings: Settings = STANDARD,
 ) -> TrainingSet:
     """Learn the preparation from ``train`` rows, apply it and balance the result by k-means SMOTE.
 
-    The rows have a unique ``row_id`` and a ``label``. ``indicators`` fixes the nominal levels in
-    advance, for a given list of candidates or of selected inputs.
+    The rows have a unique ``row_id``, an ``id_number`` and a ``label``. ``indicators`` fixes the nominal
+    levels in advance, for a given list of candidates or of selected inputs.
     """
     real = ClassCounts.of(train).require_both()
     levels = learn_levels(train, nominal) if indicators is None else indicators
     preparation = Preparation(learn_bounds(train, numeric) + levels)
-    balanced = kmeans_smote(preparation.apply(train), "row_id", real).select(*SAMPLE_KEY, "label", VECTOR)
     counts = ClassCounts(real.goods, real.bads + rows_to_add(real))
-    return TrainingSet(preparation, laid_out_for_fitting(balanced, counts.total, SAMPLE_KEY), counts)
+    return _training_set(train, preparation, settings.balanced(preparation.apply(train), real), counts, settings)

@@ -1,5 +1,7 @@
 """K-means clusters of prepared rows: the regions within which defaulters are oversampled."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -7,21 +9,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
-from creditloom.functions.vectors import squared_distance
+from creditloom.functions.vectors import squared_distance, to_matrix
 from creditloom.operators.sampling import laid_out_for_fitting
-from creditloom.runtime import checkpointed
 
 CLUSTERS = 100
-MAX_PASSES = 20
+FIRST_PASSES = 20
+
+# Clusters have settled when one more pass would save at most this share of the squared distances.
+SETTLED = 0.01
 
 
 def with_clusters(rows: DataFrame, key: str, count: int, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id`` to ``count`` rows with a unique ``key`` and a ``VECTOR``, and store the result."""
+    """Add ``cluster_id`` to ``count`` rows with a unique ``key``, a ``label`` and a ``VECTOR``.
+
+    MLlib cannot resume a fit, so one that has not settled is repeated with twice the passes.
+    """
     if count == 0:
         return rows.withColumn("cluster_id", F.lit(0))
     points = laid_out_for_fitting(rows, count, [key]).withColumn("features", array_to_vector(VECTOR))
-    model = KMeans(k=clusters, maxIter=MAX_PASSES, seed=seed, predictionCol="cluster_id").fit(points)
-    return checkpointed(model.transform(points).drop("features"))
+    passes = FIRST_PASSES
+    while True:
+        model = KMeans(k=clusters, maxIter=passes, tol=0.0, seed=seed, predictionCol="cluster_id").fit(points)
+        clustered = model.transform(points).drop("features")
+        nothing_moves = model.summary.numIter < passes
+        if nothing_moves or saving_of_another_pass(clustered) <= SETTLED:
+            return clustered
+        passes *= 2
+
+
+def saving_of_another_pass(clustered: DataFrame) -> float:
+    """The share of the summed squared distances that moving every row to the nearest cluster mean would save."""
+    ids, means = map(np.array, zip(*sorted(cluster_summary(clustered).select("cluster_id", "centre").collect())))
+
+    @F.arrow_udf("own double, nearest double")
+    def distances(vectors: pa.Array, cluster_ids: pa.Array) -> pa.Array:
+        points = to_matrix(vectors)
+        chosen = ids.searchsorted(cluster_ids), ((means**2).sum(axis=1) - 2 * points @ means.T).argmin(axis=1)
+        squares = [((points - means[mean]) ** 2).sum(axis=1) for mean in chosen]
+        return pa.StructArray.from_arrays(squares, ["own", "nearest"])
+
+    own, nearest = clustered.select(distances(VECTOR, "cluster_id").alias("to")).select("to.*").groupBy().sum().first()
+    return 0.0 if np.isclose(own, 0) else 1 - nearest / own
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

@@ -26,25 +26,28 @@ def default_labels(cards: DataFrame, grace: int = 0) -> DataFrame:
     )
 
 
-def card_holders(cards: DataFrame) -> DataFrame:
+def card_holders(cards: DataFrame, grace: int = 0) -> DataFrame:
     """Each holder's worst aging and highest declared salary, which may come from different cards."""
     holders = with_person_id(cards).groupBy("person_id")
     return (
         holders.agg(F.max("ag").alias("worst_ag"), F.max("mth_basic_salary").alias("declared_salary"))
         .withColumn("salary_bracket", SALARY_BRACKETS.label("declared_salary"))
-        .withColumn("defaulter", default_flag("worst_ag"))
+        .withColumn("defaulter", default_flag("worst_ag", grace))
     )
 
 
-def with_labels(rows: DataFrame, cards: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``defaulter`` and ``label`` by ``id_number``. A left join keeps people without cards."""
-    labels = default_labels(cards).select("person_id", "defaulter", "label")
-    return lookup_join(rows, "id_number", labels, "person_id", how)
+def with_labels(rows: DataFrame, labels: DataFrame, how: str = "inner", grace: int = 0) -> DataFrame:
+    """Add ``defaulter`` and ``label`` from the ``worst_ag`` of the ``person_id`` that equals ``id_number``.
+
+    A left join keeps people without cards.
+    """
+    flags = labels.select("person_id", default_flag("worst_ag", grace).alias("defaulter"))
+    return lookup_join(rows, "id_number", flags.withColumn("label", label_code("defaulter")), "person_id", how)
 
 
-def with_declared_salary(rows: DataFrame, cards: DataFrame) -> DataFrame:
+def with_declared_salary(rows: DataFrame, cards: DataFrame, grace: int = 0) -> DataFrame:
     """The rows of card holders, each with the columns of ``card_holders``."""
-    return lookup_join(rows, "id_number", card_holders(cards), "person_id", "inner")
+    return lookup_join(rows, "id_number", card_holders(cards, grace), "person_id", "inner")
 
 
 def defaults_by_bracket(holders: DataFrame) -> DataFrame:

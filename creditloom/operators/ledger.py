@@ -4,11 +4,8 @@ Everything here is a hash aggregate, so a collection account with a large part o
 reduced inside each task before its key is shuffled.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +21,10 @@ LEDGER_MONTHS = 6
 MONEY = "decimal(24,2)"
 
 
-def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["txn_id"].to_numpy(), return_index=True)[1])
-
-
 def _each_once(ledger: DataFrame, *needed: Column | str) -> DataFrame:
     """Drop redeliveries. They are exact copies, so only the id and the needed columns are shuffled."""
     known = ledger.where(F.col("account_num").isNotNull() & F.col("txn_ts").isNotNull())
-    deliveries = known.select("txn_id", "account_num", "channel", "amount", *needed)
-    if not deliveries.isStreaming:
-        return deliveries.distinct()
-    # A stream's state need hold only the id. But it has no partial step, so a flood of copies is thinned first.
-    return deliveries.mapInArrow(_distinct_in_batches, deliveries.schema).dropDuplicates(["txn_id"])
+    return known.select("txn_id", "account_num", "channel", "amount", *needed).distinct()
 
 
 def _totals(transactions: DataFrame, period: str) -> DataFrame:
@@ -77,7 +65,12 @@ def period_totals(ledger: DataFrame) -> DataFrame:
     return longer.unionByName(daily.withColumnRenamed("day", "period_start").withColumn("grain", F.lit("day")))
 
 
-def weekly_spending(ledger: DataFrame) -> DataFrame:
-    """Count and exact amount per account, spending channel and week. Works on batches and on streams."""
+def spending_by_week(ledger: DataFrame) -> DataFrame:
+    """Each transaction in a spending channel once, with the ``week_start`` of the week it happened in."""
     spending = ledger.where(F.col("channel").isin(*SPENDING_CHANNELS))
-    return _totals(_each_once(spending, week_start("txn_ts").alias("week_start")), "week_start")
+    return _each_once(spending, week_start("txn_ts").alias("week_start"))
+
+
+def weekly_totals(spending: DataFrame) -> DataFrame:
+    """Count and exact amount per account, channel and week, from results of ``spending_by_week`` that may overlap."""
+    return _totals(spending.distinct(), "week_start")

@@ -68,6 +68,9 @@ class BySparsity:
         return [math.exp(value - max(logs)) for value in logs]
 
 
+SHARING_RULES: dict[str, Sharing] = {"defaulters": by_defaulters, "sparsity": BySparsity()}
+
+
 def rows_to_add(counts: ClassCounts) -> int:
     """It takes two defaulters to place a row between, and only a minority is oversampled."""
     return max(counts.goods - counts.bads, 0) if counts.bads >= 2 else 0
@@ -80,7 +83,7 @@ def smote(rows: DataFrame, key: str, counts: ClassCounts, neighbours: int = 5, s
     is the key of a real row and counts from 1 over the ``synthetic`` ones, which also name their
     ``parent_id``, ``neighbour_id`` and ``gap``.
     """
-    real, missing = _real(rows, key), rows_to_add(counts)
+    real, missing = real_samples(rows, key), rows_to_add(counts)
     if not missing:
         return real
     added = _synthesise(real.withColumn("group_id", F.lit(0)), {0: (counts.bads, missing)}, neighbours, seed)
@@ -98,7 +101,7 @@ def kmeans_smote(
 ) -> DataFrame:
     """Like ``smote``, with a ``cluster_id`` on every row and both ends of a new row from one cluster."""
     clustered = with_clusters(rows.select(key, "label", VECTOR), key, counts.total, clusters, seed)
-    real, missing = _real(clustered, key, "cluster_id"), rows_to_add(counts)
+    real, missing = real_samples(clustered, key, "cluster_id"), rows_to_add(counts)
     if not missing:
         return real
     statistics = cluster_statistics(real).collect()
@@ -157,7 +160,8 @@ def balancing_report(oversampled: DataFrame) -> DataFrame:
     return before.unionByName(after).select("stage", "defaulter", "row_count", "share")
 
 
-def _real(rows: DataFrame, key: str, *carried: str) -> DataFrame:
+def real_samples(rows: DataFrame, key: str, *carried: str) -> DataFrame:
+    """Real rows in the columns of an oversampled table."""
     nothing = F.lit(None)
     return rows.select(
         F.lit(False).alias("synthetic"),
@@ -210,7 +214,7 @@ def _draws(spark: SparkSession, plan: Mapping[int, tuple[int, int]], neighbours:
         [(number, group, members) for number, (group, (members, _)) in enumerate(plan.items(), 1)],
         f"{RANGE} int, group_id int, members bigint",
     )
-    numbers = spark.range(1, end, numPartitions=partitions_for(spark, end)).toDF("sample_no")
+    numbers = spark.range(1, end, numPartitions=partitions_for(end)).toDF("sample_no")
     number, members = F.col("sample_no"), F.col("members")
     rank = choice(F.least(members - 1, F.lit(neighbours)), seed, "neighbour", number) + 1
     return (

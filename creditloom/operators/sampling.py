@@ -1,7 +1,9 @@
 """Hold-out splits and folds that depend on keys alone, never on row order or file layout."""
 
 import math
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,15 +11,16 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.draws import uniform
 from creditloom.operators.ordering import with_shuffled_position
-from creditloom.runtime import checkpointed
+from creditloom.runtime import checkpointed, run_together
 
 TEST_SHARE = 0.3
 FOLDS = 10
 
 # Fitting makes many passes. Below the first size a task costs more to schedule than to run;
-# above the second its vectors crowd an executor's memory.
+# above the second its vectors crowd an executor's memory. In between, the number of partitions is fixed.
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 250_000
+USUAL_PARTITIONS = 64
 
 
 class ClassCounts(NamedTuple):
@@ -70,18 +73,35 @@ def with_folds(rows: DataFrame, key: str, folds: int = FOLDS, seed: int = 0) ->
     return dealt.select(*rows.columns, (F.col("position") % folds).cast("int").alias("fold_idx"))
 
 
-def partitions_for(spark: SparkSession, count: int) -> int:
-    """One partition per core if there are vectors enough, and more once those partitions grow too large."""
-    busy_cores = min(math.ceil(count / MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    return max(math.ceil(count / MAX_PARTITION_ROWS), busy_cores, 2)
+def partitions_for(count: int) -> int:
+    """How many partitions a fit gets. The cluster has no say, since MLlib's random draws depend on it."""
+    return max(math.ceil(count / MAX_PARTITION_ROWS), min(math.ceil(count / MIN_PARTITION_ROWS), USUAL_PARTITIONS), 2)
 
 
-def fits_at_once(spark: SparkSession, count: int) -> int:
-    """How many fits on ``count`` rows it takes to offer every core a few tasks.
+class FitBudget:
+    """Lets as many fits on ``count`` rows run ``at_once`` as it takes to offer every core a few tasks.
 
-    Each fit caches its own form of the rows, so once one alone fills the cluster they should take turns.
+    Each fit caches its own form of the rows, so once one alone fills the cluster they take turns. Folds,
+    contenders and groves share one budget: whoever waits for its parts lends them its own place.
     """
-    return math.ceil(3 * spark.sparkContext.defaultParallelism / partitions_for(spark, count))
+
+    def __init__(self, spark: SparkSession, count: int) -> None:
+        self._spark = spark
+        self.at_once = math.ceil(3 * spark.sparkContext.defaultParallelism / partitions_for(count))
+        self._places = threading.Semaphore(self.at_once - 1)
+
+    def run[T](self, fits: Sequence[Callable[[], T]]) -> list[T]:
+        """The results of the fits, in order."""
+
+        def in_turn(fit: Callable[[], T]) -> T:
+            with self._places:
+                return fit()
+
+        self._places.release()
+        try:
+            return run_together(self._spark, [partial(in_turn, fit) for fit in fits], self.at_once)
+        finally:
+            self._places.acquire()
 
 
 def laid_out_for_fitting(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
@@ -89,4 +109,4 @@ def laid_out_for_fitting(rows: DataFrame, count: int, keys: Sequence[str]) -> Da
 
     MLlib seeds its sampling per partition, so this also makes a fit independent of the input's layout.
     """
-    return checkpointed(rows.repartition(partitions_for(rows.sparkSession, count), *keys).sortWithinPartitions(*keys))
+    return checkpointed(rows.repartition(partitions_for(count), *keys).sortWithinPartitions(*keys))

@@ -6,14 +6,14 @@ from creditloom.columns import MODEL
 from creditloom.functions.codes import predicted_status
 from creditloom.functions.numbers import added
 from creditloom.operators import metrics, roc
-from creditloom.operators.labels import with_labels
+from creditloom.operators.labels import default_labels, with_labels
 from creditloom.sources.tables import read_table
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged scores that have a probability and belong to a card holder."""
     scores = read_table(spark, data_dir, "score_log").dropna(subset=["default_prob"])
-    return with_labels(scores, read_table(spark, data_dir, "card_portfolio"))
+    return with_labels(scores, default_labels(read_table(spark, data_dir, "card_portfolio")))
 
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.operators import customer_view, ledger
-from creditloom.runtime import checkpointed
+from creditloom.runtime import reporting_date
 from creditloom.sources.outputs import Outputs
-from creditloom.sources.tables import REPORTING_DATE, read_table
+from creditloom.sources.tables import read_table
 
 
-def transaction_features(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def transaction_features(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Average each account's spending per day, week and month in five channels, over six months."""
-    return ledger.channel_features(read_table(spark, data_dir, "account_transactions"), as_of)
+    return ledger.channel_features(read_table(spark, data_dir, "account_transactions"), reporting_date(as_of))
 
 
 def transaction_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def transaction_period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.period_totals(read_table(spark, data_dir, "account_transactions"))
 
 
-def balance_features(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def balance_features(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Give each account its last five monthly balances and its average balances."""
-    return customer_view.balance_features(read_table(spark, data_dir, "customer_deposits"), as_of)
+    return customer_view.balance_features(read_table(spark, data_dir, "customer_deposits"), reporting_date(as_of))
 
 
 def holding_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def holding_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_view.holding_features(read_table(spark, data_dir, "product_holdings"))
 
 
-def age_and_tenure(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def age_and_tenure(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Derive customer age, account age and length of relationship from each account's latest profile."""
-    return customer_view.profile_features(read_table(spark, data_dir, "account_profiles"), as_of)
+    return customer_view.profile_features(read_table(spark, data_dir, "account_profiles"), reporting_date(as_of))
 
 
 def repayment_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,23 +42,24 @@ def repayment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_360(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORTING_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
-    """Publish one row per account from all seven sources, with a report of how many each one matched."""
-    view = checkpointed(
-        customer_view.customer_view(
-            profiles=read_table(spark, data_dir, "account_profiles"),
-            cards=read_table(spark, data_dir, "card_portfolio"),
-            holdings=read_table(spark, data_dir, "product_holdings"),
-            deposits=read_table(spark, data_dir, "customer_deposits"),
-            ledger=read_table(spark, data_dir, "account_transactions"),
-            as_of=as_of,
-        )
+    """Publish one row per account from all seven sources, with a report of how many each one matched.
+
+    Both tables are one release under ``customer_360``, which replaces the one before once it has been checked.
+    """
+    view = customer_view.customer_view(
+        profiles=read_table(spark, data_dir, "account_profiles"),
+        cards=read_table(spark, data_dir, "card_portfolio"),
+        holdings=read_table(spark, data_dir, "product_holdings"),
+        deposits=read_table(spark, data_dir, "customer_deposits"),
+        ledger=read_table(spark, data_dir, "account_transactions"),
+        as_of=reporting_date(as_of),
     )
-    rows, accounts = view.agg(F.count("*"), F.count_distinct("account_num")).first()
-    if rows != accounts:
-        raise RuntimeError(f"The customer view has {rows:,} rows for {accounts:,} accounts and was not published.")
-    written = Outputs(spark, output_dir).tables(
-        customer_view=view.drop(*customer_view.MATCH_MARKS), source_matches=customer_view.source_matches(view)
-    )
-    return written["customer_view"]
+    with Outputs(spark, output_dir).release("customer_360") as draft:
+        written = draft.table("customer_view", view)
+        rows, accounts = written.agg(F.count("*"), F.count_distinct("account_num")).first()
+        if rows != accounts:
+            raise RuntimeError(f"The customer view has {rows:,} rows for {accounts:,} accounts and was not published.")
+        draft.table("source_matches", customer_view.source_matches(written))
+    return written.drop(*customer_view.MATCH_MARKS)

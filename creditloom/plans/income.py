@@ -5,17 +5,26 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.functions.dates import Period
 from creditloom.operators import income
+from creditloom.operators.tables import require_columns, without_nan
 from creditloom.plans.labels import scores_with_declared_salary
-from creditloom.sources.database import Connection, read_database_table
+from creditloom.runtime import reporting_date
+from creditloom.sources.database import Connection, read_by_last_digits, read_database_table
 from creditloom.sources.outputs import Outputs
-from creditloom.sources.tables import REPORTING_DATE, read_table
+from creditloom.sources.tables import read_table
 
 
-def proxy_income(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def proxy_income(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Estimate each account's monthly income as its mean balance over the last six complete months."""
-    return income.proxy_income(read_table(spark, data_dir, "customer_deposits"), as_of)
+    return income.proxy_income(read_table(spark, data_dir, "customer_deposits"), reporting_date(as_of))
+
+
+def incomes_or_estimate(incomes: DataFrame | None, spark: SparkSession, data_dir: str, as_of: date | None) -> DataFrame:
+    """The caller's table of ``account_num`` and ``est_salary``, one row per account, or else ``proxy_income``."""
+    if incomes is None:
+        return proxy_income(spark, data_dir, as_of=as_of)
+    require_columns(incomes, ["account_num", "est_salary"], "setting limits")
+    return without_nan(incomes)
 
 
 def proxy_income_from_database(
@@ -23,7 +32,7 @@ def proxy_income_from_database(
     connection: Connection,
     output_dir: str | None = None,
     *,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
     table: str = "customer_deposits",
     split_column: str | None = None,
     connections: int = 8,
@@ -31,18 +40,19 @@ def proxy_income_from_database(
     """Estimate incomes straight from the deposit system's database, and write them as a table.
 
     The database filters the months. Ids are checked and accounts grouped in Spark, because databases
-    differ on trailing spaces and on the length of non-ASCII text. The connections share out the six
-    months, unless ``split_column`` names an evenly spread number column, which can keep many more busy.
+    differ on trailing spaces and on the length of non-ASCII text. The connections share out the accounts by
+    their last digits, unless ``split_column`` names an indexed, evenly spread number or date to take ranges of.
     """
-    months = Period.months_before(as_of, income.INCOME_MONTHS)
-    span = None if split_column else (months.start, months.end)
-    deposits = read_database_table(spark, connection, table, split_column or "month_deposit", connections, span)
-    return Outputs(spark, output_dir).table("incomes", income.proxy_income(deposits, as_of))
+    if split_column:
+        deposits = read_database_table(spark, connection, table, split_column, connections)
+    else:
+        deposits = read_by_last_digits(spark, connection, table, "account_num", connections)
+    return Outputs(spark, output_dir).table("incomes", income.proxy_income(deposits, reporting_date(as_of)))
 
 
-def monthly_income_backfill(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def monthly_income_backfill(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Recompute the income and salary band that every past monthly run would have given each account."""
-    return income.income_history(read_table(spark, data_dir, "customer_deposits"), as_of)
+    return income.income_history(read_table(spark, data_dir, "customer_deposits"), reporting_date(as_of))
 
 
 def deposit_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +65,7 @@ def months_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return income.months_per_account(read_table(spark, data_dir, "customer_deposits"))
 
 
-def declared_vs_proxy_income(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def declared_vs_proxy_income(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Compare estimated income with declared salary, for scored card holders who have deposits."""
     incomes = proxy_income(spark, data_dir, as_of=as_of)
     declared = F.col("declared_salary")

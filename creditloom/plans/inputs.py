@@ -1,4 +1,8 @@
-"""The starting points that several jobs share."""
+"""The starting points that several jobs share.
+
+Where a job takes ``customers`` or ``labels``, those are the results of ``upsert_customer_extract`` and of
+``refresh_default_labels`` or ``stream_default_labels``, to be used in place of the bank's own tables.
+"""
 
 from collections.abc import Sequence
 
@@ -6,29 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import MODEL_FEATURES
 from creditloom.models.artifacts import SavedModel
-from creditloom.operators import labels
+from creditloom.operators.labels import clean_baseline, default_labels, with_labels
+from creditloom.operators.ordering import with_rank
 from creditloom.operators.sampling import with_subset
 from creditloom.operators.tables import require_columns
 from creditloom.runtime import checkpointed
+from creditloom.settings import STANDARD, Settings
 from creditloom.sources.tables import read_table, table_path
 
 
-def labelled_customers(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
-    """The customer extract with default labels. A left join keeps customers without cards."""
-    customers = read_table(spark, data_dir, "customer_extract")
-    return labels.with_labels(customers, read_table(spark, data_dir, "card_portfolio"), how)
+def customer_rows(spark: SparkSession, data_dir: str, customers: DataFrame | None = None) -> DataFrame:
+    """The given customers or else the extract. A table of one row per account gets its ``row_id`` by rank."""
+    if customers is None:
+        return read_table(spark, data_dir, "customer_extract")
+    return customers if "row_id" in customers.columns else with_rank(customers, [], ["account_num"], "row_id")
+
+
+def labelled_customers(
+    spark: SparkSession,
+    data_dir: str,
+    how: str = "inner",
+    grace: int = 0,
+    customers: DataFrame | None = None,
+    labels: DataFrame | None = None,
+) -> DataFrame:
+    """The customers with default labels. A left join keeps customers without cards."""
+    if labels is None:
+        labels = default_labels(read_table(spark, data_dir, "card_portfolio"))
+    return with_labels(customer_rows(spark, data_dir, customers), labels, how, grace)
 
 
-def modelling_rows(spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+def modelling_rows(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = MODEL_FEATURES,
+    settings: Settings = STANDARD,
+    customers: DataFrame | None = None,
+    labels: DataFrame | None = None,
+) -> DataFrame:
     """Labelled customers with their ``subset`` and the given features, stored for the many reads of a fit."""
-    labelled = labelled_customers(spark, data_dir)
+    labelled = labelled_customers(spark, data_dir, "inner", settings.grace, customers, labels)
     require_columns(labelled, features, "training")
-    return checkpointed(with_subset(labelled, "id_number").select("row_id", "id_number", "label", "subset", *features))
+    split = with_subset(labelled, "id_number", settings.test_share, settings.seed)
+    return checkpointed(split.select("row_id", "id_number", "label", "subset", *features))
 
 
 def baseline_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the card study."""
-    return labels.clean_baseline(read_table(spark, data_dir, "card_baseline"))
+    return clean_baseline(read_table(spark, data_dir, "card_baseline"))
 
 
 def released_models(spark: SparkSession, data_dir: str, artifacts: str | None) -> DataFrame:

@@ -19,18 +19,20 @@ from creditloom.sources.workbooks import CARD_SHEET_POSITIONS
 log = logging.getLogger(__name__)
 
 
-def default_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each card holder by the worst aging across all their cards and months."""
-    return labels.default_labels(read_table(spark, data_dir, "card_portfolio"))
+def default_labels(spark: SparkSession, data_dir: str, *, grace: int = 0) -> DataFrame:
+    """Label each card holder by the worst aging across all their cards and months, a default if above ``grace``."""
+    return labels.default_labels(read_table(spark, data_dir, "card_portfolio"), grace)
 
 
-def salary_bracket_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def salary_bracket_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, grace: int = 0
+) -> DataFrame:
     """Export each holder's aging, declared salary, bracket and default status as comma-separated text.
 
     Card sheets keep their column order but not always their headings, so columns are taken by position.
     """
     cards = select_by_position(read_table(spark, data_dir, "card_portfolio"), CARD_SHEET_POSITIONS)
-    return Outputs(spark, output_dir).text("salary_brackets", labels.card_holders(cards), COMMA)
+    return Outputs(spark, output_dir).text("salary_brackets", labels.card_holders(cards, grace), COMMA)
 
 
 def training_set_export(

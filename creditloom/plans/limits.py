@@ -1,4 +1,7 @@
-"""Jobs that turn logged scores into limits, report on them and try out other policies."""
+"""Jobs that turn logged scores into limits, report on them and try out other policies.
+
+``incomes`` is a table such as ``proxy_income_from_database`` gives, in place of the estimate from stored deposits.
+"""
 
 from datetime import date
 
@@ -6,16 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.columns import MODEL
 from creditloom.operators import limits, policies
-from creditloom.plans.income import proxy_income
+from creditloom.plans.income import incomes_or_estimate
 from creditloom.runtime import checkpointed
 from creditloom.sources.delimited import TAB
 from creditloom.sources.outputs import Outputs
-from creditloom.sources.tables import REPORTING_DATE, read_table
+from creditloom.sources.tables import read_table
 
 
-def _logged_limits(spark: SparkSession, data_dir: str, as_of: date, policy: DataFrame | None = None) -> DataFrame:
+def _logged_limits(
+    spark: SparkSession, data_dir: str, as_of: date | None, incomes: DataFrame | None, policy: DataFrame | None = None
+) -> DataFrame:
     scores = read_table(spark, data_dir, "score_log").select("score_id", "model_name", "account_num", "default_prob")
-    return limits.set_limits(scores, proxy_income(spark, data_dir, as_of=as_of), policy)
+    return limits.set_limits(scores, incomes_or_estimate(incomes, spark, data_dir, as_of), policy)
 
 
 def determine_limits(
@@ -23,17 +28,16 @@ def determine_limits(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
     policy: DataFrame | None = None,
+    incomes: DataFrame | None = None,
 ) -> DataFrame:
     """Give every logged score a credit limit and a decision, and export them as tab-separated text.
 
     ``policy`` is a table of ``risk_band``, ``salary_band`` and ``multiplier`` to use in place of the
     standard matrix.
     """
-    decided = checkpointed(_logged_limits(spark, data_dir, as_of, policy))
-    Outputs(spark, output_dir).text("limits", decided, TAB)
-    return decided
+    return Outputs(spark, output_dir).text("limits", _logged_limits(spark, data_dir, as_of, incomes, policy), TAB)
 
 
 def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,19 +45,25 @@ def risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.risk_summary(read_table(spark, data_dir, "score_log"), [MODEL])
 
 
-def decision_summary(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def decision_summary(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, incomes: DataFrame | None = None
+) -> DataFrame:
     """Report how many scored accounts each model gets accepted and rejected."""
-    return limits.decision_summary(_logged_limits(spark, data_dir, as_of), [MODEL])
+    return limits.decision_summary(_logged_limits(spark, data_dir, as_of, incomes), [MODEL])
 
 
-def exposure_by_policy_cell(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def exposure_by_policy_cell(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, incomes: DataFrame | None = None
+) -> DataFrame:
     """Report how many accounts and how much credit each model puts in each cell of the standard matrix."""
-    return limits.exposure_by_cell(_logged_limits(spark, data_dir, as_of), [MODEL])
+    return limits.exposure_by_cell(_logged_limits(spark, data_dir, as_of, incomes), [MODEL])
 
 
-def rejection_reasons(spark: SparkSession, data_dir: str, *, as_of: date = REPORTING_DATE) -> DataFrame:
+def rejection_reasons(
+    spark: SparkSession, data_dir: str, *, as_of: date | None = None, incomes: DataFrame | None = None
+) -> DataFrame:
     """Give the reason for each rejection: no income, low income, no usable score or a zero multiplier."""
-    rejected = limits.rejection_reasons(_logged_limits(spark, data_dir, as_of))
+    rejected = limits.rejection_reasons(_logged_limits(spark, data_dir, as_of, incomes))
     return rejected.select("score_id", "model_name", "account_num", "reason")
 
 
@@ -75,8 +85,13 @@ def validate_limit_policies(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def reprice_under_policies(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, as_of: date = REPORTING_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date | None = None,
+    incomes: DataFrame | None = None,
 ) -> DataFrame:
     """Compare what each valid proposed matrix would lend with the standard one, without rescoring."""
     _, valid = _sort_proposals(spark, data_dir, output_dir)
-    return limits.reprice(_logged_limits(spark, data_dir, as_of), valid, [MODEL])
+    return limits.reprice(_logged_limits(spark, data_dir, as_of, incomes), valid, [MODEL])

@@ -11,6 +11,7 @@ from creditloom.operators.preparation import Preparation
 from creditloom.operators.sampling import FOLDS, ClassCounts, with_folds, with_subset
 from creditloom.plans.inputs import baseline_rows, labelled_customers, modelling_rows
 from creditloom.runtime import checkpointed
+from creditloom.settings import STANDARD, Settings
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import small_table
 
@@ -29,8 +30,8 @@ def _baseline_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_rows(spark, data_dir).select("baseline_id", "label", packed(BASELINE_FEATURES).alias(VECTOR))
 
 
-def _customer_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    labelled = modelling_rows(spark, data_dir)
+def _customer_vectors(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    labelled = modelling_rows(spark, data_dir, settings=settings)
     preparation = Preparation.fit(labelled, NUMERIC_FEATURES, NOMINAL_FEATURES)
     return preparation.apply(labelled).select("row_id", "label", VECTOR)
 
@@ -71,13 +72,13 @@ def training_clusters(spark: SparkSession, data_dir: str, output_dir: str | None
 def cluster_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many synthetic defaulters each cluster would get, shared by defaulters and by sparsity.
 
-    This is the table to look at before choosing a sharing rule for k-means SMOTE.
+    This is the table to look at before choosing the ``sharing`` rule in a training job's settings.
     """
     customers = _customer_vectors(spark, data_dir)
     counts = ClassCounts.of(customers)
     clustered = clustering.with_clusters(customers, "row_id", counts.total)
     statistics = oversampling.cluster_statistics(clustered).collect()
-    rules = (oversampling.by_defaulters, oversampling.BySparsity())
+    rules = oversampling.SHARING_RULES.values()
     plans = [oversampling.cluster_quotas(statistics, oversampling.rows_to_add(counts), rule) for rule in rules]
     return small_table(
         spark,
@@ -87,9 +88,11 @@ def cluster_oversampling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def kmeans_smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def kmeans_smote_oversample(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = STANDARD
+) -> DataFrame:
     """Balance labelled customers with defaulters made inside clusters, and report the classes."""
-    customers = _customer_vectors(spark, data_dir)
-    balanced = checkpointed(oversampling.kmeans_smote(customers, "row_id", ClassCounts.of(customers)))
+    customers = _customer_vectors(spark, data_dir, settings)
+    balanced = checkpointed(settings.balanced(customers, ClassCounts.of(customers)))
     Outputs(spark, output_dir).table("class_counts", oversampling.balancing_report(balanced))
     return balanced

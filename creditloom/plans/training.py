@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.columns import BASELINE_FEATURES, MODEL, NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
-from creditloom.functions.codes import label_code
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.models import classifiers, comparison, logistic
 from creditloom.models.artifacts import SavedModel
@@ -15,7 +14,7 @@ from creditloom.models.network import Network
 from creditloom.models.training_set import SAMPLE_KEY, TrainingSet, balanced_training_set
 from creditloom.operators import limits
 from creditloom.operators.customer_view import DEMOGRAPHICS
-from creditloom.operators.labels import card_holders, with_declared_salary
+from creditloom.operators.labels import card_holders, default_labels, with_declared_salary, with_labels
 from creditloom.operators.ordering import with_rank
 from creditloom.operators.oversampling import balancing_report, rows_to_add, smote
 from creditloom.operators.preparation import Preparation
@@ -23,13 +22,14 @@ from creditloom.operators.profiling import column_profile
 from creditloom.operators.sampling import ClassCounts, held_out_rows, laid_out_for_fitting, train_rows, with_subset
 from creditloom.operators.scaling import Standardiser
 from creditloom.plans.features import customer_360
-from creditloom.plans.income import proxy_income
-from creditloom.plans.inputs import baseline_rows, modelling_rows
+from creditloom.plans.income import incomes_or_estimate
+from creditloom.plans.inputs import baseline_rows, customer_rows, modelling_rows
 from creditloom.plans.scoring import customer_scores
-from creditloom.runtime import checkpointed
+from creditloom.runtime import checkpointed, staged
+from creditloom.settings import STANDARD, Settings
 from creditloom.sources.delimited import COMMA, TAB
 from creditloom.sources.outputs import Outputs
-from creditloom.sources.tables import REPORTING_DATE, read_table
+from creditloom.sources.tables import read_table
 
 NEW_MODEL = "mlp"
 
@@ -43,17 +43,17 @@ BASELINE_FEATURES_KEPT = 20
 
 
 def save_network(
-    name: str, fitted: classifiers.MllibScorer, preparation: Preparation, proof_rows: DataFrame, outputs: Outputs
-) -> SavedModel:
-    """Save a network with its preparation, and return the reloaded copy once it scores the same."""
-    network = Network.from_mllib(fitted.model)
-    saved = outputs.table("model_artifacts", SavedModel(name, preparation, network).as_table(outputs.spark))
-    reloaded = SavedModel.load(saved, name)
-    both = reloaded.score(fitted.score(preparation.apply(proof_rows), "fitted_prob"))
+    name: str, fitted: classifiers.MllibScorer, preparation: Preparation, labelled: DataFrame, outputs: Outputs
+) -> tuple[SavedModel, DataFrame]:
+    """Save a network with its preparation. Returns the reloaded copy and its predictions, once they are the same."""
+    model = SavedModel(name, preparation, Network.from_mllib(fitted.model), fitted.passes)
+    reloaded = SavedModel.load(outputs.table("model_artifacts", model.as_table(outputs.spark)), name)
+    shown = ["row_id", "id_number", "label", "subset", "default_prob", "predicted_status", "fitted_prob"]
+    both = checkpointed(reloaded.score(fitted.score(preparation.apply(labelled), "fitted_prob")).select(shown))
     difference = both.agg(F.max(F.abs(F.col("default_prob") - F.col("fitted_prob")))).first()[0]
     if difference is not None and not difference <= RELOAD_TOLERANCE:
         raise RuntimeError(f"The reloaded model {name!r} scores up to {difference} away from the fitted one.")
-    return reloaded
+    return reloaded, both.drop("fitted_prob")
 
 
 def _hold_out_reports(predictions: DataFrame, model_name: str) -> dict[str, DataFrame]:
@@ -63,24 +63,29 @@ def _hold_out_reports(predictions: DataFrame, model_name: str) -> dict[str, Data
 
 def _release(name: str, training: TrainingSet, labelled: DataFrame, outputs: Outputs) -> tuple[SavedModel, DataFrame]:
     """Fit, save and evaluate the network. Returns the saved copy and its scores of the labelled rows."""
-    model = save_network(name, classifiers.fit_network(training), training.preparation, labelled, outputs)
-    scored = model.score(labelled).select("row_id", "id_number", "label", "subset", "default_prob", "predicted_status")
-    predictions = checkpointed(scored)
+    model, predictions = save_network(name, classifiers.fit_network(training), training.preparation, labelled, outputs)
     outputs.tables(class_counts=balancing_report(training.rows), **_hold_out_reports(predictions, name))
     return model, predictions
 
 
 def _train_on_extract(
-    spark: SparkSession, data_dir: str, name: str, outputs: Outputs, selected_features: str | None
+    outputs: Outputs,
+    data_dir: str,
+    name: str,
+    selected_features: str | None,
+    settings: Settings,
+    customers: DataFrame | None,
+    labels: DataFrame | None,
 ) -> tuple[SavedModel, DataFrame]:
-    outputs.text("salary_brackets", card_holders(read_table(spark, data_dir, "card_portfolio")), COMMA)
+    spark = outputs.spark
+    outputs.text("salary_brackets", card_holders(read_table(spark, data_dir, "card_portfolio"), settings.grace), COMMA)
     numeric, indicators = NUMERIC_FEATURES, None
     if selected_features:
         selection = Preparation.from_table(spark.read.parquet(selected_features)).inputs
         numeric = [entry.source_column for entry in selection if entry.level_value is None]
         indicators = tuple(entry for entry in selection if entry.level_value is not None)
-    labelled = modelling_rows(spark, data_dir, [*NOMINAL_FEATURES, *numeric])
-    training = balanced_training_set(train_rows(labelled), numeric, indicators=indicators)
+    labelled = modelling_rows(spark, data_dir, [*NOMINAL_FEATURES, *numeric], settings, customers, labels)
+    training = balanced_training_set(train_rows(labelled), numeric, indicators=indicators, settings=settings)
     return _release(name, training, labelled, outputs)
 
 
@@ -91,6 +96,9 @@ def train_default_model(
     *,
     model_name: str = NEW_MODEL,
     selected_features: str | None = None,
+    settings: Settings = STANDARD,
+    customers: DataFrame | None = None,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Train, save, reload and evaluate the default model, from the card sheets and the customer extract.
 
@@ -98,7 +106,8 @@ def train_default_model(
     default rate. ``selected_features`` is the path of a feature study's list, to use in place of the
     standard features. Returns the reloaded model's prediction for every labelled row.
     """
-    _, predictions = _train_on_extract(spark, data_dir, model_name, Outputs(spark, output_dir), selected_features)
+    outputs = Outputs(spark, output_dir)
+    _, predictions = _train_on_extract(outputs, data_dir, model_name, selected_features, settings, customers, labels)
     return predictions
 
 
@@ -109,18 +118,23 @@ def train_score_and_limit(
     *,
     model_name: str = NEW_MODEL,
     selected_features: str | None = None,
-    as_of: date = REPORTING_DATE,
+    settings: Settings = STANDARD,
+    customers: DataFrame | None = None,
+    labels: DataFrame | None = None,
+    as_of: date | None = None,
     policy: DataFrame | None = None,
+    incomes: DataFrame | None = None,
 ) -> DataFrame:
     """The whole lending job: train a model, score every account with its saved copy, and export limits."""
     outputs = Outputs(spark, output_dir)
-    model, _ = _train_on_extract(spark, data_dir, model_name, outputs, selected_features)
-    scores = customer_scores(read_table(spark, data_dir, "customer_extract"), model)
-    decided = checkpointed(limits.set_limits(scores, proxy_income(spark, data_dir, as_of=as_of), policy))
+    customers, incomes = customer_rows(spark, data_dir, customers), incomes_or_estimate(incomes, spark, data_dir, as_of)
+    model, _ = _train_on_extract(outputs, data_dir, model_name, selected_features, settings, customers, labels)
+    scores = customer_scores(customers, model)
+    decided = staged(limits.set_limits(scores, incomes, policy))
     outputs.text("limits", decided, TAB)
     cards = read_table(spark, data_dir, "card_portfolio")
     outputs.tables(
-        scores_with_declared_salary=with_declared_salary(decided.select(scores.columns), cards),
+        scores_with_declared_salary=with_declared_salary(decided.select(scores.columns), cards, settings.grace),
         risk_summary=limits.risk_summary(decided),
         decision_summary=limits.decision_summary(decided),
     )
@@ -133,19 +147,22 @@ def train_from_source_systems(
     output_dir: str | None = None,
     *,
     model_name: str = NEW_MODEL,
-    as_of: date = REPORTING_DATE,
+    settings: Settings = STANDARD,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Train on the customer view instead of the precomputed extract, and score every account in it."""
     outputs = Outputs(spark, output_dir)
     view = customer_360(spark, data_dir, outputs.folder, as_of=as_of)
     numeric = view.drop(*NOT_FEATURES, *DEMOGRAPHICS).columns
     has_label = F.col("label").isNotNull()
-    accounts = with_subset(view.withColumn("label", label_code("defaulter")), "id_number")
+    labels = default_labels(read_table(spark, data_dir, "card_portfolio"))
+    accounts = with_labels(view.drop("defaulter"), labels, "left", settings.grace)
+    accounts = with_subset(accounts, "id_number", settings.test_share, settings.seed)
     accounts = accounts.withColumn("subset", F.when(has_label, F.col("subset")))
 
     # Oversampling tells rows apart by a whole number, which account numbers, being text, are not.
     labelled = checkpointed(with_rank(accounts.where(has_label), [], ["account_num"], "row_id"))
-    training = balanced_training_set(train_rows(labelled), numeric=numeric, nominal=DEMOGRAPHICS)
+    training = balanced_training_set(train_rows(labelled), numeric=numeric, nominal=DEMOGRAPHICS, settings=settings)
     model, _ = _release(model_name, training, labelled, outputs)
     shown = ["account_num", "id_number", "label", "subset", "default_prob", "risk_category"]
     return outputs.table("scores", model.score(accounts).select(shown))

@@ -1,10 +1,14 @@
 """What jobs need from the session: its shared folder, reliable checkpoints and concurrent actions."""
 
+import atexit
+import os
+import shutil
 import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +19,7 @@ from creditloom.sources.files import literally
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+AS_OF_VARIABLE = "CREDITLOOM_AS_OF"
 
 _checkpoint_setup = threading.Lock()
 
@@ -29,12 +34,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # HotSpot never compiles a longer method, and a stage with many features can reach that size.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # ICU's case tables take every JVM many seconds to build; Java's own are ready at once.
+            "spark.sql.icu.caseMappings.enabled": "false",
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def reporting_date(as_of: date | None) -> date:
+    """The day that a job reports on: the given one, or else the one that the scheduler put in the environment.
+
+    There is no other default and no job reads the clock, so a forgotten date cannot price on the wrong months.
+    """
+    if as_of is None and AS_OF_VARIABLE not in os.environ:
+        raise ValueError(f"Say which day to report on: pass as_of or set {AS_OF_VARIABLE} to YYYY-MM-DD.")
+    return as_of or date.fromisoformat(os.environ[AS_OF_VARIABLE])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle before adaptive execution merges any."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -43,7 +60,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder
+    that lasts as long as the process.
     """
     context = spark.sparkContext
     with _checkpoint_setup:
@@ -52,6 +70,7 @@ def shared_dir(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
             folder = tempfile.mkdtemp(prefix="creditloom-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")

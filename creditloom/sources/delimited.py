@@ -1,10 +1,14 @@
 """Comma- and tab-separated text with a header, written so that any text reads back unchanged."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from creditloom.operators.tables import broadcast_if_small
+from creditloom.runtime import staged
 
 COMMA = ","
 TAB = "\t"
@@ -12,6 +16,10 @@ TAB = "\t"
 # The ways in which senders write a missing value.
 MISSING_MARKS = ("", "NULL", "NA", "NaN")
 
+# Stricter than a cast, which would also take padding, "5d", "0x1p3" and "Infinity".
+DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+_WHOLE_NUMBER = r"\A([+-]?+[0-9]++)(?:\.0*+)?+\z"
+
 # Quoted values may span lines, so a file is read by one task. This keeps each file of a fitting size.
 ROWS_PER_FILE = 1_000_000
 
@@ -43,14 +51,58 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType | str, sep
     return _strict_reader(spark, separator).csv(path, schema, multiLine=True, lineSep="\n")
 
 
-def read_by_header(spark: SparkSession, path: str, separator: str, numeric: Collection[str]) -> DataFrame:
-    """Read delivered text whose header names its columns. The ``numeric`` ones are doubles, all others text.
+def _typed(field: Column, kind: str) -> Column:
+    """A field as text, a double or a whole number of the given type; null if it is missing or unreadable."""
+    if kind == "string":
+        return unless_missing(field)
+    if kind == "double":
+        number = F.when(field.rlike(DECIMAL), field.cast("double"))
+        return F.when(F.abs(number) < math.inf, number)
+    return F.regexp_extract(field, _WHOLE_NUMBER, 1).try_cast(kind)
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, from 0 by file name and place in the file. Only one row per file split is sorted."""
+    earlier = Window.orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
+    splits = records.groupBy("split").agg(F.count("*").alias("records"), F.max("place").alias("last"))
+    offsets = splits.select("split", (F.sum("records").over(earlier) - 1 - F.col("last")).alias("offset"))
+    return records.join(broadcast_if_small(offsets), "split").withColumn("record_no", F.col("place") + F.col("offset"))
+
+
+def read_by_header(
+    spark: SparkSession, path: str, separator: str, types: Mapping[str, str], key: str, quoted_line_breaks: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The good rows of delivered text whose header names its columns, and the bad ones with their ``reason``.
 
-    No type is inferred. Values hold no line breaks, so one large file is split over many tasks.
+    Columns have the declared ``types`` and are text otherwise; nothing is inferred. The whole-number ``key`` is
+    kept if it was delivered, and else counts all records by file name and line. A header that differs between
+    files stops the read. Unless values may hold line breaks, one large file is split over many tasks.
     """
-    rows = _strict_reader(spark, separator).csv(path)
-    numbers = {name: unless_missing(F.col(name)).cast("double") for name in rows.columns if name in numeric}
-    return rows.withColumns(numbers)
+    reader = _strict_reader(spark, separator).options(multiLine=quoted_line_breaks, mode="PERMISSIVE")
+    names = reader.csv(path).columns
+    schema = StructType([StructField(name, StringType()) for name in [*names, "_malformed"]])
+    lines = reader.csv(path, schema, columnNameOfCorruptRecord="_malformed")
+    kinds = {name: "bigint" if name == key else types.get(name, "string") for name in names}
+    values = {name: _typed(F.col(name), kind) for name, kind in kinds.items()}
+    unreadable = [value.isNull() & unless_missing(F.col(name)).isNotNull() for name, value in values.items()]
+    reason = F.when(F.col("_malformed").isNotNull(), "field_count").when(F.array_max(F.array(*unreadable)), "bad_number")
+    if key in names:
+        reason = reason.when(values[key].isNull(), "no_key")
+    records = staged(
+        lines.withColumn("_reason", reason).select(
+            F.struct(*[value.alias(name) for name, value in values.items()]).alias("fields"),
+            F.col("_reason").alias("reason"),
+            F.when(F.isnotnull("_reason"), F.coalesce("_malformed", F.concat_ws(separator, *names))).alias("raw_line"),
+            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+    )
+    good = F.col("reason").isNull()
+    if key in names:
+        rows = records.where(good).select("fields.*")
+    else:
+        rows = _numbered(records).where(good).select(F.col("record_no").alias(key), "fields.*")
+    return rows, records.where(~good).select("split.file_path", "raw_line", "reason")
 
 
 def unless_missing(field: Column) -> Column:

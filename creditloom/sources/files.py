@@ -1,9 +1,12 @@
-"""Read-only questions about paths on any file system that Spark can reach."""
+"""Paths and marker files on any file system that Spark can reach."""
 
 import re
 
 from pyspark.sql import SparkSession
 
+# The writer option that has Spark end a folder with a ``_SUCCESS`` file, whatever the cluster's default.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -25,3 +28,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a glob pattern, in order."""
     file_system, location = _locate(spark, f"{literally(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. That is a single step even on object stores, where renaming a folder is not."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def next_number(spark: SparkSession, folder: str) -> str:
+    """A number that sorts after all those with which names in the folder start."""
+    started = (re.search(r"/(\d+)[^/]*$", path) for path in matching(spark, folder, "*"))
+    return f"{max((int(found[1]) for found in started if found), default=0) + 1:010d}"

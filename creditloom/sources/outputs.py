@@ -1,16 +1,19 @@
 """The folder that one job writes its tables, exports and reports to."""
 
-from datetime import date
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from creditloom.functions.dates import date_literal
 from creditloom.runtime import new_shared_path, run_together
+from creditloom.sources import files
 from creditloom.sources.delimited import read_delimited, write_delimited
 from creditloom.sources.files import literally
 
+PUBLISHED = "_PUBLISHED"
+
 
 class Outputs:
     """Named outputs under one folder. Writing a name again replaces that output and no other.
@@ -40,13 +43,31 @@ class Outputs:
         writes = [partial(self.table, name, rows) for name, rows in named.items()]
         return dict(zip(named, run_together(self.spark, writes)))
 
-    def dated_table(self, name: str, rows: DataFrame, as_of: date) -> DataFrame:
-        """Write one date's partition of a Parquet table. Spark stages it and swaps it in when complete."""
-        dated = rows.withColumn("as_of", date_literal(as_of))
-        writer = dated.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy="as_of")
-        stored = self.read(name, dated.schema)
-        return stored.where(stored.as_of == date_literal(as_of)).drop("as_of")
+    def append(self, load: int, **named: DataFrame) -> dict[str, DataFrame]:
+        """Add a numbered load to each of several tables. A load that is repeated after a stop replaces itself."""
+        written = self.tables(**{f"{name}/load={load}": rows for name, rows in named.items()})
+        return dict(zip(named, written.values()))
+
+    def appended(self, name: str) -> DataFrame:
+        """All loads of a table."""
+        return self.spark.read.parquet(literally(self.path(name))).drop("load")
+
+    @contextmanager
+    def release(self, name: str) -> Iterator["Outputs"]:
+        """A new numbered folder whose tables are published together, by a marker, if the block ends without error.
+
+        Until then readers see the release before, so tables can be written once and checked where they lie.
+        """
+        draft = Outputs(self.spark, f"{self.path(name)}/{files.next_number(self.spark, self.path(name))}")
+        yield draft
+        files.create_marker(self.spark, draft.path(PUBLISHED))
+
+    def published(self, release: str, name: str) -> DataFrame:
+        """A table of the latest published release."""
+        markers = files.matching(self.spark, self.path(release), f"*/{PUBLISHED}")
+        if not markers:
+            raise FileNotFoundError(f"Nothing has been published in {self.path(release)} yet.")
+        return self.spark.read.parquet(literally(markers[-1].removesuffix(PUBLISHED) + name))
 
     def text(self, name: str, rows: DataFrame, separator: str) -> DataFrame:
         """Write delimited text with a header."""

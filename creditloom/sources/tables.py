@@ -1,7 +1,6 @@
 """The bank's Parquet tables, and small tables built from constants or fitted values."""
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +9,6 @@ from pyspark.sql.types import StructType
 
 from creditloom.sources import files
 
-# The as-of date of a job whose caller gives none. No job reads the clock.
-REPORTING_DATE = date(2024, 7, 15)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet``, which is one file or a folder of files."""
@@ -25,11 +21,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw files or lines, spread over all cores by its id.
+    """A table of raw files, lines or texts, ``spread`` over all cores."""
+    return spread(read_table(spark, data_dir, name))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows of fewer files than there are cores, dealt out by their first column.
 
     Parsing costs far more than a shuffle, and a table of a few files may not split well by itself.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
 
 

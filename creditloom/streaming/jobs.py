@@ -5,6 +5,7 @@ new, and lets it resume after a stop without losing or repeating any.
 """
 
 from datetime import date
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +16,25 @@ from creditloom.models.artifacts import PRODUCTION_MODEL, SCORE_COLUMNS
 from creditloom.operators import income, ledger
 from creditloom.operators.labels import with_person_id
 from creditloom.operators.limits import set_limits
-from creditloom.operators.tables import latest_per_key
+from creditloom.operators.tables import broadcast_if_small, latest_per_key
 from creditloom.plans.income import proxy_income
 from creditloom.plans.inputs import released_model
-from creditloom.runtime import checkpointed
-from creditloom.sources import customer_feed
-from creditloom.sources.outputs import Outputs
-from creditloom.sources.tables import REPORTING_DATE, stream_table
-from creditloom.streaming.runner import FILES_PER_BATCH, append_to_tables, keep_aggregate, merge_into_table
+from creditloom.runtime import checkpointed, reporting_date
+from creditloom.sources import customer_feed, files
+from creditloom.sources.arrivals import table_version
+from creditloom.sources.outputs import PUBLISHED, Outputs
+from creditloom.sources.tables import stream_table
+from creditloom.streaming.runner import FILES_PER_BATCH, for_each_batch, keep_latest, merge_into_table, with_history
+
+
+def _stored_incomes(outputs: Outputs, data_dir: str, as_of: date) -> DataFrame:
+    """The month's incomes, estimated anew only when the files of the deposits have changed."""
+    spark = outputs.spark
+    release = f"incomes/{as_of:%Y_%m}_{table_version(spark, data_dir, 'customer_deposits')}"
+    if not files.matching(spark, outputs.path(release), f"*/{PUBLISHED}"):
+        with outputs.release(release) as draft:
+            draft.table("incomes", proxy_income(spark, data_dir, as_of=as_of))
+    return outputs.published(release, "incomes")
 
 
 def incremental_scoring(
@@ -31,22 +43,26 @@ def incremental_scoring(
     output_dir: str | None = None,
     *,
     model_name: str = PRODUCTION_MODEL,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
     artifacts: str | None = None,
     policy: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Score newly arrived customer files with a released model, append their limits and quarantine bad lines."""
-    model = released_model(spark, data_dir, model_name, artifacts)
-    incomes = checkpointed(proxy_income(spark, data_dir, as_of=as_of))
-    parsed = customer_feed.parse_feed(stream_table(spark, data_dir, "customer_feed", files_per_batch))
-    scored = model.score(customer_feed.accepted_lines(parsed))
-    written = append_to_tables(
-        Outputs(spark, output_dir),
-        decisions=set_limits(scored.select("line_id", "account_num", "id_number", *SCORE_COLUMNS), incomes, policy),
-        quarantined_lines=customer_feed.rejected_lines(parsed),
-    )
-    return written["decisions"]
+    outputs, model = Outputs(spark, output_dir), released_model(spark, data_dir, model_name, artifacts)
+    incomes = cache(partial(_stored_incomes, outputs, data_dir, reporting_date(as_of)))
+    feed = stream_table(spark, data_dir, "customer_feed", files_per_batch)
+
+    def decide(batch: DataFrame, number: int) -> None:
+        parsed = checkpointed(customer_feed.parse_feed(batch))
+        scored = model.score(customer_feed.accepted_lines(parsed))
+        decisions = set_limits(scored.select("line_id", "account_num", "id_number", *SCORE_COLUMNS), incomes(), policy)
+        outputs.append(number, decisions=decisions, quarantined_lines=customer_feed.rejected_lines(parsed))
+
+    for_each_batch(outputs, "decisions", feed, decide)
+    if not files.is_folder(spark, outputs.path("decisions")):
+        decide(spark.createDataFrame([], feed.schema), 0)
+    return outputs.appended("decisions")
 
 
 def _latest_scores(scores: DataFrame) -> DataFrame:
@@ -58,7 +74,7 @@ def stream_current_limits(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
     policy: DataFrame | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
@@ -66,14 +82,15 @@ def stream_current_limits(
 
     A limit uses the income as of the run in which its score arrived.
     """
-    incomes = checkpointed(proxy_income(spark, data_dir, as_of=as_of))
+    outputs = Outputs(spark, output_dir)
+    incomes = cache(partial(_stored_incomes, outputs, data_dir, reporting_date(as_of)))
     logged = stream_table(spark, data_dir, "score_log", files_per_batch).where(F.col("account_num").isNotNull())
     scores = logged.select("model_name", "account_num", "score_id", "scored_at", "default_prob")
 
     def new_limits(batch: DataFrame, _: int) -> DataFrame:
-        return set_limits(_latest_scores(batch), incomes, policy).drop("salary_band", "risk_band", "multiplier")
+        return set_limits(_latest_scores(batch), incomes(), policy).drop("salary_band", "risk_band", "multiplier")
 
-    return merge_into_table(Outputs(spark, output_dir), "current_limits", scores, new_limits, _latest_scores)
+    return merge_into_table(outputs, "current_limits", scores, new_limits, _latest_scores)
 
 
 def stream_proxy_income(
@@ -81,16 +98,17 @@ def stream_proxy_income(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each account's income estimate and salary band current as balances arrive, however late.
 
     The six months move with the as-of month, so every such month has its own table and checkpoint.
     """
+    as_of = reporting_date(as_of)
     incomes = income.proxy_income(stream_table(spark, data_dir, "customer_deposits", files_per_batch), as_of)
     banded = incomes.withColumn("salary_band", SALARY_BANDS.label("est_salary"))
-    return keep_aggregate(Outputs(spark, output_dir), f"incomes_{as_of:%Y_%m}", banded, ["account_num"])
+    return keep_latest(Outputs(spark, output_dir), f"incomes_{as_of:%Y_%m}", banded, ["account_num"])
 
 
 def _worst_so_far(rows: DataFrame) -> DataFrame:
@@ -118,6 +136,17 @@ def stream_default_labels(
 def stream_weekly_channel_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep weekly spending per account and channel current, counting redeliveries once and late postings too."""
-    totals = ledger.weekly_spending(stream_table(spark, data_dir, "account_transactions", files_per_batch))
-    return keep_aggregate(Outputs(spark, output_dir), "weekly_totals", totals, ["account_num", "channel", "week_start"])
+    """Keep weekly spending per account and channel current, counting redeliveries once and late postings too.
+
+    Copies are exact, so they share a week. A batch recounts its own accounts and channels from the stored
+    transactions of the weeks that it touches.
+    """
+    outputs, keys = Outputs(spark, output_dir), ["account_num", "channel", "week_start"]
+
+    def recount(batch: DataFrame, number: int) -> DataFrame:
+        arrived = checkpointed(ledger.spending_by_week(batch))
+        weeks = with_history(outputs, "transactions", arrived, number, "week_start")
+        return ledger.weekly_totals(weeks.join(broadcast_if_small(arrived.select(keys).distinct()), keys, "semi"))
+
+    stream = stream_table(spark, data_dir, "account_transactions", files_per_batch)
+    return keep_latest(outputs, "weekly_totals", stream, keys, recount)

@@ -5,9 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from creditloom.operators.tables import latest_per_key
+from creditloom.sources import files
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.stored_table import StoredTable
 
@@ -38,24 +38,15 @@ def _large_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def _start(writer: DataStreamWriter, outputs: Outputs, name: str, **options: str) -> StreamingQuery:
-    return writer.trigger(availableNow=True).start(checkpointLocation=outputs.path(f"checkpoints/{name}"), **options)
-
-
-def _finish(queries: Sequence[StreamingQuery]) -> None:
+def for_each_batch(outputs: Outputs, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    """Handle what has arrived since the last run, in numbered batches. After a stop, the last one comes again."""
+    writer = stream.writeStream.foreachBatch(handle).outputMode("update").trigger(availableNow=True)
+    with _large_state(outputs.spark):
+        query = writer.start(checkpointLocation=outputs.path(f"checkpoints/{name}"))
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-
-
-def append_to_tables(outputs: Outputs, **streams: DataFrame) -> dict[str, DataFrame]:
-    """Append each stream to a Parquet table of its name. The file sink's log admits every batch once."""
-    writers = {name: rows.writeStream.format("parquet") for name, rows in streams.items()}
-    _finish([_start(writer, outputs, name, path=outputs.path(name)) for name, writer in writers.items()])
-    return {name: outputs.read(name, rows.schema) for name, rows in streams.items()}
+        query.stop()
 
 
 def merge_into_table(
@@ -71,20 +62,36 @@ def merge_into_table(
     """
     spark = outputs.spark
     table = StoredTable(spark, outputs.path(name), merge)
-    writer = stream.writeStream.foreachBatch(lambda batch, number: table.upsert(changes(batch, number)))
-    with _large_state(spark):
-        query = _start(writer.outputMode("update"), outputs, name)
-    _finish([query])
+    for_each_batch(outputs, name, stream, lambda batch, number: table.upsert(changes(batch, number)))
     return table.read() if table.exists() else changes(spark.createDataFrame([], stream.schema), 0)
 
 
-def keep_aggregate(outputs: Outputs, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep a streaming aggregate in a stored table: each batch writes the new totals of the keys it touched."""
+def keep_latest(
+    outputs: Outputs,
+    name: str,
+    stream: DataFrame,
+    keys: Sequence[str],
+    totals: Callable[[DataFrame, int], DataFrame] = lambda aggregate, _: aggregate,
+) -> DataFrame:
+    """Keep a stored table to which each batch writes the new ``totals`` of the keys that it touched."""
     stored = merge_into_table(
         outputs,
         name,
-        aggregate,
-        changes=lambda totals, number: totals.withColumn("batch_no", F.lit(number).cast("bigint")),
+        stream,
+        changes=lambda batch, number: totals(batch, number).withColumn("batch_no", F.lit(number).cast("bigint")),
         merge=lambda versions: latest_per_key(versions, keys, ["batch_no"]),
     )
     return stored.drop("batch_no")
+
+
+def with_history(outputs: Outputs, name: str, batch: DataFrame, number: int, period: str) -> DataFrame:
+    """File a batch by its ``period`` column, and return all rows ever filed under the periods that it touches.
+
+    This is state on disk, of which a batch reads only its own part. A replayed batch replaces itself.
+    """
+    spark, folder = outputs.spark, outputs.path(f"{name}/{number}")
+    filed = batch.withColumn("period", F.col(period)).hint("rebalance", "period")
+    filed.write.partitionBy("period").parquet(folder, mode="overwrite")
+    touched = [path.rpartition("/")[2] for path in files.matching(spark, folder, "period=*")]
+    stored = spark.read.schema(batch.schema)
+    return stored.parquet(*[f"{files.literally(outputs.path(name))}/*/{part}" for part in touched])

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from creditloom.runtime import CHECKPOINT_SETTING, build_session
+from creditloom.runtime import AS_OF_VARIABLE, CHECKPOINT_SETTING, build_session
 from tests import datasets
 
 
@@ -25,20 +25,32 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def reporting_day(monkeypatch):
+    """The day that the tables describe."""
+    monkeypatch.setenv(AS_OF_VARIABLE, "2024-07-15")
+
+
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def tiny() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
     """The only size with enough defaulters to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +66,8 @@ def empty(tiny, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def planted(tmp_path_factory) -> str:
     return datasets.planted_signal(tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(scope="session")
+def many_defaulters(large, tmp_path_factory) -> str:
+    return datasets.many_defaulters(large, tmp_path_factory.mktemp("many_defaulters"))

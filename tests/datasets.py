@@ -1,6 +1,7 @@
 """Tables that the tests build: harder copies of the bank's tables, and customers with a known cause of default."""
 
 import random
+from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -110,7 +111,7 @@ def _awkward_rows(name: str, schema: pa.Schema, originals: list[dict], chance: r
     return rows
 
 
-def write_parts(table: pa.Table, folder: Path, parts: range, of: int) -> None:
+def write_parts(table: pa.Table, folder: Path, parts: Iterable[int], of: int) -> None:
     """Cut a table into ``of`` slices and write the given ones as files of a folder."""
     folder.mkdir(parents=True, exist_ok=True)
     size = -(-table.num_rows // of)
@@ -118,6 +119,18 @@ def write_parts(table: pa.Table, folder: Path, parts: range, of: int) -> None:
         pq.write_table(table.slice(part * size, size), folder / f"part-{part}.parquet")
 
 
+def many_defaulters(source: str, target: Path) -> str:
+    """The same customers and cards with made-up labels, by which two in five have defaulted."""
+    pq.write_table(read(source, "customer_extract"), target / "customer_extract.parquet")
+    people = read(source, "card_portfolio")["cnic"].to_pandas().str.replace("-", "").dropna().unique()
+    aging = (np.arange(len(people)) % 5 < 2).astype("int32")
+    pq.write_table(pa.table({"cnic": people, "ag": aging}), target / "card_portfolio.parquet")
+    baseline = read(source, "card_baseline").drop_columns("defaulter")
+    labels = np.where(np.arange(len(baseline)) % 9 < 4, "Yes", "No")
+    pq.write_table(baseline.append_column("defaulter", [labels]), target / "card_baseline.parquet")
+    return str(target)
+
+
 def planted_signal(target: Path, customers: int = 900) -> str:
     """Made-up customers, of whom the young with little money tend to default. All else is noise or missing.
 

@@ -77,6 +77,11 @@ def stored(folder: Path, name: str) -> pd.DataFrame:
     return pd.read_parquet(folder / name)
 
 
+def latest_release(folder: Path) -> Path:
+    """The folder of the last published release, found without Spark."""
+    return max(folder.glob("*/_PUBLISHED")).parent
+
+
 def auc(labels, scores) -> float:
     """ROC AUC by comparing every defaulter with every non-defaulter."""
     labels, scores = np.asarray(labels), np.asarray(scores)

@@ -3,10 +3,12 @@ import re
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 
 from creditloom.plans import features, ingest, ingest_sql, labels
 from tests import datasets
-from tests.helpers import assert_same_rows, frame, run_sql, stored
+from tests.helpers import assert_same_rows, frame, latest_release, run_sql, stored
 
 
 def test_every_upload_is_loaded_or_quarantined(spark, large, tmp_path):
@@ -30,17 +32,29 @@ def worst_aging(cards: pd.DataFrame) -> pd.Series:
     return cards.groupby(cards.cnic.str.replace("-", "")).ag.max().drop("", errors="ignore")
 
 
-def test_refreshed_labels_combine_old_and_new_cards_and_a_rerun_changes_nothing(spark, large, tmp_path):
-    refreshed = frame(ingest.refresh_default_labels(spark, large, tmp_path), "person_id")
-    old = worst_aging(datasets.read(large, "card_portfolio").to_pandas())
-    both = pd.concat([old, worst_aging(stored(tmp_path, "card_rows"))]).groupby(level=0).max()
+def test_labels_are_refreshed_month_after_month_and_a_rerun_changes_nothing(spark, large, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    portfolio = datasets.read(large, "card_portfolio").select(["cnic", "ag"])
+    for month in range(2):
+        datasets.write_parts(datasets.read(large, "card_workbooks"), data / "card_workbooks.parquet", [month], of=2)
+        pq.write_table(portfolio, data / "card_portfolio.parquet")
+        refreshed = frame(ingest.refresh_default_labels(spark, str(data), output), "person_id")
+        old, loaded = worst_aging(portfolio.to_pandas()), stored(output, "card_rows")[["cnic", "ag"]]
+        both = pd.concat([old, worst_aging(loaded)]).groupby(level=0).max()
 
-    pd.testing.assert_series_equal(refreshed.worst_ag, both, check_names=False)
-    assert ((refreshed.defaulter == "Yes") == (both > 0)).all()
-    changed = refreshed.groupby("change_type").groups
-    assert set(changed["new"]) == set(both.index) - set(old.index)
-    assert set(changed["defaulted"]) == set(both.index[both > 0]) & set(old.index[~(old > 0)])
-    pd.testing.assert_frame_equal(frame(ingest.refresh_default_labels(spark, large, tmp_path), "person_id"), refreshed)
+        pd.testing.assert_series_equal(refreshed.worst_ag, both, check_names=False)
+        assert ((refreshed.defaulter == "Yes") == (both > 0)).all()
+        changed = refreshed.groupby("change_type").groups
+        assert set(changed["new"]) == set(both.index) - set(old.index)
+        assert set(changed["defaulted"]) == set(both.index[both > 0]) & set(old.index[~(old > 0)])
+
+        written = set(output.rglob("*.parquet"))
+        rerun = frame(ingest.refresh_default_labels(spark, str(data), output), "person_id")
+        pd.testing.assert_frame_equal(rerun, refreshed)
+        assert set(output.rglob("*.parquet")) == written
+
+        closed = pd.concat([loaded, pd.DataFrame({"cnic": ["a defaulter booked late"], "ag": [3]})])
+        portfolio = pa.concat_tables([portfolio, pa.Table.from_pandas(closed, portfolio.schema, preserve_index=False)])
 
 
 def test_the_quarantine_holds_the_lines_that_the_audit_counts_as_rejected(spark, awkward, tmp_path):
@@ -55,16 +69,28 @@ def test_the_quarantine_holds_the_lines_that_the_audit_counts_as_rejected(spark,
 def test_a_rerun_completes_a_merge_that_stopped_during_a_load(spark, large, tmp_path):
     ingest.upsert_customer_extract(spark, large, tmp_path)
     markers = sorted(tmp_path.glob("customers/*/_SUCCESS"))
-    assert [marker.parent.name.split("-")[1] for marker in markers] == ["snapshot", *["changes"] * 3, "snapshot"]
-    for marker in markers[2:]:
+    assert [marker.parent.name.split("-")[1] for marker in markers] == ["snapshot", *["changes"] * 3]
+    for marker in [*markers[2:], *tmp_path.glob("loaded_files/*/*/_SUCCESS")]:
         marker.unlink()
     rerun = ingest.upsert_customer_extract(spark, large, tmp_path, loads=2)
     assert_same_rows(rerun, run_sql(ingest_sql.UPSERT_CUSTOMER_EXTRACT, large))
 
 
+def test_a_merge_parses_only_new_files_and_writes_nothing_without_any(spark, small, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    datasets.write_parts(datasets.read(small, "customer_extract"), data / "customer_extract.parquet", range(1), of=1)
+    for part in range(2):
+        datasets.write_parts(datasets.read(small, "customer_feed"), data / "customer_feed.parquet", [part], of=2)
+        ingest.upsert_customer_extract(spark, str(data), output)
+    written = set(output.rglob("*.parquet"))
+    idle = ingest.upsert_customer_extract(spark, str(data), output)
+    assert_same_rows(idle, run_sql(ingest_sql.UPSERT_CUSTOMER_EXTRACT, small))
+    assert set(output.rglob("*.parquet")) == written and stored(output, "accepted_lines").line_id.is_unique
+
+
 def test_the_customer_view_reports_its_matches(spark, awkward, tmp_path):
     view = frame(features.customer_360(spark, awkward, tmp_path))
-    matches = stored(tmp_path, "source_matches").set_index("source").matched
+    matches = stored(latest_release(tmp_path / "customer_360"), "source_matches").set_index("source").matched
     depositors = set(datasets.read(awkward, "customer_deposits")["account_num"].to_pylist())
     assert matches.to_dict() == {
         "demographics": len(view),

@@ -1,7 +1,5 @@
 """Training jobs, judged on customers that the models have not seen."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -12,11 +10,12 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from creditloom.columns import BASELINE_FEATURES, NUMERIC_FEATURES
 from creditloom.models import classifiers, trees
 from creditloom.models.training_set import balanced_training_set
+from creditloom.operators.customer_view import MATCH_MARKS
 from creditloom.operators.sampling import train_rows
 from creditloom.plans import benchmarks, labels_sql, limits_sql, sampling, scoring, selection, training
 from creditloom.plans.inputs import modelling_rows
 from tests import datasets
-from tests.helpers import assert_same_rows, auc, frame, labelled_inputs, run_sql, stored
+from tests.helpers import assert_same_rows, auc, executed_plan, frame, labelled_inputs, latest_release, run_sql, stored
 
 USEFUL_AUC = 0.65
 
@@ -75,6 +74,7 @@ def test_the_whole_lending_job(spark, large, tmp_path):
     assert len(stored(tmp_path, "scores_with_declared_salary")) == len(labelled)
     assert stored(tmp_path, "decision_summary").accepted.item() == (scored.credit_limit > 0).sum()
     assert list(tmp_path.glob("limits/*.csv")) and list(tmp_path.glob("salary_brackets/*.csv"))
+    assert stored(tmp_path, "model_artifacts").passes.item() >= classifiers.PASSES_PER_STEP
 
     scoring.score_customers(spark, large, tmp_path, model_name="mlp", artifacts=str(tmp_path / "model_artifacts"))
     rescored = limits_sql.with_limits(f"read_parquet('{tmp_path}/scores/*.parquet')")
@@ -101,7 +101,8 @@ def test_training_stops_when_a_class_is_missing(spark, empty):
 
 def test_training_from_the_source_systems(spark, large, tmp_path):
     scored = frame(training.train_from_source_systems(spark, large, tmp_path), "account_num")
-    view = stored(tmp_path, "customer_view").set_index("account_num").sort_index()
+    view = stored(latest_release(tmp_path / "customer_360"), "customer_view").drop(columns=list(MATCH_MARKS))
+    view = view.set_index("account_num").sort_index()
     assert scored.label.equals(view.defaulter.map({"No": 0, "Yes": 1}))
     assert scored.subset.isna().equals(scored.label.isna()) and scored.default_prob.between(0, 1).all()
     assert auc(held_out(scored).label, held_out(scored).default_prob) >= 0.6
@@ -159,6 +160,45 @@ def balanced(spark, small):
     return balanced_training_set(train_rows(modelling_rows(spark, small)))
 
 
+def margin_objective_floor(inputs: np.ndarray, signs: np.ndarray) -> float:
+    """A value that no linear model's objective is below: that of a dual solution, improved pair by pair."""
+    multipliers, weights = np.zeros(len(signs)), np.zeros(inputs.shape[1])
+    while True:
+        pull = signs - inputs @ weights
+        room_up, room_down = (signs > 0) - multipliers, (signs < 0) + multipliers
+        up, down = np.where(room_up > 1e-9, pull, -np.inf).argmax(), np.where(room_down > 1e-9, pull, np.inf).argmin()
+        if pull[up] - pull[down] < 0.02:
+            return signs @ multipliers - weights @ weights / 2
+        apart = inputs[up] - inputs[down]
+        step = min((pull[up] - pull[down]) / (apart @ apart + 1e-12), room_up[up], room_down[down])
+        multipliers[[up, down]] += step, -step
+        weights += step * apart
+
+
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_the_margin_model_is_within_a_percent_of_the_least_objective(spark, request, size):
+    training_set = balanced_training_set(train_rows(modelling_rows(spark, request.getfixturevalue(size))))
+    *weights, intercept = classifiers.fit_linear_svm(training_set).coefficients
+    rows = frame(training_set.rows)
+    inputs, signs = np.stack(rows.input_values), 2.0 * rows.label.values - 1
+    reached = (1 - signs * (inputs @ weights + intercept)).clip(0).sum() + np.dot(weights, weights) / 2
+    assert 1 <= reached / margin_objective_floor(inputs, signs) <= 1.01
+
+
+def test_the_trial_network_sees_nothing_of_the_validation_people(balanced):
+    aside, everything = frame(balanced.validation), frame(balanced.rows)
+    trial = frame(balanced.without_validation().rows)
+    origins = {*trial.sample_no[~trial.synthetic], *trial.parent_id.dropna(), *trial.neighbour_id.dropna()}
+    assert origins == set(everything.sample_no[~everything.synthetic]) - set(aside.row_id)
+    assert aside.label.nunique() == 2 and trial.synthetic.any()
+
+
+def test_the_network_stops_where_the_validation_loss_was_least(balanced, monkeypatch):
+    losses = iter([0.6, 0.7, 0.5, 0.4999, 0.55, 0.1])
+    monkeypatch.setattr(classifiers, "balanced_log_loss", lambda *_: next(losses))
+    assert classifiers.fit_network(balanced).passes == 3 * classifiers.PASSES_PER_STEP
+
+
 def scores_and_inputs(model, training_set) -> tuple[pd.DataFrame, pd.DataFrame]:
     scored = frame(model.score(training_set.rows, "score"))
     return scored, pd.DataFrame(np.stack(scored.input_values), columns=training_set.preparation.names)
@@ -170,6 +210,7 @@ def test_a_forest_of_unequal_groves_scores_as_its_nodes_say(spark, balanced):
     nodes = frame(trees.forest_nodes(spark, forest, list(inputs)))
     np.testing.assert_allclose(scored.score, summed_leaves(nodes, inputs), atol=1e-12)
     assert nodes.groupby("tree_idx").leaf_value.sum().nunique() == 260
+    assert "Exchange" not in executed_plan(forest.score(balanced.rows, "score"))
 
 
 def test_each_boosted_tree_adds_a_tenth_of_the_mean_error_left_in_its_leaves(spark, balanced):
@@ -199,16 +240,19 @@ def test_the_node_table_counts_the_customers_that_reach_each_node(spark, large):
 
 
 def test_the_majority_decides_the_vote(spark, large):
-    voters = QUICK | {"forest": partial(classifiers.fit_random_forest, trees=20)}
-    votes = frame(benchmarks.majority_vote(spark, large, trainers=voters))
-    ayes = votes[list(voters)].sum(axis=1)
+    votes = frame(benchmarks.majority_vote(spark, large))
+    ayes = votes.logistic_vote + votes.forest_vote + votes.svm_vote
     assert set(ayes) == {0, 1, 2, 3} and (votes.predicted_status == (ayes >= 2)).all()
     assert held_out(votes[ayes > 0]).label.mean() >= 2 * held_out(votes).label.mean()
 
 
-def test_cross_validation_predicts_every_train_row_once(spark, large, tmp_path):
-    scores = frame(benchmarks.cross_validate_models(spark, large, tmp_path, trainers=QUICK, folds=3))
-    train = frame(sampling.train_test_split(spark, large)).query("subset == 'train'")
+@pytest.mark.parametrize(("size", "options"), [("planted", {}), ("large", {"trainers": QUICK, "folds": 3})])
+def test_cross_validation_predicts_every_train_row_once(spark, request, tmp_path, size, options):
+    data_dir = request.getfixturevalue(size)
+    scores = frame(benchmarks.cross_validate_models(spark, data_dir, tmp_path, **options))
+    train = frame(sampling.train_test_split(spark, data_dir)).query("subset == 'train'")
+    models = options.get("trainers", ["logistic", "mlp", "random_forest", "gradient_boosting", "subsampled_boosting"])
+    assert scores.model_name.value_counts().to_dict() == dict.fromkeys(models, options.get("folds", 10))
     for name, predictions in stored(tmp_path, "out_of_fold_predictions").groupby("model_name"):
         folds = scores[scores.model_name == name].sort_values("fold_idx")
         assert sorted(predictions.row_id) == sorted(train.row_id)
@@ -250,7 +294,7 @@ def test_training_gives_every_awkward_row_a_probability(spark, awkward, job):
 
 
 def test_the_feature_study_selects_inputs_that_training_can_use(spark, large, small, tmp_path):
-    study = frame(selection.feature_selection_study(spark, large, tmp_path, trainers=QUICK), "feature")
+    study = frame(selection.feature_selection_study(spark, large, tmp_path), "feature")
     significant = frame(selection.pearson_filter(spark, large), "feature").kept
     assert study.passed_filter.equals(significant.reindex(study.index, fill_value=True))
     passed, failed = study[study.passed_filter].sort_values("keep_order"), study[~study.passed_filter]
@@ -258,7 +302,7 @@ def test_the_feature_study_selects_inputs_that_training_can_use(spark, large, sm
     assert failed[["keep_order", "test_accuracy", "test_auc"]].isna().all(axis=None) and not failed.selected.any()
     assert passed.selected.equals(passed.keep_order <= passed.keep_order[passed.test_accuracy.idxmax()])
     assert passed.test_auc.iloc[-1] >= USEFUL_AUC
-    assert set(stored(tmp_path, "classification_report").model_name) == set(QUICK)
+    assert set(stored(tmp_path, "classification_report").model_name) == {"logistic", "linear_svm", "random_forest"}
 
     training.train_default_model(spark, small, tmp_path, selected_features=str(tmp_path / "selected_features"))
     inputs = stored(tmp_path, "model_artifacts").inputs.item()
@@ -267,7 +311,7 @@ def test_the_feature_study_selects_inputs_that_training_can_use(spark, large, sm
 
 
 def test_balancing_before_the_split_flatters_a_model(spark, large):
-    check = frame(benchmarks.oversampling_leakage_check(spark, large, trainer=classifiers.fit_logistic), "protocol")
+    check = frame(benchmarks.oversampling_leakage_check(spark, large), "protocol")
     default_rate = (check.tp + check.fn) / check[["tp", "fp", "tn", "fn"]].sum(axis=1)
     assert default_rate.to_dict() == pytest.approx({"balance_first": 0.5, "split_first": 0.025}, abs=0.02)
     assert check.f1["balance_first"] > 3 * check.f1["split_first"]

@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Row
 
 from creditloom.columns import BASELINE_FEATURES
-from creditloom.operators import oversampling
+from creditloom.operators import clustering, oversampling
 from creditloom.operators.sampling import ClassCounts
 from creditloom.plans import labels_sql, sampling, sampling_sql
+from creditloom.settings import Settings
 from creditloom.sources.tables import small_table
 from tests.helpers import assert_same_rows, distances, frame, labelled_inputs, run_sql, settings, stored
 
@@ -70,6 +71,30 @@ def test_smote_draws_evenly_from_the_exact_neighbours(spark, awkward, tmp_path):
     assert counts["before", "Yes"] == real.label.sum() and counts["after", "Yes"] == counts["before", "No"]
 
 
+def test_exact_neighbours_and_smote_among_thousands_of_defaulters(spark, many_defaulters):
+    cleaned = run_sql(labels_sql.CLEAN_BASELINE, many_defaulters).to_pandas().set_index("baseline_id").sort_index()
+    defaulters = cleaned.query("label == 1").drop(columns="label")
+    ids = defaulters.index.values
+    nearest = ids[distances(defaulters.values).argsort(axis=1, kind="stable")[:, :5]]
+    found = frame(sampling.minority_neighbours(spark, many_defaulters)).sort_values(["baseline_id", "neighbour_rank"])
+    assert len(ids) > 5_000 and found.neighbour_id.tolist() == nearest.ravel().tolist()
+    added = frame(sampling.smote_oversample(spark, many_defaulters)).query("synthetic")
+    assert set() < set(zip(added.parent_id, added.neighbour_id)) <= set(zip(ids.repeat(5), nearest.ravel()))
+
+
+def test_kmeans_smote_in_clusters_of_thousands_of_defaulters(spark, many_defaulters):
+    balanced = sampling.kmeans_smote_oversample(spark, many_defaulters, settings=Settings(clusters=2))
+    real, added = split_balanced(frame(balanced))
+    near = []
+    for cluster, rows in added.groupby("cluster_id"):
+        members = real[(real.cluster_id == cluster) & (real.label == 1)]
+        apart = distances(np.stack(members.input_values))[members.index.get_indexer(rows.parent_id)]
+        chosen = apart[range(len(rows)), members.index.get_indexer(rows.neighbour_id)]
+        assert rows.neighbour_id.isin(members.index).all()
+        near += list(chosen <= np.sort(apart)[:, 9])
+    assert real.label.sum() > 5_000 and np.mean(near) >= 0.9
+
+
 def test_kmeans_smote_draws_from_near_defaulters_of_one_cluster(spark, large):
     real, added = split_balanced(frame(sampling.kmeans_smote_oversample(spark, large)))
     np.testing.assert_allclose(np.stack(real.input_values), labelled_inputs(large).drop(columns="label"))
@@ -129,8 +154,9 @@ def test_both_sharing_plans_balance_the_classes(spark, small):
     assert (quotas[plan.defaulters < 2] == 0).all(axis=None)
 
 
-@pytest.mark.parametrize("size", ["planted", "awkward", "large"])
-def test_the_clusters_have_converged(spark, request, tmp_path, size):
+@pytest.mark.parametrize(("size", "first_passes"), [("planted", 20), ("awkward", 20), ("large", 20), ("small", 1)])
+def test_the_clusters_have_converged(spark, request, monkeypatch, tmp_path, size, first_passes):
+    monkeypatch.setattr(clustering, "FIRST_PASSES", first_passes)
     data_dir = request.getfixturevalue(size)
     clustered = frame(sampling.training_clusters(spark, data_dir, tmp_path), "row_id")
     vectors = labelled_inputs(data_dir).drop(columns="label")
@@ -143,11 +169,13 @@ def test_the_clusters_have_converged(spark, request, tmp_path, size):
     assert stored(tmp_path, "clusters").defaulters.sum() == clustered.label.sum()
 
 
-def test_approximate_neighbours_of_labelled_defaulters(spark, awkward):
-    found = frame(sampling.minority_neighbours_approx(spark, awkward))
-    defaulters = labelled_inputs(awkward).query("label == 1").drop(columns="label")
-    apart = pd.DataFrame(distances(defaulters.values), defaulters.index, defaulters.index)
-    pairs = list(zip(found.row_id, found.neighbour_id))
-    assert len(set(pairs)) == 10 * len(defaulters)
-    np.testing.assert_allclose(found.distance, apart.stack().loc[pairs], atol=1e-9)
-    assert (apart.rank(axis=1, method="min").stack().loc[pairs] <= 10).mean() >= 0.9
+@pytest.mark.parametrize("size", ["awkward", "many_defaulters"])
+def test_approximate_neighbours_of_labelled_defaulters(spark, request, size):
+    data_dir = request.getfixturevalue(size)
+    found = frame(sampling.minority_neighbours_approx(spark, data_dir))
+    defaulters = labelled_inputs(data_dir).query("label == 1").drop(columns="label")
+    apart = distances(defaulters.values)
+    rows, others = map(defaulters.index.get_indexer, (found.row_id, found.neighbour_id))
+    assert len(set(zip(rows, others))) == 10 * len(defaulters)
+    np.testing.assert_allclose(found.distance, apart[rows, others], atol=1e-9)
+    assert (apart[rows, others] <= np.sort(apart)[rows, 9]).mean() >= 0.9

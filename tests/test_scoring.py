@@ -1,4 +1,3 @@
-import shutil
 from datetime import date
 
 import numpy as np
@@ -7,28 +6,45 @@ import pytest
 
 from creditloom import cli
 from creditloom.models.network import weighted_sums
+from creditloom.operators import limits
 from creditloom.operators.policies import POLICY_SCHEMA
 from creditloom.plans import scoring
+from creditloom.runtime import AS_OF_VARIABLE
+from creditloom.sources.outputs import Outputs
 from creditloom.sources.tables import small_table
 from tests import datasets
-from tests.helpers import stored
+from tests.helpers import assert_same_rows, latest_release, stored
 
 
-def test_a_run_replaces_only_its_own_date(spark, tiny, tmp_path):
+def test_a_run_replaces_only_its_own_date_even_with_nothing(spark, tiny, empty, tmp_path):
     june, july = date(2024, 6, 15), date(2024, 7, 15)
-    scoring.score_and_set_limits(spark, tiny, tmp_path, as_of=june)
-    june_files = set((tmp_path / "limits").rglob("*.parquet"))
-    scoring.score_and_set_limits(spark, tiny, tmp_path, as_of=july, model_name="logistic_v2")
-    # What a run leaves behind when it stops while writing.
-    shutil.copytree(tmp_path / f"limits/as_of={july}", tmp_path / f"limits/.spark-staging-stopped/as_of={july}")
-    published = scoring.score_and_set_limits(spark, tiny, tmp_path, as_of=july)
-
     customers = datasets.read(tiny, "customer_extract").num_rows
-    assert published.count() == customers
-    assert all(part.exists() for part in june_files)
-    assert stored(tmp_path, "limits").groupby("row_id").default_prob.agg(["size", "nunique"]).eq([2, 1]).all(axis=None)
-    assert stored(tmp_path, "decision_summary").total.tolist() == [customers, customers]
-    assert stored(tmp_path, "risk_summary").scored.sum() == 2 * customers
+    for data_dir, day in ((tiny, june), (tiny, july), (empty, july)):
+        scoring.score_and_set_limits(spark, data_dir, tmp_path, as_of=day)
+    for day, rows in ((june, customers), (july, 0)):
+        release = latest_release(tmp_path / f"as_of={day}")
+        assert len(stored(release, "limits")) == stored(release, "risk_summary").scored.sum() == rows
+        assert stored(release, "decision_summary").total.tolist() == [rows]
+
+
+def test_a_run_that_stops_while_publishing_leaves_the_release_before(spark, tiny, tmp_path, monkeypatch):
+    def published():
+        return Outputs(spark, tmp_path).published("as_of=2024-07-15", "limits")
+
+    before = scoring.score_and_set_limits(spark, tiny, tmp_path, model_name="logistic_v2")
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(limits, "decision_summary", lambda _: 1 / 0)
+        scoring.score_and_set_limits(spark, tiny, tmp_path)
+    assert_same_rows(published(), before)
+    after = scoring.score_and_set_limits(spark, tiny, tmp_path)
+    assert_same_rows(published(), after)
+    assert not after.exceptAll(before).isEmpty()
+
+
+def test_a_job_refuses_to_guess_its_date(spark, tiny, monkeypatch):
+    monkeypatch.delenv(AS_OF_VARIABLE)
+    with pytest.raises(ValueError, match="pass as_of"):
+        scoring.score_and_set_limits(spark, tiny)
 
 
 def test_scoring_names_the_columns_that_it_lacks(spark, tiny, tmp_path):

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from creditloom.operators.tables import keep_columns, select_by_position
 from creditloom.plans import income, ingest
 from creditloom.sources import customer_feed, workbooks
-from creditloom.sources.database import Connection, read_database_table
+from creditloom.sources.database import Connection, read_by_last_digits, read_database_table
 from creditloom.sources.delimited import COMMA, TAB
 from creditloom.sources.outputs import Outputs
 from creditloom.sources.stored_table import StoredTable
 from creditloom.sources.tables import read_table, small_table
 from tests.datasets import ODD_TEXT
-from tests.helpers import executed_plan, tuples
+from tests.helpers import executed_plan, settings, stored, tuples
 
 SHEET = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -170,6 +170,32 @@ def test_a_text_extract_becomes_a_table_with_ids_as_text(spark, tmp_path):
         ingest.ingest_extract_files(spark, str(inbox))
 
 
+def test_bad_lines_of_an_extract_are_quarantined_and_delivered_ids_kept(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test.
+    bad = {
+        "4\t1\t1\tM\t1\t12,500": "bad_number",
+        "5\t1\t1\tM\t1.5\t1": "bad_number",
+        "6\t1\t1\tM\t1\t1e999": "bad_number",
+        "7\t1\t1": "field_count",
+        "8\t1\t1\tM\t1\t1\t1": "field_count",
+        "NA\t1\t1\tM\t1\t1": "no_key",
+    }
+    header = "row_id\taccount_num\tid_number\tgender\tno_of_loans\tnow_age"
+    (tmp_path / "a.txt").write_text("\n".join([header, "3\t01\tNA\tNULL\t2.0\t4e1", *bad, "1\t02\t7\tF\tNaN\t"]))
+    loaded = ingest.ingest_extract_files(spark, str(tmp_path / "a.txt"), tmp_path)
+    assert [kind for _, kind in loaded.dtypes] == ["bigint", "string", "string", "string", "int", "double"]
+    assert tuples(loaded) == [(1, "02", "7", "F", None, None), (3, "01", None, None, 2, 40.0)]
+    assert stored(tmp_path, "quarantined_customer_extract").set_index("raw_line").reason.to_dict() == bad
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_lines_are_numbered_by_file_name_and_line_however_files_are_split(spark, tmp_path, split_bytes):
+    for name, ages in (("b", range(10, 400)), ("c", range(400, 450)), ("a", range(10))):
+        (tmp_path / f"{name}.txt").write_text("age\tdefaulter\n" + "".join(f"{age}\tNo\n" for age in ages))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert tuples(ingest.ingest_baseline_files(spark, str(tmp_path))) == [(age, age, "No") for age in range(450)]
+
+
 def test_columns_are_chosen_by_position_or_in_table_order(spark):
     rows = small_table(spark, [(1, 2, 3)], "a int, b int, c int")
     assert tuples(select_by_position(rows.toDF("x.y", "same", "same"), {"last": 2, "first": 0})) == [(3, 1)]
@@ -223,6 +249,12 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, database
     assert "made-up" not in repr(connection)
 
 
+def test_a_database_table_is_read_whole_by_the_last_digits_of_a_key(spark, database):
+    connection, deposits = database
+    read = read_by_last_digits(spark, connection, "customer_deposits", "account_num", connections=4)
+    assert read.rdd.getNumPartitions() == 5 and tuples(read) == tuples(deposits)
+
+
 def test_incomes_are_estimated_from_a_database(spark, database):
     connection, _ = database
     assert tuples(income.proxy_income_from_database(spark, connection)) == [("007", 111_100 / 4, 4)]

@@ -192,3 +192,10 @@ def test_significance_of_the_baseline_features(spark, large):
 def test_significance_is_null_without_a_unique_finite_fit(spark, vectors, labels):
     summary = logistic.significance(vector_rows(spark, vectors, labels).coalesce(1), ["a", "b"])
     assert tuples(summary) == [(name, *[None] * 6) for name in "ab"]
+
+
+def test_running_out_of_passes_is_an_error_unless_the_classes_are_separable(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_PASSES", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.significance(vector_rows(spark, [[1], [2], [3], [4]], [0, 1, 1, 1]), ["a"])
+    assert logistic.significance(vector_rows(spark, [[-1], [2], [3], [4]], [0, 1, 1, 1]), ["a"]).first().z is None
