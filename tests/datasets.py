@@ -124,7 +124,8 @@ def many_defaulters(source: str, target: Path) -> str:
     pq.write_table(read(source, "customer_extract"), target / "customer_extract.parquet")
     people = read(source, "card_portfolio")["cnic"].to_pandas().str.replace("-", "").dropna().unique()
     aging = (np.arange(len(people)) % 5 < 2).astype("int32")
-    pq.write_table(pa.table({"cnic": people, "ag": aging}), target / "card_portfolio.parquet")
+    cards = pa.table({"cnic": people, "ag": aging, "mth_basic_salary": [30_000] * len(people)})
+    pq.write_table(cards, target / "card_portfolio.parquet")
     baseline = read(source, "card_baseline").drop_columns("defaulter")
     labels = np.where(np.arange(len(baseline)) % 9 < 4, "Yes", "No")
     pq.write_table(baseline.append_column("defaulter", [labels]), target / "card_baseline.parquet")
