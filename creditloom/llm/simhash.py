@@ -20,50 +20,63 @@ BITS = 64
 WORD = r"[\p{L}\p{M}\p{N}]+"
 MAX_TABLES = 64
 
-# The votes for bit b and for bit b + 32 are counted in the two halves of one long. A word never weighs more
-# than the characters it takes up, so neither half can overflow.
+# Votes are counted several to a long. A handful of words is tallied in signed bytes, eight to a long, which their
+# weights cannot overflow. The text's own tally keeps bit b and bit b + 32 in the two halves of a long.
+MAX_WEIGHT = 15
+_HANDFUL = 127 // MAX_WEIGHT
 _HALF = BITS // 2
-_BOTH_HALVES = 1 << _HALF | 1
+_EVERY_BYTE = 0x0101010101010101
+_BYTE_OF_EACH_HALF = 0x000000FF000000FF
 
 
 def _weighted_terms(words: Column) -> Column:
     """``(hash, weight)`` of each distinct word in a sorted array.
 
-    The weight is the word's length, which stands in for its rarity and needs no corpus, times 1 + log2 of
-    its count, rounded down.
+    The weight is the word's length, which stands in for its rarity and needs no corpus, plus the whole part of
+    the binary logarithm of its count, up to ``MAX_WEIGHT``.
     """
-    positions = F.transform(words, lambda _, position: position)
+    positions = F.slice(F.sequence(F.lit(0), F.size(words)), 1, F.size(words))
     run_ends = F.filter(positions, lambda position: ~words[position].eqNullSafe(F.get(words, position + 1)))
 
     def term(end: Column, previous_end: Column) -> Column:
-        repeats = F.floor(F.log2(end - F.coalesce(previous_end, F.lit(-1)) + 0.5))
-        return F.struct(F.xxhash64(words[end]).alias("hash"), (F.length(words[end]) * (1 + repeats)).alias("weight"))
+        doublings = F.floor(F.log2(end - F.coalesce(previous_end, F.lit(-1)) + 0.5))
+        weight = F.least(F.length(words[end]) + doublings, F.lit(MAX_WEIGHT))
+        return F.struct(F.xxhash64(words[end]).alias("hash"), weight.alias("weight"))
 
     return let(run_ends, lambda ends: F.transform(ends, lambda end, run: term(end, F.get(ends, run - 1))))
 
 
 def _majority(terms: Column) -> Column:
-    """The long whose set bits are those with more weight for them than against."""
+    """The long whose set bits are those with more weight for them than against. A tally ends with the total."""
+    zero = F.lit(0).cast("long")
 
     def vote(tally: Column, term: Column) -> Column:
-        set_bits = [F.shiftrightunsigned(term["hash"], bit).bitwiseAND(_BOTH_HALVES) for bit in range(_HALF)]
-        in_favour = [tally[bit] + term["weight"] * pair for bit, pair in enumerate(set_bits)]
-        return F.array(*in_favour, tally[_HALF] + term["weight"])
+        set_bits = [F.shiftrightunsigned(term["hash"], bit).bitwiseAND(_EVERY_BYTE) for bit in range(8)]
+        return F.array(*[tally[place] + term["weight"] * bits for place, bits in enumerate([*set_bits, 1])])
+
+    def add_handful(tally: Column, first: Column) -> Column:
+        def widened(few: Column) -> Column:
+            counts = [F.shiftright(few[bit % 8], bit // 8 * 8).bitwiseAND(_BYTE_OF_EACH_HALF) for bit in range(_HALF)]
+            return F.array(*[tally[place] + count for place, count in enumerate([*counts, few[8]])])
+
+        return F.aggregate(F.slice(terms, first, _HANDFUL), F.array_repeat(zero, 9), vote, widened)
 
     def outcome(tally: Column) -> Column:
         def append(bits: Column, bit: Column) -> Column:
-            in_favour = F.when(bit < _HALF, tally[bit] % (1 << _HALF)).otherwise(F.shiftright(tally[bit % _HALF], _HALF))
+            pair = tally[bit % _HALF]
+            in_favour = F.when(bit < _HALF, pair % (1 << _HALF)).otherwise(F.shiftright(pair, _HALF))
             return F.shiftleft(bits, 1).bitwiseOR((2 * in_favour > tally[_HALF]).cast("long"))
 
-        return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), F.lit(0).cast("long"), append)
+        return F.aggregate(F.sequence(F.lit(BITS - 1), F.lit(0)), zero, append)
 
-    return F.aggregate(terms, F.array_repeat(F.lit(0).cast("long"), _HALF + 1), vote, outcome)
+    handfuls = F.sequence(F.lit(1), F.size(terms) + 1, F.lit(_HANDFUL))
+    return F.aggregate(handfuls, F.array_repeat(zero, _HALF + 1), add_handful, outcome)
 
 
 def simhash(text: Column | str) -> Column:
     """The 64-bit fingerprint of a whole text, ignoring case and punctuation. Null or no words give 0."""
     words = F.sort_array(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), 0))
-    return _majority(let(words, _weighted_terms))
+    return let(let(words, _weighted_terms), _majority)
 
 
 def hamming_distance(one: Column, other: Column) -> Column:
@@ -101,8 +114,8 @@ def hamming_links(fingerprints: DataFrame, radius: int = 3, slice_rows: int = 51
     low = tiles.where(F.col("slice") == F.col("low_slice")).select(*tile, F.col("fingerprint").alias("a"))
     high = tiles.where(F.col("slice") == F.col("high_slice")).select(*tile, F.col("fingerprint").alias("b"))
     a, b = F.col("a"), F.col("b")
-    first_table = F.coalesce(*[F.when(a.bitwiseXOR(b).bitwiseAND(mask) == 0, table) for table, mask in enumerate(masks)])
-    once = ((F.col("low_slice") < F.col("high_slice")) | (a < b)) & (F.col("table") == first_table)
+    agree_in = [F.when(a.bitwiseXOR(b).bitwiseAND(mask) == 0, table) for table, mask in enumerate(masks)]
+    once = ((F.col("low_slice") < F.col("high_slice")) | (a < b)) & (F.col("table") == F.coalesce(*agree_in))
     return low.join(high, tile).where((hamming_distance(a, b) <= radius) & once).select("a", "b")
 
 
