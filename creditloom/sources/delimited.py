@@ -85,7 +85,7 @@ def read_by_header(
     kinds = {name: "bigint" if name == key else types.get(name, "string") for name in names}
     values = {name: _typed(F.col(name), kind) for name, kind in kinds.items()}
     unreadable = [value.isNull() & unless_missing(F.col(name)).isNotNull() for name, value in values.items()]
-    reason = F.when(F.col("_malformed").isNotNull(), "field_count").when(F.array_max(F.array(*unreadable)), "bad_number")
+    reason = F.when(F.isnotnull("_malformed"), "field_count").when(F.array_max(F.array(*unreadable)), "bad_number")
     if key in names:
         reason = reason.when(values[key].isNull(), "no_key")
     records = staged(
