@@ -34,6 +34,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # HotSpot never compiles a longer method, and a stage with many features can reach that size.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # Folds and passes repeat their plans, and each compiles more than the default 100 classes.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             # ICU's case tables take every JVM many seconds to build; Java's own are ready at once.
             "spark.sql.icu.caseMappings.enabled": "false",
             **(settings or {}),
