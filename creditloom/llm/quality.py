@@ -25,13 +25,8 @@ from creditloom.runtime import broadcast_object
 HASHED_INPUTS = 1 << 17
 
 _PROSE_MARKS = ".,;:?'\"()-"
-_BYTE_CLASSES = np.array(
-    [
-        [chr(byte) in members for byte in range(256)]
-        for members in (string.ascii_uppercase, string.digits, _PROSE_MARKS, set(string.punctuation) - set(_PROSE_MARKS))
-    ],
-    float,
-)
+_CLASSES = string.ascii_uppercase, string.digits, _PROSE_MARKS, set(string.punctuation) - set(_PROSE_MARKS)
+_BYTE_CLASSES = np.array([[chr(byte) in members for byte in range(256)] for members in _CLASSES], float)
 
 
 def describe(text: str | None, *metadata: object) -> tuple[np.ndarray, np.ndarray]:

@@ -38,7 +38,8 @@ _CALIBRATE_ONE_IN = 4
 
 _WORD = re.compile(r"\w+")
 # Windows end between words and stay below the 64 literals at which zstandard starts to entropy-code them.
-_WINDOW = re.compile(rb"[^ ].{0,54}(?= |$)|[^ ]{55}")
+_WINDOW_BYTES = 55
+_WINDOW = re.compile(rb"[^ ].{0,%d}(?= |$)|[^ ]{%d}" % (_WINDOW_BYTES - 1, _WINDOW_BYTES))
 # zstandard stores a block verbatim unless it saves several bytes, and seeks no match in its last few. Padding
 # that always compresses makes every saved byte show.
 _PADDED = bytes(32) + b" %b " + b"\1" * 12
@@ -54,7 +55,7 @@ def _windows(words: Sequence[str]) -> list[bytes]:
 
 def _train_dictionary(words: Iterable[str]) -> bytes:
     """Dictionary content for these words. The trainer has to choose only when they do not all fit."""
-    samples = [f" {word} \2".encode() for word in words]
+    samples = [f" {word[:_WINDOW_BYTES]} \2".encode() for word in words]
     if sum(map(len, samples)) <= DICTIONARY_BYTES:
         return b"".join(samples)
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, split_point=1.0).as_bytes()
@@ -121,7 +122,7 @@ def _features(savings: list[int]) -> np.ndarray:
 
 
 def _calibrate(dictionaries: Dictionaries, rows: Sequence[Row]) -> np.ndarray:
-    """Logistic coefficients by Newton steps, held near a cautious guess that decides where rows are few."""
+    """Logistic coefficients, held near a cautious guess that decides where rows are few."""
     savings = dictionaries.comparer()
     inputs = np.array([_features(savings(_words(row.text))) for row in rows]).reshape(-1, len(SAVINGS) + 1)
     labels, weights = np.array([(row.label, row.weight) for row in rows]).reshape(-1, 2).T

@@ -15,6 +15,7 @@ from creditloom.sources.tables import read_table, small_table
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 
 INSULTS = ("schwurbx", "quylthch", "whyxjoch")
+ODD_MARKS = [(1, 1), (7, 0), (7, 1), (8, 0), (4, None), (None, 1)]
 CLASSIFIERS = [(fit_toxicity, with_toxicity), (fit_quality, with_quality)]
 
 
@@ -48,7 +49,7 @@ def test_insults_are_found_anywhere_in_unseen_texts(spark):
 
 
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
-@pytest.mark.parametrize("marks", [[], [(1, 0), (7, 0)], [(2, 1)], [(1, 1), (7, 0), (7, 1), (8, 0), (4, None), (None, 1)]])
+@pytest.mark.parametrize("marks", [[], [(1, 0), (7, 0)], [(2, 1)], ODD_MARKS])
 def test_odd_rows_and_scant_labels_give_probabilities(spark, fit, score, marks):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("score", F.lit("mine"))
     model = fit(docs, small_table(spark, marks, "doc_id long, mark int"), "mark")

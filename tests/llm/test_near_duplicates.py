@@ -54,7 +54,7 @@ def test_deep_trees_and_sliced_groups_equal_brute_force(spark):
     texts += [edited(texts[key], -key, 2) for key in range(6, 200, 7)]
     texts += [f"{template} {prose(key, 40)}" for key in range(150)]
     texts += [edited(texts[-key], key, 2) for key in range(1, 60)]
-    texts += list(itertools.accumulate(range(12), lambda text, step: edited(text, step, 2), initial=prose("chain", 100)))
+    texts += itertools.accumulate(range(12), lambda text, step: edited(text, step, 2), initial=prose("chain", 100))
     search = ChosenPath(0.85, leaf_size=4)
     found = near_duplicate_components(documents(spark, enumerate(texts)), 3, search, slice_shingles=20_000)
     assert sorted(found.collect()) == brute_force(texts, 3, 85)

@@ -83,9 +83,9 @@ def test_another_kind_of_tokenizer_sees_whole_texts(spark):
 def test_odd_rows_are_all_packed(spark):
     pieces = pack_documents(with_clashing_columns(documents(spark, ODD_ROWS)), 1).collect()
     ids = expected_ids(dict(enumerate(text for _, text in ODD_ROWS)))
-    assert Counter(
-        (piece.doc_id, *token) for piece in pieces for token in enumerate(np.frombuffer(piece.ids, ID_TYPE), piece.start)
-    ) == Counter((key, *token) for row, (key, _) in enumerate(ODD_ROWS) for token in enumerate(ids[row]))
+    placed = [(row.doc_id, *token) for row in pieces for token in enumerate(np.frombuffer(row.ids, ID_TYPE), row.start)]
+    expected = [(key, *token) for row, (key, _) in enumerate(ODD_ROWS) for token in enumerate(ids[row])]
+    assert Counter(placed) == Counter(expected)
     assert pack_documents(documents(spark, []), 1).collect() == []
 
 

@@ -19,7 +19,8 @@ def test_the_earliest_paragraph_stays_and_offsets_point_into_the_original(spark)
     texts = [f"intro\n{SHARED}\noutro", f"日本😀\n{respelt}\n\nlast", f"{SHARED}\nafter", "All rights reserved."]
     rows = cut(spark, [*texts, "All rights reserved."])
     assert [row.text for row in rows] == [texts[0], "日本😀\n\nlast", "after", texts[3], texts[3]]
-    assert [[texts[row.doc_id][start:end] for start, end in row.removed] for row in rows[:3]] == [[], [respelt], [SHARED]]
+    removed = [[texts[row.doc_id][start:end] for start, end in row.removed] for row in rows[:3]]
+    assert removed == [[], [respelt], [SHARED]]
 
 
 def test_a_rank_decides_before_the_id(spark):

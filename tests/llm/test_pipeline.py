@@ -18,7 +18,8 @@ TOXIC = {key: insulting(key) for key in range(300, 360)}
 def write_corpus(spark, folder, texts: dict) -> str:
     docs = documents(spark, texts.items()).withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(str(folder / "documents.parquet"))
-    docs.select("doc_id", docs.doc_id.isin(*TOXIC).cast("int").alias("toxic")).write.parquet(str(folder / "labels.parquet"))
+    labels = docs.select("doc_id", docs.doc_id.isin(*TOXIC).cast("int").alias("toxic"))
+    labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
@@ -34,7 +35,7 @@ def test_only_clean_text_reaches_the_sequences(spark, corpus):
 
 def test_stages_keep_the_columns_of_odd_rows(spark, corpus):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (9, "kim@example.org")]))
-    docs = docs.withColumns({name: F.lit(None).cast("long") for name in ("n_chars", "toxicity", "removed", "n_replaced")})
+    docs = docs.withColumns(dict.fromkeys(["n_chars", "toxicity", "removed", "n_replaced"], F.lit(None).cast("long")))
     kept = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = staged(stage(spark, kept, corpus))
