@@ -26,12 +26,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Rows of fewer files than there are cores, dealt out by their first column.
+    """Rows of a few small files, dealt out over all cores by their first column.
 
-    Parsing costs far more than a shuffle, and a table of a few files may not split well by itself.
+    Parsing costs far more than a shuffle, and such files may not split by themselves. A table with more splits
+    than there are cores is left as it is, which bounds the shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores, rows.columns[0])
+    fills_the_cores = len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() > cores
+    return rows if fills_the_cores else rows.repartition(cores, rows.columns[0])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None) -> DataFrame:
