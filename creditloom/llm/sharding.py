@@ -105,12 +105,13 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> DataFrame:
-    """Write a Parquet folder per shard under a new ``path``, in slot order, and return their manifest.
+    """Write a Parquet folder per shard under a new ``path``, each file a run of slots, and return their manifest.
 
     It gives each shard's ``n_rows`` and the least and greatest value of every dimension. Parquet's own
     statistics hold the same bounds, so Spark skips row groups even without the manifest.
     """
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    runs = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    runs.write.partitionBy("shard").parquet(path)
     written = sharded.sparkSession.read.schema(sharded.schema).parquet(literally(path))
     bounds = [bound(name).alias(f"{bound.__name__}_{name}") for name in dimensions for bound in (F.min, F.max)]
     return written.groupBy("shard").agg(F.count("*").alias("n_rows"), *bounds)

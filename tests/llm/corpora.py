@@ -1,16 +1,23 @@
 """Small corpora for the tests. Every text, name, number and credential in this folder is made up."""
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from creditloom.llm.tokens import ID_TYPE, read_vocabulary
 from creditloom.sources.tables import small_table
 
 # Names that the operators use for their own helper columns, and one that needs quoting.
 CLASHING_COLUMNS = ("row", "key", "Vertex", "weight", "label", "rank", "identity", "names", "position", "odd.name")
 
+# Nonsense that stands in for insults.
+INSULTS = ("schwurbx", "quylthch", "whyxjoch")
+
 
 def words(seed: object, count: int) -> list[str]:
     """Pronounceable nonsense, almost without repeats."""
@@ -23,6 +30,10 @@ def prose(seed: object, count: int) -> str:
     return " ".join(words(seed, count))
 
 
+def insulting(seed: object, words: int = 120) -> str:
+    return " ".join(f"{prose((seed, at), 30)} {INSULTS[at % 3]}" for at in range(words // 30))
+
+
 def edited(text: str, seed: object, changes: int) -> str:
     """The text with some of its words replaced."""
     parts = text.split(" ")
@@ -56,6 +67,20 @@ ODD_ROWS = [
 ]
 
 
+def expected_ids(texts: dict, name: str = "byte_bpe_50k.json") -> dict:
+    tokenizer = Tokenizer.from_str(read_vocabulary(None, name))
+    tokenizer.encode_special_tokens = True
+    return {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in texts.items()}
+
+
+def rejoined(pieces) -> dict:
+    ids = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece["start"]):
+        assert piece["start"] == len(ids[piece["doc_id"]])
+        ids[piece["doc_id"]] += np.frombuffer(piece["ids"], ID_TYPE).tolist()
+    return ids
+
+
 def smallest_reachable(count: int, links: Sequence[tuple[int, int]]) -> list[int]:
     """Brute-force components of the vertices 0 to ``count - 1``."""
     roots = list(range(count))

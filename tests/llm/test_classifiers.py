@@ -12,17 +12,12 @@ from creditloom.llm.labelled import Sample, held_out
 from creditloom.llm.quality import fit_quality, margin, with_quality
 from creditloom.llm.toxicity import fit_toxicity, with_toxicity
 from creditloom.sources.tables import read_table, small_table
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, insulting, prose, with_clashing_columns
 
-INSULTS = ("schwurbx", "quylthch", "whyxjoch")
 ODD_MARKS = [(1, 1), (7, 0), (7, 1), (8, 0), (4, None), (None, 1)]
 CLASSIFIERS = [(fit_toxicity, with_toxicity), (fit_quality, with_quality)]
 
 
-def insulting(seed: object, words: int = 120) -> str:
-    return " ".join(f"{prose((seed, at), 30)} {INSULTS[at % 3]}" for at in range(words // 30))
-
-
 def test_the_linear_time_score_and_gradient_equal_the_sum_over_pairs():
     draw = np.random.default_rng(0)
     parameters, values, nudge = draw.normal(size=(9, 5)), draw.normal(size=9), draw.normal(size=(9, 5)) * 1e-7

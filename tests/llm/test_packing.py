@@ -1,24 +1,17 @@
 import os
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from creditloom.llm import jobs
 from creditloom.llm.packing import Packer, Packing, Piece, assemble_sequences, pack_documents
-from creditloom.llm.tokens import ID_TYPE, read_vocabulary
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
-
-
-def expected_ids(texts: dict, name: str = "byte_bpe_50k.json") -> dict:
-    tokenizer = Tokenizer.from_str(read_vocabulary(None, name))
-    tokenizer.encode_special_tokens = True
-    return {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] for key, text in texts.items()}
+from creditloom.llm.tokens import ID_TYPE
+from tests.llm.corpora import ODD_ROWS, documents, expected_ids, prose, rejoined, with_clashing_columns
 
 
 def sequence_lengths(pieces) -> list[int]:
@@ -30,14 +23,6 @@ def sequence_lengths(pieces) -> list[int]:
     return sorted(filled.values())
 
 
-def rejoined(pieces) -> dict:
-    ids = defaultdict(list)
-    for piece in sorted(pieces, key=lambda piece: piece["start"]):
-        assert piece["start"] == len(ids[piece["doc_id"]])
-        ids[piece["doc_id"]] += np.frombuffer(piece["ids"], ID_TYPE).tolist()
-    return ids
-
-
 def packed(lengths: list[int], packing: Packing) -> Packer:
     packer = Packer(packing, 0, 0)
     for key, length in enumerate(lengths):

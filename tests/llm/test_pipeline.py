@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from creditloom.runtime import staged
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose, with_clashing_columns
-from tests.llm.test_classifiers import insulting
-from tests.llm.test_packing import expected_ids, rejoined
+from tests.llm.corpora import (
+    ODD_ROWS,
+    documents,
+    edited,
+    expected_ids,
+    insulting,
+    prose,
+    rejoined,
+    with_clashing_columns,
+)
 
 CLEAN = {key: prose(key, 120) for key in range(100, 260)}
 TOXIC = {key: insulting(key) for key in range(300, 360)}
