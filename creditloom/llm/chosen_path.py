@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.batches import computed
 from creditloom.llm.components import matrix_roots
 from creditloom.llm.shingles import mixed
+from creditloom.operators.tables import broadcast_if_small
 from creditloom.runtime import checkpointed, staged
 
 SKETCH_TOKENS = 128
@@ -125,7 +126,7 @@ def candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
         if crowded.isEmpty():
             break
         frontier = crowded.select("vertex", F.array("node").alias("nodes"), F.col("size").alias("parent_size"))
-        frontier = frontier.join(sketches, "vertex")
+        frontier = sketches.join(broadcast_if_small(frontier), "vertex")
 
     leaves = reduce(DataFrame.union, strides).where(~branches_again)
     gathered = (

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.components import matrix_roots
 from creditloom.llm.shingles import shingle_set, starts_a_run
+from creditloom.operators.tables import broadcast_if_small
 from creditloom.runtime import checkpointed
 
 # A slice holds about this many shingles. Each set is charged extra, which bounds their number as well.
 SLICE_SHINGLES = 1 << 19
 SET_CHARGE = 512
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 def linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -38,7 +39,9 @@ def linked_sets(sets: list[np.ndarray], similarity: float) -> np.ndarray:
         holds[owners[low:high], columns[low:high] - start] = 1
         common += (holds @ holds.T).astype(np.int32)
     share = Fraction(similarity).limit_denominator()
-    return common * (share.numerator + share.denominator) >= share.numerator * (sizes[:, None] + sizes)
+    common *= share.numerator + share.denominator
+    common -= share.numerator * sizes[:, None]
+    return common >= share.numerator * sizes
 
 
 def _compare_tiles(tiles: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -88,7 +91,7 @@ def confirmed_links(
         counts = checkpointed(loose.groupBy("group").agg(slices_needed.alias("loose_slices")))
         hosts = sliced.join(counts, "group").withColumns({"at": F.array(_own("slices")), "to": _every("loose_slices")})
         guests = loose.join(counts, "group").withColumns({"at": _every("slices"), "to": F.array(_own("loose_slices"))})
-        tiles = hosts.unionByName(guests).join(texts, "vertex")
+        tiles = texts.join(broadcast_if_small(hosts.unionByName(guests)), "vertex")
         tiles = tiles.withColumn("slice", F.explode("at")).withColumn("loose_slice", F.explode("to"))
         found = found.union(_compare_tiles(tiles, width, similarity))
     return found.select(F.col("vertex").alias("a"), F.col("root").alias("b")).distinct()
