@@ -7,7 +7,6 @@ otherwise (Charikar, 2002). For the search, the bits are cut into blocks. Finger
 """
 
 import itertools
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,9 @@ from creditloom.runtime import checkpointed
 
 BITS = 64
 WORD = r"[\p{L}\p{M}\p{N}]+"
-MAX_TABLES = 64
+
+# At radius 3 this gives 20 tables with keys of about 32 bits, which keeps buckets small for billions of texts.
+KEY_BLOCKS = 3
 
 # Votes are counted several to a long. A handful of words is tallied in signed bytes, eight to a long, which their
 # weights cannot overflow. The text's own tally keeps bit b and bit b + 32 in the two halves of a long.
@@ -89,23 +90,23 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - hamming_distance(one, other) / BITS
 
 
-def table_masks(radius: int, n_fingerprints: int) -> list[int]:
-    """The key bits of each table, as signed longs. Any choice finds every pair; longer keys compare fewer."""
-    blocks = radius + 1
-    while 2 ** (BITS * (blocks - radius) // blocks) < n_fingerprints and math.comb(blocks + 1, radius) <= MAX_TABLES:
-        blocks += 1
+def table_masks(radius: int, key_blocks: int = KEY_BLOCKS) -> list[int]:
+    """The key bits of each table, as signed longs. Any ``key_blocks`` finds every pair; more compare fewer."""
+    blocks = radius + key_blocks
+    if not 0 <= radius < blocks <= BITS:
+        raise ValueError(f"{BITS} bits do not allow a radius of {radius} with {key_blocks} blocks to a key.")
     borders = [1 << BITS * block // blocks for block in range(blocks + 1)]
     block_masks = [high - low for low, high in itertools.pairwise(borders)]
-    masks = map(sum, itertools.combinations(block_masks, blocks - radius))
+    masks = map(sum, itertools.combinations(block_masks, key_blocks))
     return [mask - (mask >> BITS - 1 << BITS) for mask in masks]
 
 
-def hamming_links(fingerprints: DataFrame, radius: int = 3, slice_rows: int = 512) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame, radius: int = 3, key_blocks: int = KEY_BLOCKS, slice_rows: int = 512
+) -> DataFrame:
     """Every pair ``(a, b)`` of a table's distinct ``fingerprint`` values within ``radius`` bits, once."""
-    if not 0 <= radius < BITS:
-        raise ValueError(f"The radius must be from 0 to {BITS - 1} bits, not {radius}.")
     distinct = checkpointed(fingerprints.select("fingerprint").dropna().distinct())
-    masks = [F.lit(mask).cast("long") for mask in table_masks(radius, distinct.count())]
+    masks = [F.lit(mask).cast("long") for mask in table_masks(radius, key_blocks)]
     keys = F.array(*[F.col("fingerprint").bitwiseAND(mask) for mask in masks])
     entries = distinct.select("fingerprint", F.posexplode(keys).alias("table", "key"))
     tiles = tiled(entries, ["table", "key"], "fingerprint", slice_rows)
@@ -119,7 +120,7 @@ def hamming_links(fingerprints: DataFrame, radius: int = 3, slice_rows: int = 51
     return low.join(high, tile).where((hamming_distance(a, b) <= radius) & once).select("a", "b")
 
 
-def with_hamming_groups(rows: DataFrame, radius: int = 3, slice_rows: int = 512) -> DataFrame:
+def with_hamming_groups(rows: DataFrame, radius: int = 3, key_blocks: int = KEY_BLOCKS) -> DataFrame:
     """Add ``n_links``, the other rows whose ``fingerprint`` is within ``radius`` bits, and ``component_id``.
 
     That is the smallest ``doc_id`` reachable by links. Equal fingerprints are searched once, however many rows
@@ -131,7 +132,7 @@ def with_hamming_groups(rows: DataFrame, radius: int = 3, slice_rows: int = 512)
         .groupBy("fingerprint")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     )
-    links = checkpointed(hamming_links(classes, radius, slice_rows))
+    links = checkpointed(hamming_links(classes, radius, key_blocks))
     vertices = classes.withColumnRenamed("fingerprint", "vertex")
     both_ways = links.union(links.select("b", "a")).toDF("vertex", "fingerprint")
     reached = both_ways.join(classes, "fingerprint").groupBy("vertex").agg(F.sum("copies").alias("reached"))
