@@ -1,6 +1,7 @@
 """Running Python on Arrow batches with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,9 +22,21 @@ def slices[Batch: (pa.Array, pa.RecordBatch)](batch: Batch, max_bytes: int = SLI
         yield from slices(batch.slice(len(batch) // 2), max_bytes)
 
 
+def returning_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Hand Arrow's freed memory back when a task ends. Workers are reused and would each keep their peak."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def computed_in_bulk(setup: Callable[[], Callable], returns: str, argument: Column | str, max_bytes: int) -> Column:
     """A column of type ``returns``. ``setup`` runs once per task and gives a function from array to array."""
 
+    @returning_memory
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
         for batch in batches:

@@ -18,14 +18,17 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.llm.batches import Memo, computed, computed_in_bulk
-from creditloom.llm.tokens import ID_TYPE, TEXT_BYTES, encode_by_words, read_vocabulary
+from creditloom.llm.batches import Memo, computed, computed_in_bulk, slices
+from creditloom.llm.tokens import ID_TYPE, encode_by_words, read_vocabulary
 from creditloom.runtime import broadcast_object
 
 # The split pattern of the byte-level vocabularies: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_IDS = 1024
 
+# How much text is searched for equal words at once. A decoder often runs beside the encoder, in its own process.
+TEXT_BYTES = 20 << 20
+
 Tokens = tuple[bytes, ...]
 
 
@@ -64,7 +67,8 @@ class TreeCodec:
         return left + right
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        return pa.array(map(self._encode_matches, words.to_numpy(zero_copy_only=False)), pa.binary())
+        parts = [pa.array(map(self._encode_matches, part.to_pylist()), pa.binary()) for part in slices(words, 1 << 18)]
+        return pa.concat_arrays(parts)
 
     def _encode_matches(self, text: str) -> bytes:
         tokens: list[bytes] = []

@@ -19,10 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from creditloom.llm.batches import slices, table_of
-from creditloom.llm.tokens import ID_BYTES, ID_TYPE, TEXT_BYTES, BulkTokenizer, read_vocabulary
+from creditloom.llm.batches import returning_memory, slices, table_of
+from creditloom.llm.tokens import ID_BYTES, ID_TYPE, BulkTokenizer, read_vocabulary
 from creditloom.runtime import broadcast_object, staged
 
+# How much text is searched for equal words at once. More saves tokenising and costs memory.
+TEXT_BYTES = 48 << 20
+
 _PLACED = pa.schema(
     [
         *[(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")],
@@ -160,6 +163,7 @@ def pack_documents(
     definition = broadcast_object(docs.sparkSession, read_vocabulary(tokenizer_file, "byte_bpe_50k.json"))
     ending = np.array([end_id], ID_TYPE).tobytes()
 
+    @returning_memory
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, packer = None, Packer(packing, 0, TaskContext.get().partitionId())
         for rows in (rows for batch in batches for rows in slices(batch, TEXT_BYTES)):

@@ -25,7 +25,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.llm.batches import Memo, computed
+from creditloom.llm.batches import Memo, computed, returning_memory
 from creditloom.llm.shingles import starts_a_run
 
 # What tells documents apart, in the order that ranks them.
@@ -133,6 +133,7 @@ def remove_repeated_paragraphs(
     rank = F.lit(0) if rank is None else rank
     named = docs.select(F.struct("*").alias("row"), rank.alias("rank"), "doc_id", F.hash(rank, "text").alias("version"))
 
+    @returning_memory
     def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_UnitHasher(units).of_batch, filter(len, batches))
 

@@ -16,8 +16,6 @@ from tokenizers import Tokenizer
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
-# How much text is searched for equal words at once. More saves encoding and costs memory.
-TEXT_BYTES = 48 << 20
 _WORDS_PER_CALL = 128
 
 # Classes of bytes. In UTF-8, white space beyond ASCII starts with one of the four bytes listed.
