@@ -18,6 +18,7 @@ from creditloom.plans import (
     ingest,
     labels,
     limits,
+    monthly,
     preparation,
     profiling,
     sampling,
@@ -45,6 +46,7 @@ _JOB_MODULES = (
     benchmarks,
     training,
     scoring,
+    monthly,
     limits,
     evaluation,
     streams,
@@ -89,7 +91,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     if "connection" in parameters:
         about = "JSON file with the JDBC url and properties such as user and password"
         parser.add_argument("--connection", required=True, type=_connection, help=about)
-    else:
+    if "data_dir" in parameters:
         parser.add_argument("--data", dest="data_dir", required=True, help="folder that holds the input")
     parser.add_argument("--output", dest="output_dir", required=True, help="folder for the result and the reports")
     for name, option in parameters.items():

@@ -1,5 +1,6 @@
 """Feed-forward networks as plain weights. A logistic model is the case without hidden layers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import ClassVar
@@ -65,17 +66,25 @@ class Network:
         weights[-1], biases[-1] = np.diff(weights[-1]), np.diff(biases[-1])
         return cls(tuple(weights), tuple(biases), "sigmoid")
 
-    def probability(self) -> Column:
-        """The probability of default of each row's ``VECTOR``."""
+    def forward_pass(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function from a rows-by-inputs matrix to each row's probability of default."""
         *hidden, (last_weights, last_bias) = zip(self.weights, self.biases)
         activate = ACTIVATIONS[self.activation]
 
-        @F.arrow_udf("double")
-        def network_probability(vectors: pa.Array) -> pa.Array:
-            values = to_matrix(vectors)
+        def forward(values: np.ndarray) -> np.ndarray:
             for weights, biases in hidden:
                 values = activate(weighted_sums(values, weights, biases))
-            return pa.array(sigmoid(weighted_sums(values, last_weights, last_bias)[:, 0]))
+            return sigmoid(weighted_sums(values, last_weights, last_bias)[:, 0])
+
+        return forward
+
+    def probability(self) -> Column:
+        """The probability of default of each row's ``VECTOR``."""
+        forward = self.forward_pass()
+
+        @F.arrow_udf("double")
+        def network_probability(vectors: pa.Array) -> pa.Array:
+            return pa.array(forward(to_matrix(vectors)))
 
         return network_probability(VECTOR)
 

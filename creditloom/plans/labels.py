@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import MODEL_FEATURES
 from creditloom.functions.codes import label_code
-from creditloom.operators import labels
+from creditloom.operators import aging, labels
 from creditloom.operators.tables import keep_columns, select_by_position, without_nan
 from creditloom.plans.inputs import labelled_customers
 from creditloom.sources.delimited import COMMA, TAB
@@ -59,6 +59,11 @@ def defaults_by_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.defaults_by_bracket(labels.card_holders(read_table(spark, data_dir, "card_portfolio")))
 
 
+def aging_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how cards move between aging states from month to month, to tell arrears that recover from defaults."""
+    return aging.roll_rates(read_table(spark, data_dir, "card_portfolio"))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rare defaulters are in both training sets, and what it takes to balance each."""
     baseline = read_table(spark, data_dir, "card_baseline").select(label_code("defaulter").alias("label"))

@@ -51,3 +51,18 @@ FROM classes WINDOW w AS (PARTITION BY data_set)
 """
 
 CLEAN_BASELINE = f"SELECT * FROM {BASELINE}"
+
+AGING_ROLL_RATES = """
+WITH states AS (
+    SELECT card_id, date_trunc('month', report_month)::DATE AS month_start,
+           CASE WHEN max(ag) <= 0 THEN 'current' WHEN max(ag) = 1 THEN '30' WHEN max(ag) = 2 THEN '60'
+                WHEN max(ag) >= 3 THEN '90+' ELSE 'unknown' END AS state
+    FROM card_portfolio GROUP BY 1, 2
+), moves AS (
+    SELECT a.month_start AS from_month, a.state AS from_state, coalesce(b.state, 'absent') AS to_state,
+           count(*) AS cards
+    FROM states a LEFT JOIN states b ON a.card_id = b.card_id AND b.month_start = a.month_start + INTERVAL 1 MONTH
+    WHERE a.month_start < (SELECT max(month_start) FROM states) GROUP BY ALL
+)
+SELECT *, cards / sum(cards) OVER (PARTITION BY from_month, from_state) AS roll_rate FROM moves
+"""

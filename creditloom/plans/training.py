@@ -1,6 +1,8 @@
 """End-to-end jobs that train a default model, save it and put it to use."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 from creditloom.columns import BASELINE_FEATURES, MODEL, NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
 from creditloom.functions.vectors import packed, unpacked
 from creditloom.models import classifiers, comparison, logistic
-from creditloom.models.artifacts import SavedModel
+from creditloom.models.artifacts import SCORE_COLUMNS, SavedModel
 from creditloom.models.elimination import elimination_ranking
 from creditloom.models.network import Network
 from creditloom.models.training_set import SAMPLE_KEY, TrainingSet, balanced_training_set
-from creditloom.operators import limits
+from creditloom.operators import limits, metrics, roc
+from creditloom.operators.aging import followed_holders
 from creditloom.operators.customer_view import DEMOGRAPHICS
 from creditloom.operators.labels import card_holders, default_labels, with_declared_salary, with_labels
 from creditloom.operators.ordering import with_rank
@@ -21,8 +24,10 @@ from creditloom.operators.preparation import Preparation
 from creditloom.operators.profiling import column_profile
 from creditloom.operators.sampling import ClassCounts, held_out_rows, laid_out_for_fitting, train_rows, with_subset
 from creditloom.operators.scaling import Standardiser
+from creditloom.operators.tables import lookup_join
 from creditloom.plans.features import customer_360
 from creditloom.plans.income import incomes_or_estimate
+from creditloom.plans.ingest import ingest_card_workbooks
 from creditloom.plans.inputs import baseline_rows, customer_rows, modelling_rows
 from creditloom.plans.scoring import customer_scores
 from creditloom.runtime import checkpointed, staged
@@ -41,6 +46,8 @@ NOT_FEATURES = ("account_num", "id_number", "defaulter", "short_payments", "late
 
 BASELINE_FEATURES_KEPT = 20
 
+_JUDGED = ("label", "default_prob", "predicted_status")
+
 
 def save_network(
     name: str, fitted: classifiers.MllibScorer, preparation: Preparation, labelled: DataFrame, outputs: Outputs
@@ -89,6 +96,31 @@ def _train_on_extract(
     return _release(name, training, labelled, outputs)
 
 
+def train_and_score_accounts(
+    outputs: Outputs,
+    name: str,
+    accounts: DataFrame,
+    labels: DataFrame,
+    settings: Settings,
+    numeric: Sequence[str] = NUMERIC_FEATURES,
+    nominal: Sequence[str] = NOMINAL_FEATURES,
+) -> DataFrame:
+    """Release a model trained on the card holders among one row per account, and score all with its saved copy.
+
+    Card holders also get their ``label`` and ``subset``.
+    """
+    has_label = F.col("label").isNotNull()
+    accounts = with_labels(accounts, labels, "left", settings.grace)
+    accounts = with_subset(accounts, "id_number", settings.test_share, settings.seed)
+    accounts = staged(accounts.withColumn("subset", F.when(has_label, F.col("subset"))))
+
+    # Oversampling tells rows apart by a whole number, which account numbers, being text, are not.
+    labelled = checkpointed(with_rank(accounts.where(has_label), [], ["account_num"], "row_id"))
+    training = balanced_training_set(train_rows(labelled), numeric, nominal, settings=settings)
+    model, _ = _release(name, training, labelled, outputs)
+    return model.score(accounts)
+
+
 def train_default_model(
     spark: SparkSession,
     data_dir: str,
@@ -154,18 +186,55 @@ def train_from_source_systems(
     outputs = Outputs(spark, output_dir)
     view = customer_360(spark, data_dir, outputs.folder, as_of=as_of)
     numeric = view.drop(*NOT_FEATURES, *DEMOGRAPHICS).columns
-    has_label = F.col("label").isNotNull()
-    labels = default_labels(read_table(spark, data_dir, "card_portfolio"))
-    accounts = with_labels(view.drop("defaulter"), labels, "left", settings.grace)
-    accounts = with_subset(accounts, "id_number", settings.test_share, settings.seed)
-    accounts = accounts.withColumn("subset", F.when(has_label, F.col("subset")))
-
-    # Oversampling tells rows apart by a whole number, which account numbers, being text, are not.
-    labelled = checkpointed(with_rank(accounts.where(has_label), [], ["account_num"], "row_id"))
-    training = balanced_training_set(train_rows(labelled), numeric=numeric, nominal=DEMOGRAPHICS, settings=settings)
-    model, _ = _release(model_name, training, labelled, outputs)
+    accounts, labels = view.drop("defaulter"), default_labels(read_table(spark, data_dir, "card_portfolio"))
+    scored = train_and_score_accounts(outputs, model_name, accounts, labels, settings, numeric, DEMOGRAPHICS)
     shown = ["account_num", "id_number", "label", "subset", "default_prob", "risk_category"]
-    return outputs.table("scores", model.score(accounts).select(shown))
+    return outputs.table("scores", scored.select(shown))
+
+
+def _side_by_side(**predictions: DataFrame) -> dict[str, DataFrame]:
+    """Accuracy, ROC AUC and confusion matrix of several sets of predictions, each under its name as ``test_set``."""
+    named = [rows.select(F.lit(name).alias("test_set"), *_JUDGED) for name, rows in predictions.items()]
+    judged = reduce(DataFrame.union, named)
+    outcomes = checkpointed(metrics.count_outcomes(judged, ["test_set"]))
+    areas = roc.roc_auc(roc.score_steps(judged, "test_set", "default_prob"), "test_set")
+    return {
+        "validation_summary": metrics.with_rates(outcomes).join(areas, "test_set"),
+        "validation_confusion_matrix": metrics.confusion_matrix(outcomes, ["test_set"]),
+    }
+
+
+def out_of_time_validation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_name: str = NEW_MODEL,
+    selected_features: str | None = None,
+    settings: Settings = STANDARD,
+) -> DataFrame:
+    """Train on the earlier card months, then test on who newly defaults in the uploaded workbooks.
+
+    A random hold-out shares its months with the train rows and can flatter a model, so both tests are reported
+    side by side. Nothing fitted sees the workbooks. Returns the scored customer rows of everyone in them who had
+    not defaulted before; ``earlier_subset`` is null for a new card holder.
+    """
+    outputs = Outputs(spark, output_dir)
+    later_cards = ingest_card_workbooks(spark, data_dir, outputs.folder)
+    model, predictions = _train_on_extract(outputs, data_dir, model_name, selected_features, settings, None, None)
+    holders = followed_holders(read_table(spark, data_dir, "card_portfolio"), later_cards, settings.grace)
+    followed = lookup_join(customer_rows(spark, data_dir), "id_number", holders, "person_id", "inner")
+    scored = model.score(with_subset(followed, "id_number", settings.test_share, settings.seed)).select(
+        "row_id",
+        "id_number",
+        F.when(F.col("known_before"), F.col("subset")).alias("earlier_subset"),
+        F.col("label").alias("later_label"),
+        *SCORE_COLUMNS,
+    )
+    later = outputs.table("later_scores", scored)
+    later_month = later.withColumnRenamed("later_label", "label")
+    outputs.tables(**_side_by_side(random_hold_out=held_out_rows(predictions), later_month=later_month))
+    return later
 
 
 def baseline_logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ STATED_IN_SQL = {
     labels.training_set_export: labels_sql.TRAINING_SET_EXPORT,
     labels.scores_with_declared_salary: labels_sql.SCORES_WITH_DECLARED_SALARY,
     labels.defaults_by_bracket: labels_sql.DEFAULTS_BY_BRACKET,
+    labels.aging_roll_rates: labels_sql.AGING_ROLL_RATES,
     labels.class_balance: labels_sql.CLASS_BALANCE,
     labels.clean_baseline: labels_sql.CLEAN_BASELINE,
     income.proxy_income: income_sql.PROXY_INCOME,
