@@ -31,6 +31,9 @@ _GIVEN_NAME = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+"
 _FULL_NAME = rf"(?=\p{{Lu}})(?:{TITLES}|{_GIVEN_NAME}) {_NAME_WORD}(?:[ -]{_NAME_WORD})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+# With zeros left out, only the prefixes of global and local addresses tell one from a scoped name in source code.
+_SHORT_IPV6 = rf"(?i:fe80|(?:[23]\p{{XDigit}}|f[cd])\p{{XDigit}}{{2}}(?::{_HEXTET}){{1,5}}):(?::{_HEXTET}){{1,6}}"
 _SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
 _SECRET_VALUE = rf"""(?=[^\s"']{{0,5}}{SYMBOL})[^\s"']{{5,}}[^\s"'.,;]"""
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-"
@@ -41,7 +44,8 @@ class Kind:
     """A kind of entity: the ``pattern`` of a whole mention and that of its ``lead``.
 
     The ``head`` and ``tail`` of the value show its type or gender, and stay in its surrogate. A ``numeric``
-    value is identified by its digits alone, any other by its spelling, in lower case unless ``cased``.
+    value is identified by its digits alone and a ``spaced`` one by all but its spaces. Any other is identified
+    by its spelling, in lower case unless ``cased``.
     """
 
     pattern: str
@@ -49,6 +53,7 @@ class Kind:
     head: str = ""
     tail: str = ""
     numeric: bool = False
+    spaced: bool = False
     cased: bool = False
 
 
@@ -58,7 +63,9 @@ _BY_SHAPE = {
         SYMBOL + r"[\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}", tail=r"\.\p{L}{2,24}"
     ),
     "ipv4": Kind(rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
-    "ipv6": Kind(r"\p{XDigit}{1,4}+(?::\p{XDigit}{1,4}+){7}"),
+    "ipv6": Kind(rf"{_HEXTET}(?::{_HEXTET}){{7}}|{_SHORT_IPV6}"),
+    "mac": Kind(r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
+    "iban": Kind(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?<=\d ?\d ?\d)", head="[A-Z]{2}", spaced=True),
     "card": Kind(r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", head=r"\d", numeric=True),
     "national_id": Kind(r"\d{3}(?:-\d{2}-\d{4}|\d{2}-\d{7}-\d)", numeric=True),
     "phone": Kind(
@@ -108,7 +115,13 @@ def affix(kind: Column, text: Column, which: str) -> Column:
 
 def canonical(kind: Column, spelling: Column) -> Column:
     """What all spellings of one entity have in common."""
-    numeric = [name for name, rules in KINDS.items() if rules.numeric]
-    cased = [name for name, rules in KINDS.items() if rules.cased]
-    digits = F.regexp_replace(spelling, r"\D", "")
-    return F.when(kind.isin(numeric), digits).when(kind.isin(cased), spelling).otherwise(F.lower(spelling))
+
+    def kind_is(quality: str) -> Column:
+        return kind.isin([name for name, rules in KINDS.items() if getattr(rules, quality)])
+
+    return (
+        F.when(kind_is("numeric"), F.regexp_replace(spelling, r"\D", ""))
+        .when(kind_is("spaced"), F.replace(spelling, F.lit(" ")))
+        .when(kind_is("cased"), spelling)
+        .otherwise(F.lower(spelling))
+    )

@@ -2,8 +2,8 @@
 
 A surrogate is drawn once per entity, from the HMAC of its value, so every mention in the corpus gets the same
 one and nobody without the key can test a guess. Each symbol is redrawn within its class and script. Card numbers
-get a valid check digit, addresses get valid octets, and given names are permuted within their script and gender.
-A draw that equals a real value of the corpus, or another entity's surrogate, is repeated.
+and IBANs get valid check digits, addresses get valid octets, and given names are permuted within their script and
+gender. A draw that equals a real value of the corpus, or another entity's surrogate, is repeated.
 
 Documents without mentions are never shuffled.
 """
@@ -76,6 +76,17 @@ def _with_luhn_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_iban_digits(iban: Column) -> Column:
+    """The IBAN with its third and fourth symbols replaced by the check digits of the others (ISO 7064, modulo 97)."""
+    country, account = F.left(iban, F.lit(2)), F.substr(iban, F.lit(5))
+
+    def append(remainder: Column, symbol: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(symbol, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(_characters(F.concat(account, country, F.lit("00"))), F.lit(0), append)
+    return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
+
+
 def _redrawn_octets(address: Column, seed: Column, any_width: bool) -> Column:
     def redraw(octet: Column, position: Column) -> Column:
         width = F.lit(0) if any_width else F.length(octet)
@@ -95,10 +106,10 @@ def _with_candidates(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
             "seed": keyed_digest(key, F.concat_ws("\n", kind, F.lit(str(attempt)), value)),
             "head": entities.affix(kind, value, "head"),
             "tail": entities.affix(kind, value, "tail"),
-            "hexadecimal": kind.isin("secret", "ipv6") & value.rlike(r"\A[\p{XDigit}:-]+\z"),
+            "hexadecimal": kind.isin("secret", "ipv6", "mac") & value.rlike(r"\A[\p{XDigit}:-]+\z"),
         }
     ).withColumn("drawn", F.concat(F.lower(head), _redrawn(widened, seed, F.col("hexadecimal")), tail))
-    surrogate = F.when(kind == "card", _with_luhn_digit(drawn))
+    surrogate = F.when(kind == "card", _with_luhn_digit(drawn)).when(kind == "iban", _with_iban_digits(drawn))
     if extra <= DRAWS_IN_FORMAT:
         surrogate = surrogate.when(kind == "ipv4", _redrawn_octets(value, seed, any_width=extra > 0))
     return prepared.select("kind", "value", surrogate.otherwise(drawn).alias("surrogate"))
