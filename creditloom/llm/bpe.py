@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.llm.batches import Memo, computed, computed_in_bulk, slices
+from creditloom.llm.batches import Memo, computed, computed_in_bulk
 from creditloom.llm.tokens import ID_TYPE, encode_by_words, read_vocabulary
 from creditloom.runtime import broadcast_object
 
@@ -67,8 +67,7 @@ class TreeCodec:
         return left + right
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = [pa.array(map(self._encode_matches, part.to_pylist()), pa.binary()) for part in slices(words, 1 << 18)]
-        return pa.concat_arrays(parts)
+        return pa.array(map(self._encode_matches, words.to_pylist()), pa.binary())
 
     def _encode_matches(self, text: str) -> bytes:
         tokens: list[bytes] = []

@@ -6,17 +6,20 @@ That is the layout that training code maps into memory, and Spark moves it witho
 import json
 import os
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from creditloom.llm.batches import slices
+
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 
 _WORDS_PER_CALL = 128
+_WORD_BYTES_AT_ONCE = 1 << 18
 
 # Classes of bytes. In UTF-8, white space beyond ASCII starts with one of the four bytes listed.
 _BYTES = np.arange(256)
@@ -43,8 +46,8 @@ def _cut_at(offsets: np.ndarray, data: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, *map(pa.py_buffer, (offsets.astype(np.int32), data))])
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """The ids of each text, null counting as empty. Each distinct word of the whole array is encoded only once.
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in order, and the borders between texts as positions among them.
 
     Words end where every match of the byte-level split pattern must: at a space before anything but white space,
     and at punctuation after a letter. No token crosses such a place, so the two sides can be encoded apart.
@@ -56,9 +59,29 @@ def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array
     is_cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
-    words = _cut_at(cuts, data, pa.string()).dictionary_encode()
-    offsets, ids = _offsets_and_bytes(encode_words(words.dictionary).take(words.indices))
-    return _cut_at(offsets[np.searchsorted(cuts, borders)], ids, pa.binary())
+    return _cut_at(cuts, data, pa.string()), np.searchsorted(cuts, borders)
+
+
+def _numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, Sequence[np.ndarray]]:
+    """All ``_words`` under one dictionary, and the borders within each slice of the texts."""
+    words, borders = zip(*map(_words, slices(texts)), strict=True)
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), borders
+
+
+def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The ids of each text, null counting as empty. Each distinct word of the whole array is encoded only once.
+
+    Cutting and encoding need several times the memory of their input, so they go slice by slice.
+    """
+    words, borders_by_slice = _numbered_words(texts)
+    pa.default_memory_pool().release_unused()
+    word_ids = pa.concat_arrays(list(map(encode_words, slices(words.dictionary, _WORD_BYTES_AT_ONCE))))
+    parts, remaining = [], words.indices
+    for borders in borders_by_slice:
+        offsets, ids = _offsets_and_bytes(word_ids.take(remaining[: borders[-1]]))
+        parts.append(_cut_at(offsets[borders], ids, pa.binary()))
+        remaining = remaining[borders[-1] :]
+    return pa.concat_arrays(parts)
 
 
 class BulkTokenizer:

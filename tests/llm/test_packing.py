@@ -4,13 +4,14 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from creditloom.llm import jobs
 from creditloom.llm.packing import Packer, Packing, Piece, assemble_sequences, pack_documents
-from creditloom.llm.tokens import ID_TYPE
+from creditloom.llm.tokens import ID_TYPE, BulkTokenizer, read_vocabulary
 from tests.llm.corpora import ODD_ROWS, documents, expected_ids, prose, rejoined, with_clashing_columns
 
 
@@ -87,3 +88,11 @@ def test_the_job_fills_its_sequences(spark, tiny):
 def test_impossible_settings_are_refused():
     with pytest.raises(ValueError, match="fan-in"):
         Packing(fan_in=1)
+
+
+def test_texts_that_span_many_slices_get_the_ids_of_the_tokenizer():
+    texts = [None] * 600_000 + [prose(key, 4_000) + " é,\n" for key in range(80)] + ["", None]
+    found = BulkTokenizer(read_vocabulary(None, "byte_bpe_50k.json")).encode(pa.array(texts)).to_pylist()
+    with_end_id = expected_ids({text: text for text in texts})
+    expected = {text: np.array(ids[:-1], ID_TYPE).tobytes() for text, ids in with_end_id.items()}
+    assert found == [expected[text] for text in texts]
