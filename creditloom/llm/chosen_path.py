@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from creditloom.llm.batches import computed
 from creditloom.llm.components import matrix_roots
 from creditloom.llm.shingles import mixed
-from creditloom.operators.tables import broadcast_if_small
+from creditloom.operators.tables import broadcast_if_small, never_broadcast
 from creditloom.runtime import checkpointed, staged
 
 SKETCH_TOKENS = 128
@@ -121,7 +121,8 @@ def candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
         placed = frontier.select("vertex", "parent_size", _descendants(search).alias("nodes"))
         placed = placed.select("vertex", "parent_size", F.explode_outer("nodes").alias("node"))
         nodes = placed.groupBy("node").agg(F.count("*").alias("size"), F.min("vertex").alias("group"))
-        strides.append(staged(placed.join(checkpointed(nodes.where(F.col("size") > 1)), "node")))
+        shared = checkpointed(nodes.where(F.col("size") > 1))
+        strides.append(staged(placed.join(never_broadcast(shared), "node")))
         crowded = strides[-1].where(branches_again)
         if crowded.isEmpty():
             break
@@ -131,7 +132,7 @@ def candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
     leaves = reduce(DataFrame.union, strides).where(~branches_again)
     gathered = (
         leaves.where(small)
-        .join(sketches, "vertex")
+        .join(never_broadcast(sketches), "vertex")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("vertex", "sketch"))).alias("members"))
     )

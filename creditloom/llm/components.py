@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.runtime import checkpointed
+from creditloom.operators.tables import never_broadcast
+from creditloom.runtime import checkpointed, staged
 
 # Up to this many links, each vertex's smallest neighbour is broadcast instead of shuffled.
 BROADCAST_LINKS = 100_000
@@ -14,8 +15,7 @@ LINKS_PER_TASK = 100_000
 def _with_smallest_neighbour(edges: DataFrame, end: str, n_edges: int) -> DataFrame:
     """Add ``least``: the smallest vertex below ``end`` that it is linked to, or null."""
     smallest = edges.groupBy(F.col("high").alias("vertex")).agg(F.min("low").alias("least"))
-    if n_edges <= BROADCAST_LINKS:
-        smallest = F.broadcast(smallest)
+    smallest = F.broadcast(smallest) if n_edges <= BROADCAST_LINKS else never_broadcast(smallest)
     # Inverted keys give the aggregate a shuffle of its own, which adaptive execution needs to split a hub.
     return edges.join(smallest, F.bitwise_not(end) == F.bitwise_not("vertex"), "left").drop("vertex")
 
@@ -45,15 +45,16 @@ def component_roots(links: DataFrame) -> DataFrame:
             F.col("least").alias("low"),
             (F.col("moved") | ~stays).alias("moved"),
         )
-        edges = checkpointed(starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
+        # A checkpoint would inherit the joins' size estimate, a number that gets four times as long with each step.
+        edges = staged(starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
 
 
 def with_component_minimum(vertices: DataFrame, links: DataFrame, value: str, name: str) -> DataFrame:
     """Add ``name``: the smallest ``value`` that each ``vertex`` can reach, its own included."""
-    linked = checkpointed(component_roots(links).join(vertices.select("vertex", value), "vertex"))
+    linked = checkpointed(component_roots(links).join(never_broadcast(vertices.select("vertex", value)), "vertex"))
     minima = checkpointed(linked.groupBy("root").agg(F.min(value).alias(name)))
-    reached = linked.join(minima, "root").select("vertex", name)
-    return vertices.join(reached, "vertex", "left").withColumn(name, F.coalesce(name, value))
+    reached = linked.join(never_broadcast(minima), "root").select("vertex", name)
+    return vertices.join(never_broadcast(reached), "vertex", "left").withColumn(name, F.coalesce(name, value))
 
 
 def matrix_roots(linked: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from creditloom.llm.chosen_path import ChosenPath, candidate_groups, minwise_ske
 from creditloom.llm.components import with_component_minimum
 from creditloom.llm.set_links import SLICE_SHINGLES, confirmed_links
 from creditloom.llm.shingles import shingle_set
-from creditloom.operators.tables import broadcast_if_small
+from creditloom.operators.tables import broadcast_if_small, never_broadcast
 from creditloom.runtime import checkpointed, staged
 
 
@@ -42,12 +42,12 @@ def _with_keepers(docs: DataFrame, width: int, search: ChosenPath, slice_shingle
         .withColumn("vertex", F.monotonically_increasing_id())
     )
     candidates = checkpointed(candidate_groups(sets, search).groupBy("group", "vertex").agg(F.count("*").alias("hits")))
-    wanted = broadcast_if_small(sets.select("vertex", "first", "n_shingles").join(candidates, "vertex", "semi"))
-    texts = docs.select(_identity().alias("first"), "text").join(wanted, "first").drop("first")
+    wanted = sets.select("vertex", "first", "n_shingles").join(never_broadcast(candidates), "vertex", "semi")
+    texts = docs.select(_identity().alias("first"), "text").join(broadcast_if_small(wanted), "first").drop("first")
     texts = staged(texts.dropDuplicates(["vertex"]))
     links = confirmed_links(candidates, texts, width, search.similarity, slice_shingles)
     keepers = with_component_minimum(sets.select("vertex", "digest", "first"), links, "first", "keeper")
-    return profiles.join(staged(keepers.select("digest", "keeper")), "digest", "left").select(
+    return profiles.join(never_broadcast(staged(keepers.select("digest", "keeper"))), "digest", "left").select(
         "identity", "n_shingles", F.coalesce("keeper", "identity").alias("keeper")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.components import matrix_roots
 from creditloom.llm.shingles import shingle_set, starts_a_run
-from creditloom.operators.tables import broadcast_if_small
+from creditloom.operators.tables import broadcast_if_small, never_broadcast
 from creditloom.runtime import checkpointed
 
 # A slice holds about this many shingles. Each set is charged extra, which bounds their number as well.
@@ -76,19 +76,20 @@ def confirmed_links(
     vertex's ``text`` and ``n_shingles``.
     """
     slices_needed = F.ceil(F.sum(F.col("n_shingles") + SET_CHARGE) / slice_shingles)
-    sized = checkpointed(candidates.join(texts.drop("text"), "vertex"))
+    sized = checkpointed(candidates.join(never_broadcast(texts.drop("text")), "vertex"))
     anchor = F.max_by("vertex", F.struct("hits", "vertex"))
     groups = checkpointed(sized.groupBy("group").agg(anchor.alias("anchor"), slices_needed.alias("slices")))
-    members = checkpointed(sized.join(groups, "group").withColumn("is_anchor", F.col("vertex") == F.col("anchor")))
+    members = sized.join(never_broadcast(groups), "group")
+    members = checkpointed(members.withColumn("is_anchor", F.col("vertex") == F.col("anchor")))
 
     visits = F.when(F.col("is_anchor"), _every("slices")).otherwise(F.array(_own("slices")))
-    slices = members.join(texts, "vertex").withColumn("slice", F.explode(visits)).withColumn("loose_slice", F.lit(0))
-    found = _compare_tiles(slices, width, similarity)
+    slices = members.join(never_broadcast(texts), "vertex").withColumn("slice", F.explode(visits))
+    found = _compare_tiles(slices.withColumn("loose_slice", F.lit(0)), width, similarity)
 
     sliced = members.where(F.col("slices") > 1)
-    loose = checkpointed(sliced.join(found.where(~F.col("anchored")), ["group", "vertex"], "semi"))
+    loose = checkpointed(sliced.join(never_broadcast(found.where(~F.col("anchored"))), ["group", "vertex"], "semi"))
     if not loose.isEmpty():
-        counts = checkpointed(loose.groupBy("group").agg(slices_needed.alias("loose_slices")))
+        counts = broadcast_if_small(loose.groupBy("group").agg(slices_needed.alias("loose_slices")))
         hosts = sliced.join(counts, "group").withColumns({"at": F.array(_own("slices")), "to": _every("loose_slices")})
         guests = loose.join(counts, "group").withColumns({"at": _every("slices"), "to": F.array(_own("loose_slices"))})
         tiles = texts.join(broadcast_if_small(hosts.unionByName(guests)), "vertex")

@@ -17,3 +17,9 @@ def test_a_long_chain_a_hub_and_random_links_find_their_roots(spark, monkeypatch
     roots = smallest_reachable(300, links)
     found = components.component_roots(small_table(spark, links, "a long, b long")).collect()
     assert sorted(found) == sorted({(end, roots[end]) for link in links for end in link})
+
+
+def test_the_size_estimate_does_not_compound_over_the_steps(spark):
+    chain = small_table(spark, zip(range(12), range(1, 13)), "a long, b long")
+    estimate = components.component_roots(chain)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimate < 2**63

@@ -10,6 +10,7 @@ from creditloom.llm.chosen_path import ChosenPath, candidate_groups, minwise_ske
 from creditloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
 from creditloom.llm.set_links import linked_sets
 from creditloom.llm.shingles import shingle_set
+from creditloom.runtime import staged
 from creditloom.sources.tables import small_table
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, smallest_reachable, with_clashing_columns
 
@@ -76,3 +77,11 @@ def test_one_row_of_each_group_stays(spark):
 def test_the_job_equals_brute_force(spark, tiny):
     texts = [row.text for row in jobs.read_documents(spark, tiny).orderBy("doc_id").collect()]
     assert sorted(jobs.near_duplicate_documents(spark, tiny).collect()) == brute_force(texts, 3, 85)
+
+
+def test_texts_and_sketches_are_not_broadcast_however_well_they_compress(spark, stored_plans):
+    texts = [edited(prose("copied", 150), key, key % 6) for key in range(40)]
+    docs = documents(spark, enumerate(texts))
+    found = staged(near_duplicate_components(docs, 3, ChosenPath(0.85), slice_shingles=5_000))
+    assert sorted(found.collect()) == brute_force(texts, 3, 85)
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
