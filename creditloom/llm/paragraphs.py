@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.batches import Memo, computed, returning_memory
 from creditloom.llm.shingles import starts_a_run
+from creditloom.operators.tables import never_broadcast
 
 # What tells documents apart, in the order that ranks them.
 _DOCUMENT = ["rank", "doc_id", "version"]
@@ -156,7 +157,7 @@ def remove_repeated_paragraphs(
     row = F.col("row").withField("text", F.coalesce("cut.text", "row.text")).withField(report, F.col("cut.removed"))
     return (
         named.select("row", F.struct(*_DOCUMENT).alias("document"))
-        .join(repeats, "document", "left")
+        .join(never_broadcast(repeats), "document", "left")
         .withColumn("cut", result)
         .select(row.alias("row"))
         .select("row.*")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from creditloom.llm import entities
 from creditloom.llm.frames import let
+from creditloom.operators.tables import never_broadcast
 from creditloom.runtime import checkpointed, staged
 
 # The symbols that may stand in for one of each class. The first class that matches applies.
@@ -135,11 +136,11 @@ def assign_surrogates(found: DataFrame, key: bytes) -> DataFrame:
     for attempt in itertools.count():
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, settled)
-        free = _with_candidates(pending, key, attempt).join(taken, ["kind", "surrogate"], "anti")
+        free = _with_candidates(pending, key, attempt).join(never_broadcast(taken), ["kind", "surrogate"], "anti")
         won = checkpointed(free.groupBy("kind", "surrogate").agg(F.min("value").alias("value")))
         settled.append(won)
         taken = taken.union(won.drop("value"))
-        pending = checkpointed(pending.join(won, ["kind", "value"], "anti"))
+        pending = checkpointed(pending.join(never_broadcast(won), ["kind", "value"], "anti"))
 
 
 def _spelt_like(surrogate: Column, spelling: Column) -> Column:
@@ -179,11 +180,11 @@ def replace_personal_data(docs: DataFrame, key: bytes, report: str = "n_replaced
     )
     replacement = F.concat("lead", _spelt_like(F.col("surrogate"), F.col("spelling"))).alias("text")
     replacements = (
-        mentions.join(assign_surrogates(mentions, key), ["kind", "value"])
+        mentions.join(never_broadcast(assign_surrogates(mentions, key)), ["kind", "value"])
         .groupBy("row_number")
         .agg(F.sort_array(F.collect_list(F.struct("position", replacement))).alias("replacements"))
     )
     rewritten = _interleaved(F.split(text, pattern), F.coalesce("replacements.text", F.array()))
     row = F.col("row").withField("text", rewritten).withField(report, F.size("mentions"))
-    replaced = marked.join(replacements, "row_number", "left").select(row.alias("row")).select("row.*")
+    replaced = marked.join(never_broadcast(replacements), "row_number", "left").select(row.alias("row")).select("row.*")
     return docs.where(~affected).withColumn(report, F.lit(0)).union(replaced)

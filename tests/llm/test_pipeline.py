@@ -54,3 +54,11 @@ def test_stages_keep_the_columns_of_odd_rows(spark, corpus):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).collect() == []
+
+
+@pytest.mark.parametrize("name", ["minhash_near_dedup", "substring_dedup", "pii"])
+def test_stages_broadcast_nothing_that_they_have_not_counted(spark, stored_plans, name):
+    docs = staged(documents(spark, [(key, f"{CLEAN[100]} kim{key}@example.org") for key in range(20)]))
+    kept = staged(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert kept.count() == (1 if name == "minhash_near_dedup" else 20)
+    assert stored_plans and not any("BroadcastExchange" in plan for plan in stored_plans)
