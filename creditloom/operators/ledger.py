@@ -1,9 +1,11 @@
 """Counts and amounts per channel from the transaction ledger.
 
 Everything here is a hash aggregate, so a collection account with a large part of the ledger is
-reduced inside each task before its key is shuffled.
+reduced inside each task before its key is shuffled. Weekly totals hardly shrink that way. Their rows are
+dealt out first, such an account's by channel and week, over a number of tasks that grows with the rows.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,8 @@ SPENDING_CHANNELS = ("ATM", "POS", "UBP", "CCBLP", "FT_out")
 LEDGER_MONTHS = 6
 MONEY = "decimal(24,2)"
 
+TRANSACTIONS_PER_TASK = 250_000
+
 
 def _each_once(ledger: DataFrame, *needed: Column | str) -> DataFrame:
     """Drop redeliveries. They are exact copies, so only the id and the needed columns are shuffled."""
@@ -65,12 +69,18 @@ def period_totals(ledger: DataFrame) -> DataFrame:
     return longer.unionByName(daily.withColumnRenamed("day", "period_start").withColumn("grain", F.lit("day")))
 
 
+def _in_bounded_tasks(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count the rows and deal them out by key, so that the hash tables of a task do not grow with the ledger."""
+    tasks = max(math.ceil(rows.count() / TRANSACTIONS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
+
+
 def spending_by_week(ledger: DataFrame) -> DataFrame:
     """Each transaction in a spending channel once, with the ``week_start`` of the week it happened in."""
-    spending = ledger.where(F.col("channel").isin(*SPENDING_CHANNELS))
+    spending = _in_bounded_tasks(ledger.where(F.col("channel").isin(*SPENDING_CHANNELS)), "txn_id")
     return _each_once(spending, week_start("txn_ts").alias("week_start"))
 
 
 def weekly_totals(spending: DataFrame) -> DataFrame:
     """Count and exact amount per account, channel and week, from results of ``spending_by_week`` that may overlap."""
-    return _totals(spending.distinct(), "week_start")
+    return _totals(_in_bounded_tasks(spending, "account_num", "channel", "week_start").distinct(), "week_start")

@@ -146,7 +146,9 @@ def stream_weekly_channel_totals(
     def recount(batch: DataFrame, number: int) -> DataFrame:
         arrived = checkpointed(ledger.spending_by_week(batch))
         weeks = with_history(outputs, "transactions", arrived, number, "week_start")
-        return ledger.weekly_totals(weeks.join(broadcast_if_small(arrived.select(keys).distinct()), keys, "semi"))
+        # Spark moves a broadcast of few keys ahead of the totals. Many keys are matched in the totals' own tasks.
+        return ledger.weekly_totals(weeks).join(broadcast_if_small(arrived.select(keys)), keys, "semi")
 
     stream = stream_table(spark, data_dir, "account_transactions", files_per_batch)
-    return keep_latest(outputs, "weekly_totals", stream, keys, recount)
+    postings = stream.select("txn_id", "account_num", "channel", "amount", "txn_ts")
+    return keep_latest(outputs, "weekly_totals", postings, keys, recount)
