@@ -4,10 +4,11 @@ A tree's root is ``node_no`` 1, and node n has the children 2n and 2n + 1. Rows
 node's ``threshold`` go to 2n. A leaf's ``leaf_value`` is what it adds to the ensemble's output.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from creditloom.columns import VECTOR
 from creditloom.models.booster import Booster
-from creditloom.models.forest import Forest
-from creditloom.runtime import new_shared_path, run_together
+from creditloom.models.forest import LAST_BIN, Forest
+from creditloom.runtime import broadcast_object, new_shared_path, run_together
 
 
 def booster_nodes(spark: SparkSession, booster: Booster, names: Sequence[str]) -> DataFrame:
@@ -26,8 +27,26 @@ def booster_nodes(spark: SparkSession, booster: Booster, names: Sequence[str]) -
 
 def forest_nodes(spark: SparkSession, forest: Forest, names: Sequence[str]) -> DataFrame:
     """The nodes of a forest whose inputs have the given names."""
-    goods, bads = (F.col("impurityStats")[label] for label in (0, 1))
-    return _nodes(spark, forest.groves, names, bads / (goods + bads) / forest.trees)
+    fetch = broadcast_object(spark, (forest.trees, forest.edges, forest.nodes, list(names)))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, edges, nodes, inputs = fetch()
+        for batch in batches:
+            wanted = np.isin(nodes.tree, batch["id"].to_numpy())
+            tree, number, share, feature, cut, _ = (column[wanted] for column in nodes)
+            leaf = cut == LAST_BIN
+            yield pa.record_batch(
+                {
+                    "tree_idx": tree,
+                    "node_no": number,
+                    "feature": pa.array(inputs).take(pa.array(feature, mask=leaf)),
+                    "threshold": pa.array(edges[feature, cut], mask=leaf),
+                    "leaf_value": pa.array(share / trees, mask=~leaf),
+                }
+            )
+
+    schema = "tree_idx int, node_no int, feature string, threshold double, leaf_value double"
+    return spark.range(forest.trees).mapInArrow(listed, schema)
 
 
 def _nodes(spark: SparkSession, parts: Sequence[Model], names: Sequence[str], leaf_value: Column) -> DataFrame:
