@@ -9,6 +9,7 @@ from creditloom.columns import VECTOR
 from creditloom.models import classifiers, forest
 from creditloom.models.training_set import plain_training_set
 from creditloom.operators.preparation import ModelInput, Preparation
+from creditloom.plans import inputs
 from creditloom.sources.tables import small_table
 from tests.helpers import auc, frame
 
@@ -76,3 +77,38 @@ def test_scores_depend_neither_on_the_layout_nor_on_the_cores(spark, training, m
     second = classifiers.fit_random_forest(replace(training, rows=training.rows.repartition(5)), 20, depth=2)
     scored = frame(second.score(first.score(training.rows, "one"), "other").drop(VECTOR))
     assert scored.one.equals(scored.other) and auc(scored.label, scored.one) > 0.8
+
+
+def test_the_last_tasks_of_a_pass_leave_no_core_idle(spark, training, monkeypatch):
+    tasks, level_splits = [], forest._level_splits
+
+    def watched(counted, level):
+        tasks.append(counted.rdd.getNumPartitions())
+        return level_splits(counted, level)
+
+    monkeypatch.setattr(forest, "_level_splits", watched)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    classifiers.fit_random_forest(training, 6, depth=1)
+    assert tasks == [6]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9, forest.MAX_DEPTH])
+def test_large_small_and_empty_nodes_are_counted_exactly(depth):
+    draws, size = np.random.default_rng(depth), 30_001
+    labels, bins = draws.integers(2, size=size, dtype=np.uint8), draws.integers(32, size=(size, 9), dtype=np.uint8)
+    wanted = np.unique(draws.integers(1 << depth, size=60))
+    node = (2 * draws.geometric(0.4, size) - 2) % len(wanted)
+    weights, candidates = forest.bootstrap_weights(0, 0, 0, size), forest._candidates(draws, len(wanted), 9)
+    expected = np.zeros((3, len(wanted), 2, forest.BINS), int)
+    for own, features in zip(expected, candidates.T):
+        np.add.at(own, (node, labels, bins[np.arange(size), features[node]]), weights)
+    counted = forest._Block(labels, bins).counts(wanted[node], weights, wanted, candidates)
+    np.testing.assert_array_equal(counted.reshape(expected.shape), expected)
+
+
+def test_labelled_rows_in_one_partition_are_spread_before_they_are_scored(spark, monkeypatch):
+    labelled = spark.range(40_000, numPartitions=1).selectExpr("id AS row_id", "string(id) AS id_number", "0 AS label")
+    monkeypatch.setattr(inputs, "labelled_customers", lambda *_: labelled)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    rows = inputs.modelling_rows(spark, "", features=[])
+    assert rows.rdd.getNumPartitions() == 4 and sorted(frame(rows).row_id) == list(range(40_000))
