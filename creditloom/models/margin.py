@@ -36,9 +36,9 @@ class MarginModel:
     def fit(cls, training: TrainingSet) -> "MarginModel":
         """The model with the least ``objective``."""
         scaled = LogisticFit(list(range(training.width + 1)), np.zeros(training.width + 1))
-        sharpness, before = SHARPENING, np.inf
+        problem, sharpness, before = LogisticProblem(training.rows, training.width), SHARPENING, np.inf
         while sharpness <= MAX_SHARPNESS:
-            problem = LogisticProblem(training.rows, training.width, penalty=1 / sharpness, margin=sharpness)
+            problem = problem.with_objective(penalty=1 / sharpness, margin=sharpness)
             (scaled,) = problem.refine([replace(scaled, coefficients=scaled.coefficients * SHARPENING)])
             model = cls(scaled.coefficients / sharpness)
             reached = model.objective(training.rows)
