@@ -91,10 +91,14 @@ def _network_steps(training: TrainingSet) -> Iterator[MllibScorer]:
         seed=settings.network_seed,
         maxIter=PASSES_PER_STEP,
     )
-    while True:
-        fitted, passes = perceptron.fit(scaler.transform(rows)), passes + PASSES_PER_STEP
-        yield MllibScorer(PipelineModel([scaler, fitted]), vector_to_array("probability")[1], passes=passes)
-        perceptron.setInitialWeights(fitted.weights)
+    scaled = scaler.transform(rows).select("label", "z_scores").persist()
+    try:
+        while True:
+            fitted, passes = perceptron.fit(scaled), passes + PASSES_PER_STEP
+            yield MllibScorer(PipelineModel([scaler, fitted]), vector_to_array("probability")[1], passes=passes)
+            perceptron.setInitialWeights(fitted.weights)
+    finally:
+        scaled.unpersist()
 
 
 def balanced_log_loss(scorer: Scorer, rows: DataFrame) -> float:

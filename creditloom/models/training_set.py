@@ -11,7 +11,7 @@ from creditloom.columns import NOMINAL_FEATURES, NUMERIC_FEATURES, VECTOR
 from creditloom.functions.draws import uniform
 from creditloom.operators.oversampling import real_samples, rows_to_add
 from creditloom.operators.preparation import ModelInput, Preparation, learn_bounds, learn_levels
-from creditloom.operators.sampling import ClassCounts, FitBudget, laid_out_for_fitting
+from creditloom.operators.sampling import ClassCounts, FitBudget, laid_out_for_fitting, tasks_per_pass
 from creditloom.settings import STANDARD, Settings
 
 SAMPLE_KEY = ("synthetic", "sample_no")
@@ -55,7 +55,7 @@ class TrainingSet:
         rows = self.rows
         for origin in (F.coalesce("parent_id", "sample_no"), F.coalesce("neighbour_id", "sample_no")):
             rows = rows.join(self.validation.select("row_id"), origin == F.col("row_id"), "anti")
-        rows = laid_out_for_fitting(rows, self.counts.total, SAMPLE_KEY)
+        rows = laid_out_for_fitting(rows, self.counts.total, SAMPLE_KEY, tasks_per_pass)
         return replace(self, rows=rows, counts=ClassCounts.of(rows))
 
 
@@ -63,7 +63,7 @@ def _training_set(
     train: DataFrame, preparation: Preparation, samples: DataFrame, counts: ClassCounts, settings: Settings
 ) -> TrainingSet:
     kept = samples.select(*SAMPLE_KEY, "parent_id", "neighbour_id", "label", VECTOR)
-    rows = laid_out_for_fitting(kept, counts.total, SAMPLE_KEY)
+    rows = laid_out_for_fitting(kept, counts.total, SAMPLE_KEY, tasks_per_pass)
     validation = train.where(uniform(settings.seed, "validation", "id_number") < VALIDATION_SHARE)
     return TrainingSet(preparation, rows, counts, validation, FitBudget(train.sparkSession, counts.total), settings)
 

@@ -22,6 +22,9 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 250_000
 USUAL_PARTITIONS = 64
 
+# A step of a solver or a level of a boosted tree does so little per row that a task needs this many to be worth it.
+PASS_ROWS = MAX_PARTITION_ROWS // 4
+
 
 class ClassCounts(NamedTuple):
     """Non-defaulters (label 0) and defaulters (label 1), which credit scoring calls goods and bads."""
@@ -78,6 +81,11 @@ def partitions_for(count: int) -> int:
     return max(math.ceil(count / MAX_PARTITION_ROWS), min(math.ceil(count / MIN_PARTITION_ROWS), USUAL_PARTITIONS), 2)
 
 
+def tasks_per_pass(count: int) -> int:
+    """How many tasks share each of the many light passes that a model makes over ``count`` rows."""
+    return max(min(math.ceil(count / PASS_ROWS), partitions_for(count)), 2)
+
+
 class FitBudget:
     """Lets as many fits on ``count`` rows run ``at_once`` as it takes to offer every core a few tasks.
 
@@ -104,12 +112,14 @@ class FitBudget:
             self._places.acquire()
 
 
-def laid_out_for_fitting(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+def laid_out_for_fitting(
+    rows: DataFrame, count: int, keys: Sequence[str], partitions: Callable[[int], int] = partitions_for
+) -> DataFrame:
     """Store ``count`` rows in even partitions and in an order fixed by their unique ``keys``.
 
     MLlib seeds its sampling per partition, so this also makes a fit independent of the input's layout.
     """
-    return checkpointed(rows.repartition(partitions_for(count), *keys).sortWithinPartitions(*keys))
+    return checkpointed(rows.repartition(partitions(count), *keys).sortWithinPartitions(*keys))
 
 
 def spread_out(stored: DataFrame, key: str) -> DataFrame:
